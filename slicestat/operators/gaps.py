@@ -186,7 +186,7 @@ def expired_groups(records: DataFrame, ttl: int, key: list[str] = KEY) -> DataFr
     records. Times are deduplicated per group before ordering, so a hot group
     costs at most one row per distinct second.
     """
-    seconds = records.select(*key, F.unix_seconds("event_time").alias("t")).groupBy(*key, "t").agg()
+    seconds = records.select(*key, F.unix_seconds("event_time").alias("t")).distinct()
     as_of = records.agg(F.max(F.unix_seconds("event_time"))).scalar()
     nxt = F.lead("t").over(Window.partitionBy(*key).orderBy("t"))
     gaps = seconds.select(*key, "t", nxt.alias("revived_at"))
@@ -199,3 +199,20 @@ def expired_groups(records: DataFrame, ttl: int, key: list[str] = KEY) -> DataFr
         (F.col("t") + F.lit(ttl)).alias("expires_at"),
         "revived_at",
     )
+
+
+def perf_data_fill(context: DataFrame) -> DataFrame:
+    """Example strategy: performance groups carry their metric names; other groups emit a bare gap row."""
+    empty = stats_struct(
+        F.lit(None).cast("double"), F.lit(None).cast("double"), F.lit(None).cast("double"),
+        F.lit(None).cast("double"), F.lit(0),
+    )
+    carried = F.map_from_arrays(F.col("metric_names"), F.transform(F.col("metric_names"), lambda _n: empty))
+    perf = F.col("tags")["event"] == F.lit("PERF_DATA")
+    metrics = F.when(perf, carried).otherwise(F.create_map()).cast(METRICS_TYPE)
+    return context.select(
+        *[F.col("tags")[k].alias(k) for k in KEY],
+        *BOUNDS,
+        F.lit(0).cast("long").alias("sample_count"),
+        metrics.alias("metrics"),
+    )

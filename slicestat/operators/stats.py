@@ -34,20 +34,24 @@ METRICS_TYPE = T.MapType(T.StringType(), STATS_TYPE)
 LONG_COLUMNS = KEY + BOUNDS + ["sample_count", "metric"] + STAT_FIELDS
 
 
-def metric_stats(records: DataFrame, spec: WindowSpec, key: list[str] = KEY) -> DataFrame:
+def metric_stats(records: DataFrame, spec: WindowSpec, key: list[str] = KEY, assigned: bool = False) -> DataFrame:
     """One row per group, window and metric name, plus one marker row per window.
 
     The marker row (metric null) counts the window's records in ``rows`` and
     carries ``last_seen``, the latest event time in whole seconds. Aggregation is
     partial before the shuffle, so a hot group costs one row per map task.
+    With ``assigned`` the records already carry their ``window_end`` (one row per
+    record and window).
     """
     marker = F.array(
         F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value"))
     )
     entries = F.concat(marker, F.map_entries("metrics"))
-    exploded = assign_windows(records.select(*key, "event_time", "metrics"), spec).select(
-        *key, "window_end", F.unix_seconds("event_time").alias("t"), F.inline(entries)
-    )
+    if assigned:
+        windowed = records.select(*key, "window_end", "event_time", "metrics")
+    else:
+        windowed = assign_windows(records.select(*key, "event_time", "metrics"), spec)
+    exploded = windowed.select(*key, "window_end", F.unix_seconds("event_time").alias("t"), F.inline(entries))
     is_marker = F.col("key").isNull()
     return exploded.groupBy(*key, "window_end", F.col("key").alias("metric")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -66,13 +70,13 @@ def stats_struct(mean: Column, mn: Column, mx: Column, std: Column, count: Colum
     )
 
 
-def window_table(records: DataFrame, spec: WindowSpec, key: list[str] = KEY) -> DataFrame:
+def window_table(records: DataFrame, spec: WindowSpec, key: list[str] = KEY, assigned: bool = False) -> DataFrame:
     """Non-empty windows with nested statistics.
 
     Columns: key, window_start, window_end, window_duration_seconds,
     sample_count, last_seen, metrics map<string, struct<mean,min,max,std,count>>.
     """
-    stats = metric_stats(records, spec, key)
+    stats = metric_stats(records, spec, key, assigned)
     std = F.when(F.col("count") == 1, F.lit(0.0)).otherwise(F.col("std"))
     entry = F.when(
         F.col("metric").isNotNull(),
@@ -171,3 +175,13 @@ def metric_column(windows_long: DataFrame, stat: str) -> DataFrame:
     return windows_long.where(F.col("metric").isNotNull()).select(
         *KEY, "window_start", "window_end", "metric", stat
     )
+
+
+def closed_windows(records: DataFrame, spec: WindowSpec, as_of: int) -> DataFrame:
+    """Window table of the windows complete at ``as_of`` (window_end <= as_of).
+
+    Records at or after ``as_of`` can only reach later windows, so they are
+    filtered before windows are assigned, where the scan can skip them.
+    """
+    early = records.where(F.col("event_time") < F.timestamp_seconds(F.lit(as_of)))
+    return window_table(early, spec).where(F.col("window_end") <= F.lit(as_of))
