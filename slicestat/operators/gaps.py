@@ -44,7 +44,7 @@ def gap_windows(
     spec: WindowSpec,
     as_of: Column,
     ttl: int | None = None,
-    after: Column | None = None,
+    after: str | None = None,
     key: list[str] = KEY,
 ) -> DataFrame:
     """The gap windows that follow each non-empty window of a group.
@@ -52,8 +52,8 @@ def gap_windows(
     ``windows`` is a window table (see ``stats.window_table``). Returns one row
     per gap: key, window_start, window_end, window_duration_seconds,
     source_window_end (the non-empty window it inherits from), last_seen and
-    metric_names (sorted). Gaps end at most at ``as_of``; with ``after`` only
-    gaps ending after it are produced.
+    metric_names (sorted). Gaps end at most at ``as_of``; with ``after`` (the
+    name of a column of ``windows``) only gaps ending after its value are produced.
     """
     by_group = Window.partitionBy(*key).orderBy("window_end")
     step = spec.slide
@@ -64,6 +64,7 @@ def gap_windows(
         "last_seen",
         F.array_sort(F.map_keys("metrics")).alias("metric_names"),
         nxt.alias("next_end"),
+        *([F.col(after)] if after is not None else []),
     )
     hi = F.least(F.coalesce(F.col("next_end") - F.lit(step), as_of), as_of)
     if ttl is not None:
@@ -72,8 +73,9 @@ def gap_windows(
         hi = F.least(hi, limit)
     lo = F.col("window_end") + F.lit(step)
     if after is not None:
-        first_after = after - F.pmod(after - F.col("window_end"), F.lit(step)) + F.lit(step)
-        lo = F.greatest(lo, first_after)
+        a = F.col(after)
+        first_after = a - F.pmod(a - F.col("window_end"), F.lit(step)) + F.lit(step)
+        lo = F.greatest(lo, F.coalesce(first_after, lo))
     chunks = base.select(
         *key, "window_end", "last_seen", "metric_names", hi.alias("hi"),
         F.explode(_chunk_starts(lo, hi, step)).alias("c"),
