@@ -259,20 +259,20 @@ def encode_windows(spark, tables):
 
 def zero_fill_windows(spark, tables):
     """Per-minute windows with every gap of a known group filled."""
-    return flatten(gaps.zero_fill(windows_of(spark, tables, WindowSpec(MINUTE)), WindowSpec(MINUTE)))
+    return flatten(gaps.zero_fill(materialise(windows_of(spark, tables, WindowSpec(MINUTE))), WindowSpec(MINUTE)))
 
 
 def empty_windows(spark, tables):
     """Only the gap windows zero-fill adds."""
     spec = WindowSpec(MINUTE)
-    w = windows_of(spark, tables, spec)
+    w = materialise(windows_of(spark, tables, spec))
     return flatten(gaps.filled_rows(gaps.gap_windows(w, spec, gaps.largest_end(w))))
 
 
 def carry_metric_names(spark, tables):
     """Each filled window with the metric names it inherits."""
     spec = WindowSpec(MINUTE)
-    w = windows_of(spark, tables, spec)
+    w = materialise(windows_of(spark, tables, spec))
     g = gaps.gap_windows(w, spec, gaps.largest_end(w))
     return g.select(*KEY, "window_start", "window_end", "source_window_end", "metric_names")
 
@@ -280,7 +280,7 @@ def carry_metric_names(spark, tables):
 def group_ttl_fill(spark, tables):
     """Per-minute zero-fill that stops after an hour of silence."""
     spec = WindowSpec(MINUTE)
-    return flatten(gaps.zero_fill(windows_of(spark, tables, spec), spec, ttl=TTL))
+    return flatten(gaps.zero_fill(materialise(windows_of(spark, tables, spec)), spec, ttl=TTL))
 
 
 def expired_groups(spark, tables):
@@ -291,7 +291,7 @@ def expired_groups(spark, tables):
 def sliding_zero_fill_windows(spark, tables):
     """Zero-fill over five-minute windows sliding every minute."""
     spec = WindowSpec(FIVE_MINUTES, MINUTE)
-    return flatten(gaps.zero_fill(windows_of(spark, tables, spec), spec))
+    return flatten(gaps.zero_fill(materialise(windows_of(spark, tables, spec)), spec))
 
 
 def custom_empty_strategy(spark, tables):
@@ -301,7 +301,7 @@ def custom_empty_strategy(spark, tables):
     ``PERF_DATA`` groups and emits a bare zero-count row for other groups.
     """
     spec = WindowSpec(MINUTE)
-    return flatten(gaps.custom_fill(windows_of(spark, tables, spec), spec, gaps.perf_data_fill))
+    return flatten(gaps.custom_fill(materialise(windows_of(spark, tables, spec)), spec, gaps.perf_data_fill))
 
 
 # ---- policy ------------------------------------------------------------------------------------
@@ -356,7 +356,7 @@ def zero_fill_policy_windows(spark, tables):
     """Zero-filled per-minute windows after the publisher's policy."""
     p = default_policy(spark, tables)
     spec = WindowSpec(MINUTE)
-    return flatten(policy.policy_apply(gaps.zero_fill(windows_of(spark, tables, spec), spec), p))
+    return flatten(policy.policy_apply(gaps.zero_fill(materialise(windows_of(spark, tables, spec)), spec), p))
 
 
 # ---- deployments -----------------------------------------------------------------------------
@@ -380,7 +380,7 @@ def deployment_windows(decoded: DataFrame, rules_df: DataFrame, d: settings.Depl
     rows = decoded if d.start_time is None else decoded.where(F.col("event_time") >= F.timestamp_seconds(F.lit(d.start_time)))
     w = window_table(rows, spec)
     if d.strategy == "ZERO_FILL":
-        w = gaps.zero_fill(w, spec, ttl=d.ttl)
+        w = gaps.zero_fill(materialise(w), spec, ttl=d.ttl)
     return flatten(policy.policy_apply(w, p)).select(F.lit(d.setting_id).cast("long").alias("setting_id"), *LONG_COLUMNS)
 
 
@@ -474,8 +474,13 @@ def upsert_window_history(spark, tables):
 # ---- the streaming service, replayed from the landed topic --------------------------------------
 
 
+def _stream_records(spark, tables) -> DataFrame:
+    """Valid records with their broker time, decoded once for the replay's several passes."""
+    return materialise(records(spark, tables, keep=("kafka_ts",)))
+
+
 def _stream_windows(spark, tables, spec: WindowSpec, lateness: int) -> DataFrame:
-    return replay.stream_window_table(records(spark, tables, keep=("kafka_ts",)), spec, lateness)
+    return replay.stream_window_table(_stream_records(spark, tables), spec, lateness)
 
 
 def stream_slice_windows(spark, tables):
@@ -500,13 +505,13 @@ def stream_sliding_windows(spark, tables):
 
 def late_records(spark, tables):
     """Each valid record the service drops as late."""
-    return replay.late_records(records(spark, tables, keep=("kafka_ts",)), WindowSpec(MINUTE), LATENESS)
+    return replay.late_records(_stream_records(spark, tables), WindowSpec(MINUTE), LATENESS)
 
 
 def stream_zero_fill_windows(spark, tables):
     """The service's windows with zero-fill and a one-hour group TTL."""
     spec = WindowSpec(MINUTE)
-    return flatten(gaps.zero_fill(_stream_windows(spark, tables, spec, LATENESS), spec, ttl=TTL))
+    return flatten(gaps.zero_fill(materialise(_stream_windows(spark, tables, spec, LATENESS)), spec, ttl=TTL))
 
 
 def stream_policy_windows(spark, tables):

@@ -30,9 +30,24 @@ MESSAGE_ID = ["msg_id", "kafka_partition", "kafka_offset"]
 
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed broker messages stored as Parquet with the raw schema."""
+    """Landed broker messages stored as Parquet with the raw schema.
+
+    Decoding is CPU-bound, so a table that the scan cannot split into at least
+    one task per core (few files and row groups) is spread round-robin before
+    it is parsed; a table that already splits finely is read as is, with no
+    shuffle.
+    """
     configure(spark)
-    return spark.read.parquet(path)
+    df = spark.read.parquet(path)
+    return spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin ``df`` over the cluster's cores when its scan yields fewer partitions."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "latest", stream: bool = True) -> DataFrame:
