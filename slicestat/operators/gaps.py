@@ -185,20 +185,27 @@ def expired_groups(records: DataFrame, ttl: int, key: list[str] = KEY) -> DataFr
     """Each time a group is silent longer than ``ttl`` seconds, and when it came back.
 
     Event times are taken in whole seconds; ``as_of`` is the latest over all
-    records. Times are deduplicated per group before ordering, so a hot group
-    costs at most one row per distinct second.
+    records. A silence longer than ``ttl`` cannot lie inside one ``ttl``-long
+    time bucket, so it always runs from the last time of one non-empty bucket
+    to the first time of the group's next non-empty bucket. Times are therefore
+    reduced to (first, last) per group and bucket with a partial aggregate, and
+    the ordered scan per group covers buckets, not records: a hot group costs
+    one row per bucket.
     """
-    seconds = records.select(*key, F.unix_seconds("event_time").alias("t")).distinct()
-    as_of = records.agg(F.max(F.unix_seconds("event_time"))).scalar()
-    nxt = F.lead("t").over(Window.partitionBy(*key).orderBy("t"))
-    gaps = seconds.select(*key, "t", nxt.alias("revived_at"))
-    silent = F.when(F.col("revived_at").isNotNull(), F.col("revived_at") - F.col("t") > F.lit(ttl)).otherwise(
-        as_of - F.col("t") > F.lit(ttl)
+    t = F.unix_seconds("event_time")
+    buckets = records.groupBy(*key, F.floor(t / F.lit(ttl)).alias("bucket")).agg(
+        F.min(t).alias("first"), F.max(t).alias("last")
     )
-    return gaps.where(silent).select(
+    as_of = records.agg(F.max(t)).scalar()
+    nxt = F.lead("first").over(Window.partitionBy(*key).orderBy("bucket"))
+    spans = buckets.select(*key, "last", nxt.alias("revived_at"))
+    silent = F.when(F.col("revived_at").isNotNull(), F.col("revived_at") - F.col("last") > F.lit(ttl)).otherwise(
+        as_of - F.col("last") > F.lit(ttl)
+    )
+    return spans.where(silent).select(
         *key,
-        F.col("t").alias("last_seen"),
-        (F.col("t") + F.lit(ttl)).alias("expires_at"),
+        F.col("last").alias("last_seen"),
+        (F.col("last") + F.lit(ttl)).alias("expires_at"),
         "revived_at",
     )
 
