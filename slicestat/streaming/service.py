@@ -31,7 +31,7 @@ from slicestat.config import configure
 from slicestat.operators import policy as pol
 from slicestat.operators.stats import BOUNDS, KEY, METRICS_TYPE, encode_windows, stats_struct, window_records
 from slicestat.operators.windows import WindowSpec, window_start
-from slicestat.sources.messages import RAW_SCHEMA
+from slicestat.sources.messages import RAW_SCHEMA, write_kafka
 from slicestat.sources.records import rejected_records, valid_records
 from slicestat.streaming import fill_state
 
@@ -115,9 +115,12 @@ def window_stream(records: DataFrame, spec: WindowSpec, lateness: int) -> DataFr
 
 
 def print_windows(windows: DataFrame, batch_id: int) -> None:
-    """Default callback: print the micro-batch's window records."""
-    rows = windows.collect()
-    for r in rows:
+    """Default callback: print the micro-batch's window records.
+
+    Rows are streamed to the driver one partition at a time, so printing a large
+    micro-batch never holds all of it in driver memory.
+    """
+    for r in windows.toLocalIterator():
         print(f"batch {batch_id}: {r.asDict(recursive=True)}")
 
 
@@ -126,16 +129,19 @@ def start_service(
     out_dir: str,
     checkpoint_dir: str,
     config: ServiceConfig = ServiceConfig(),
-    handler: Callable[[DataFrame, int], None] | None = None,
+    handler: Callable[[DataFrame, int], None] | None = print_windows,
     publish: bool = True,
     trigger: dict | None = None,
+    kafka: tuple[str, str] | None = None,
 ) -> list[StreamingQuery]:
     """Start the rejects sink and the window sink; returns both queries.
 
     ``messages`` is a streaming DataFrame with the raw schema. Windows are
     written as JSON messages to ``out_dir/windows/batch_id=<n>`` and rejects
-    to ``out_dir/rejected``. ``handler(window_records, batch_id)`` is called
-    with each micro-batch's windows when given.
+    to ``out_dir/rejected``; with ``kafka=(servers, topic)`` the messages are
+    also produced to that topic (at least once). ``handler(window_records,
+    batch_id)`` receives each micro-batch's windows; by default they are
+    printed, and ``handler=None`` turns that off.
     """
     trigger = trigger or {"processingTime": "0 seconds"}
     rejects = (
@@ -160,7 +166,10 @@ def start_service(
         table = table.persist()
         try:
             if publish:
-                encode_windows(table).write.mode("overwrite").parquet(os.path.join(window_dir, f"batch_id={batch_id}"))
+                encoded = encode_windows(table)
+                encoded.write.mode("overwrite").parquet(os.path.join(window_dir, f"batch_id={batch_id}"))
+                if kafka is not None:
+                    write_kafka(encoded, *kafka)
             if handler is not None:
                 handler(window_records(table), batch_id)
         finally:
