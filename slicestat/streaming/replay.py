@@ -35,14 +35,17 @@ def with_batch(records: DataFrame, batch_seconds: int = 60) -> DataFrame:
     return records.withColumn("batch", F.floor(F.unix_micros("kafka_ts") / F.lit(batch_seconds * MICROS)))
 
 
-def batch_watermarks(records: DataFrame, lateness: int) -> tuple[DataFrame, int]:
-    """Per micro-batch: the watermark in force (microseconds, null for the first).
-
-    ``records`` carry ``batch`` and ``event_time``. Returns the table (batch,
-    watermark_us) and its row count.
+def batch_watermarks(records: DataFrame, lateness: int, lag: int = 1) -> tuple[DataFrame, int]:
+    """Per micro-batch: the watermark that decides lateness (microseconds, null when none).
+
+    ``records`` carry ``batch`` and ``event_time``. With ``lag=1`` it is the
+    watermark in force for the micro-batch (from all earlier micro-batches);
+    ``lag=2`` gives the watermark of the micro-batch before, which is the one
+    Spark's streaming aggregation filters late rows with. Returns the table
+    (batch, watermark_us) and its row count.
     """
     per_batch = records.groupBy("batch").agg(F.max(F.unix_micros("event_time")).alias("max_us"))
-    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -lag)
     marks = per_batch.select(
         "batch", (F.max("max_us").over(earlier) - F.lit(lateness * MICROS)).alias("watermark_us")
     )
@@ -54,23 +57,25 @@ def final_watermark_us(records: DataFrame, lateness: int):
     return records.agg(F.max(F.unix_micros("event_time")) - F.lit(lateness * MICROS)).scalar()
 
 
-def contributions(records: DataFrame, spec: WindowSpec, lateness: int, batch_seconds: int = 60) -> DataFrame:
+def contributions(
+    records: DataFrame, spec: WindowSpec, lateness: int, batch_seconds: int = 60, lag: int = 1
+) -> DataFrame:
     """Every (record, window) pair with the watermark of its micro-batch and whether it is late.
 
     Columns: the record's columns, batch, window_end, watermark_us, late.
     """
     batched = with_batch(records, batch_seconds)
-    marks, _ = batch_watermarks(batched, lateness)
+    marks, _ = batch_watermarks(batched, lateness, lag)
     joined = assign_windows(batched, spec).join(marks, "batch", "left")
     late = F.coalesce(F.col("window_end") * F.lit(MICROS) <= F.col("watermark_us"), F.lit(False))
     return joined.withColumn("late", late)
 
 
 def stream_window_table(
-    records: DataFrame, spec: WindowSpec, lateness: int, batch_seconds: int = 60, key: list[str] = KEY
+    records: DataFrame, spec: WindowSpec, lateness: int, batch_seconds: int = 60, key: list[str] = KEY, lag: int = 1
 ) -> DataFrame:
     """Window table of the windows the service emits: kept contributions, closed by the final watermark."""
-    kept = contributions(records, spec, lateness, batch_seconds).where(~F.col("late"))
+    kept = contributions(records, spec, lateness, batch_seconds, lag).where(~F.col("late"))
     closed = F.col("window_end") * F.lit(MICROS) <= final_watermark_us(records, lateness)
     return window_table(kept.where(closed), spec, key, assigned=True)
 

@@ -56,7 +56,10 @@ def flat_published(spark, out):
 
 
 def key_rows(rows):
-    return sorted((r.snssai_sst, r.dnn, r.event, r.window_end, r.sample_count, r.metric, r["count"]) for r in rows)
+    return sorted(
+        ((r.snssai_sst, r.snssai_sd, r.dnn, r.event, r.window_end, r.sample_count, r.metric, r["count"]) for r in rows),
+        key=repr,
+    )
 
 
 def replayed(spark, landing, spec, lateness):
@@ -99,7 +102,7 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     a = key_rows(flat_published(spark, str(tmp_path / "out1")))
     b = key_rows(flat_published(spark, str(tmp_path / "out2")))
     assert a == b
-    assert len({(r[3]) for r in b}) == len(b)
+    assert len({r[4] for r in b}) == len(b)
 
 
 def test_zero_fill_across_batches_matches_batch_fill(spark, tmp_path):
@@ -121,7 +124,7 @@ def test_zero_fill_across_batches_matches_batch_fill(spark, tmp_path):
     non_empty = replayed(spark, landing, spec, 0)
     expected = key_rows(flatten(gaps.zero_fill(non_empty, spec, ttl=30)).collect())
     assert got == expected
-    assert any(r[4] == 0 for r in got)
+    assert any(r[5] == 0 for r in got)
 
 
 def test_replay_rule_on_tables(spark, tables):
@@ -146,3 +149,25 @@ def test_replay_rule_on_tables(spark, tables):
     )
     assert late_rows.count() == len(late)
     assert late_rows.where(F.col("window_end") > F.col("watermark")).count() == 0
+
+
+def test_service_on_landed_table_matches_replay(spark, tables, tmp_path):
+    """The landed topic streamed one hour of broker time per micro-batch, tumbling and sliding."""
+    msgs = spark.read.parquet(os.path.join(tables, "slice_messages.parquet"))
+    hour = F.floor(F.unix_seconds("kafka_ts") / 3600)
+    folder = str(tmp_path / "landed")
+    hours = [r[0] for r in msgs.select(hour.alias("h")).distinct().orderBy("h").collect()]
+    for i, h in enumerate(hours):
+        part = msgs.where(hour == h).toPandas()
+        path = os.path.join(folder, f"hour-{i:05d}.parquet")
+        os.makedirs(folder, exist_ok=True)
+        pq.write_table(pa.Table.from_pandas(part, schema=ARROW_SCHEMA, preserve_index=False), path)
+        os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
+    recs = valid_records(msgs, keep=("kafka_ts",))
+    for spec, lateness, name in [(WindowSpec(60), 10, "minute"), (WindowSpec(300, 60), 10, "sliding")]:
+        landing = Landing(folder)
+        config = service.ServiceConfig(spec=spec, lateness=lateness)
+        out, chk = str(tmp_path / f"out-{name}"), str(tmp_path / f"chk-{name}")
+        run(spark, landing, out, chk, config)
+        expected = replay.stream_window_table(recs, spec, lateness, batch_seconds=3600, lag=2)
+        assert key_rows(flat_published(spark, out)) == key_rows(flatten(expected).collect()), name
