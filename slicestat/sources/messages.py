@@ -50,21 +50,33 @@ def spread(df: DataFrame) -> DataFrame:
     return df
 
 
-def read_kafka(spark: SparkSession, servers: str, topic: str, starting: str = "latest", stream: bool = True) -> DataFrame:
+def read_kafka(
+    spark: SparkSession,
+    servers: str,
+    topic: str,
+    starting: str = "latest",
+    stream: bool = True,
+    starting_timestamp: int | None = None,
+    max_offsets_per_trigger: int | None = None,
+) -> DataFrame:
     """Messages straight from a Kafka topic, renamed to the raw schema.
 
     Needs the Spark Kafka connector on the classpath. Kafka assigns no landing
-    id, so ``msg_id`` is derived from partition and offset.
+    id, so ``msg_id`` is derived from partition and offset. A replay from a
+    point in time passes ``starting_timestamp`` (epoch seconds; the broker time
+    of the first message read), typically with ``trigger(availableNow=True)``;
+    ``max_offsets_per_trigger`` bounds the size of each micro-batch.
     """
     configure(spark)
     reader = spark.readStream if stream else spark.read
-    df = (
-        reader.format("kafka")
-        .option("kafka.bootstrap.servers", servers)
-        .option("subscribe", topic)
-        .option("startingOffsets", starting)
-        .load()
-    )
+    reader = reader.format("kafka").option("kafka.bootstrap.servers", servers).option("subscribe", topic)
+    if starting_timestamp is not None:
+        reader = reader.option("startingTimestamp", str(int(starting_timestamp) * 1000))
+    else:
+        reader = reader.option("startingOffsets", starting)
+    if max_offsets_per_trigger is not None and stream:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    df = reader.load()
     return df.select(
         (F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")).alias("msg_id"),
         F.col("topic"),

@@ -32,7 +32,7 @@ from slicestat.operators import policy as pol
 from slicestat.operators.stats import BOUNDS, KEY, METRICS_TYPE, encode_windows, stats_struct, window_records
 from slicestat.operators.windows import WindowSpec, window_start
 from slicestat.sources.messages import RAW_SCHEMA, write_kafka
-from slicestat.sources.records import rejected_records, valid_records
+from slicestat.sources.records import REASONS, rejected_records, valid_records
 from slicestat.streaming import fill_state
 
 
@@ -138,14 +138,19 @@ def start_service(
 
     ``messages`` is a streaming DataFrame with the raw schema. Windows are
     written as JSON messages to ``out_dir/windows/batch_id=<n>`` and rejects
-    to ``out_dir/rejected``; with ``kafka=(servers, topic)`` the messages are
+    to ``out_dir/rejected`` (per micro-batch counts by reason appear in the
+    rejects query's progress as observed metrics ``rejects``); with ``kafka=(servers, topic)`` the messages are
     also produced to that topic (at least once). ``handler(window_records,
     batch_id)`` receives each micro-batch's windows; by default they are
     printed, and ``handler=None`` turns that off.
     """
     trigger = trigger or {"processingTime": "0 seconds"}
+    counts = [F.count(F.lit(1)).alias("rejected")] + [
+        F.count(F.when(F.col("reason") == F.lit(r), F.lit(1))).alias(r) for r in REASONS
+    ]
     rejects = (
         rejected_records(messages)
+        .observe("rejects", *counts)
         .writeStream.format("parquet")
         .option("path", os.path.join(out_dir, "rejected"))
         .option("checkpointLocation", os.path.join(checkpoint_dir, "rejected"))

@@ -85,6 +85,23 @@ def test_late_data_dropped_and_windows_emitted_once(spark, tmp_path):
     assert rejects.count() == 0
 
 
+def test_rejects_are_written_and_counted(spark, tmp_path):
+    landing = Landing(str(tmp_path / "in"))
+    landing.add([record(5), "{cut", [record(6), 7]])
+    landing.add([{"tags": {"dnn": "x"}, "timestamp": 8}, record("junk")])
+    stream = service.read_landed(spark, landing.folder, files_per_trigger=1)
+    queries = service.start_service(stream, str(tmp_path / "out"), str(tmp_path / "chk"),
+                                    service.ServiceConfig(spec=WindowSpec(10), lateness=0), handler=None,
+                                    trigger={"availableNow": True})
+    for q in queries:
+        q.awaitTermination()
+    reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "out" / "rejected")).collect())
+    assert reasons == ["bad_time", "malformed", "missing_tag", "not_object"]
+    observed = [p["observedMetrics"]["rejects"] for p in queries[0].recentProgress if p.get("observedMetrics")]
+    assert sum(o["rejected"] for o in observed) == 4
+    assert sum(o["malformed"] for o in observed) == 1
+
+
 def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     batches = [[5, 7], [15], [31, 12], [44], [61], [90]]
     config = service.ServiceConfig(spec=WindowSpec(10), lateness=1)
