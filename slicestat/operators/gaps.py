@@ -171,6 +171,28 @@ def custom_fill(
     return windows.drop("last_seen").unionByName(emitted.select(*KEY, *BOUNDS, "sample_count", "metrics"))
 
 
+def python_strategy(fn: Callable, schema: str | None = None) -> Callable[[DataFrame], DataFrame]:
+    """Wrap a pandas function as a gap strategy for ``custom_fill``.
+
+    ``fn`` receives an iterator of pandas DataFrames of gap rows (tags as a
+    dict, window_start, window_end, window_duration_seconds, metric_names) and
+    yields pandas DataFrames of output rows with the window-table columns
+    (key, bounds, sample_count, metrics as a dict of name to a dict of
+    statistics). It runs in ``mapInPandas`` on the executors, batch by batch
+    through Arrow, so arbitrary Python decides what each gap emits.
+    """
+    out_schema = schema or (
+        "snssai_sst string, snssai_sd string, dnn string, event string, window_start bigint, window_end bigint, "
+        "window_duration_seconds bigint, sample_count bigint, "
+        "metrics map<string, struct<mean:double,min:double,max:double,std:double,count:bigint>>"
+    )
+
+    def strategy(context: DataFrame) -> DataFrame:
+        return context.mapInPandas(fn, out_schema)
+
+    return strategy
+
+
 def gap_markers(context: DataFrame) -> DataFrame:
     """Example strategy: one row per gap with sample_count 0 and no metrics."""
     return context.select(

@@ -104,3 +104,29 @@ def test_fill_jobs_match_plain_python(spark, tables):
         assert {k: v[1] for k, v in expected.items()} == got, job
     kept = jobs.zero_fill_windows(spark, tables).where("sample_count > 0")
     assert kept.exceptAll(jobs.tumbling_windows(spark, tables)).count() == 0
+
+
+def test_python_strategy(spark):
+    spec = WindowSpec(10)
+    w = table(spark, [record(5), record(6, event="UE_MOBILITY")], spec)
+
+    def only_mobility(batches):
+        import pandas as pd
+
+        for pdf in batches:
+            keep = pdf[pdf["tags"].map(lambda t: t["event"] == "UE_MOBILITY")]
+            out = pd.DataFrame({
+                "snssai_sst": keep["tags"].map(lambda t: t["snssai_sst"]),
+                "snssai_sd": keep["tags"].map(lambda t: t["snssai_sd"]),
+                "dnn": keep["tags"].map(lambda t: t["dnn"]),
+                "event": keep["tags"].map(lambda t: t["event"]),
+                "window_start": keep["window_start"],
+                "window_end": keep["window_end"],
+                "window_duration_seconds": keep["window_duration_seconds"],
+                "sample_count": 0,
+                "metrics": [{} for _ in range(len(keep))],
+            })
+            yield out
+
+    out = gaps.custom_fill(w, spec, gaps.python_strategy(only_mobility), as_of=30).where("sample_count = 0")
+    assert sorted((r.event, r.window_end) for r in out.collect()) == [("UE_MOBILITY", 20), ("UE_MOBILITY", 30)]
