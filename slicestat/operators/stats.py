@@ -76,7 +76,11 @@ def window_table(records: DataFrame, spec: WindowSpec, key: list[str] = KEY, ass
     Columns: key, window_start, window_end, window_duration_seconds,
     sample_count, last_seen, metrics map<string, struct<mean,min,max,std,count>>.
     """
-    stats = metric_stats(records, spec, key, assigned)
+    return nest_stats(metric_stats(records, spec, key, assigned), spec, key)
+
+
+def nest_stats(stats: DataFrame, spec: WindowSpec, key: list[str] = KEY) -> DataFrame:
+    """Per-metric rows of ``metric_stats`` (marker rows included) -> window table."""
     std = F.when(F.col("count") == 1, F.lit(0.0)).otherwise(F.col("std"))
     entry = F.when(
         F.col("metric").isNotNull(),

@@ -29,8 +29,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slicestat.config import configure
 from slicestat.operators import policy as pol
-from slicestat.operators.stats import BOUNDS, KEY, METRICS_TYPE, encode_windows, stats_struct, window_records
-from slicestat.operators.windows import WindowSpec, window_start
+from slicestat.operators.stats import BOUNDS, KEY, encode_windows, nest_stats, window_records
+from slicestat.operators.windows import WindowSpec
 from slicestat.sources.messages import RAW_SCHEMA, write_kafka
 from slicestat.sources.records import REASONS, rejected_records, valid_records
 from slicestat.streaming import fill_state
@@ -68,12 +68,14 @@ def _grid_start(spec: WindowSpec) -> str:
 
 
 def window_stream(records: DataFrame, spec: WindowSpec, lateness: int) -> DataFrame:
-    """Streaming window table: one row per group and closed window (append mode).
-
-    Records explode into one marker entry plus one entry per numeric metric,
-    aggregate per (group, window, metric) and then nest per (group, window);
-    both aggregations are keyed by the same event-time window, so each emits a
-    window once the watermark passes its end.
+    """Streaming per-metric window statistics: one row per group, closed window and metric.
+
+    Records explode into one marker entry (metric null, counting the records)
+    plus one entry per numeric metric and aggregate per (group, window, metric)
+    under the event-time watermark, in append mode. All rows of a window close
+    in the same micro-batch, so the nesting into one row per window
+    (``operators.stats.nest_stats``) runs per micro-batch without state; the
+    only state kept is one partial aggregate per open (group, window, metric).
     """
     marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value")))
     entries = F.concat(marker, F.map_entries("metrics"))
@@ -89,25 +91,9 @@ def window_stream(records: DataFrame, spec: WindowSpec, lateness: int) -> DataFr
         F.stddev_samp("value").alias("std"),
         F.max("t").alias("last_seen"),
     )
-    std = F.when(F.col("count") == 1, F.lit(0.0)).otherwise(F.col("std"))
-    entry = F.when(
-        F.col("metric").isNotNull(),
-        F.struct(F.col("metric"), stats_struct(F.col("mean"), F.col("min"), F.col("max"), std, F.col("count"))),
-    )
-    nested = per_metric.groupBy(*KEY, "window").agg(
-        F.max(F.when(F.col("metric").isNull(), F.col("rows"))).alias("sample_count"),
-        F.max("last_seen").alias("last_seen"),
-        F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("metrics"),
-    )
-    end = F.unix_seconds(F.col("window.end"))
-    out = nested.select(
-        *KEY,
-        window_start(spec, end).alias("window_start"),
-        end.alias("window_end"),
-        F.lit(spec.size).cast("long").alias("window_duration_seconds"),
-        F.col("sample_count").cast("long").alias("sample_count"),
-        "last_seen",
-        F.col("metrics").cast(METRICS_TYPE).alias("metrics"),
+    out = per_metric.select(
+        *KEY, F.unix_seconds(F.col("window.end")).alias("window_end"), "metric", "rows", "count", "mean", "min", "max",
+        "std", "last_seen",
     )
     if spec.origin is not None:
         out = out.where(F.col("window_end") > F.lit(spec.origin))
@@ -163,7 +149,7 @@ def start_service(
     window_dir = os.path.join(out_dir, "windows")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        table = batch
+        table = nest_stats(batch, config.spec)
         if config.empty == "ZERO_FILL":
             table = fill_state.fill_batch(batch.sparkSession, table, batch_id, state_dir, config.spec, config.ttl)
         if config.policy is not None:
