@@ -9,7 +9,7 @@ from helpers import payload, record
 from pyspark.sql import functions as F
 
 from slicestat.operators import gaps
-from slicestat.operators.stats import flatten, window_table
+from slicestat.operators.stats import flatten
 from slicestat.operators.windows import WindowSpec
 from slicestat.sources.messages import RAW_SCHEMA
 from slicestat.sources.records import valid_records
