@@ -188,3 +188,13 @@ def test_service_on_landed_table_matches_replay(spark, tables, tmp_path):
         run(spark, landing, out, chk, config)
         expected = replay.stream_window_table(recs, spec, lateness, batch_seconds=3600, lag=2)
         assert key_rows(flat_published(spark, out)) == key_rows(flatten(expected).collect()), name
+    # Zero-fill with a one-hour TTL across 48 micro-batches and every slice group.
+    spec = WindowSpec(60)
+    config = service.ServiceConfig(spec=spec, lateness=10, empty="ZERO_FILL", ttl=3600)
+    out, chk = str(tmp_path / "out-fill"), str(tmp_path / "chk-fill")
+    run(spark, Landing(folder), out, chk, config)
+    non_empty = replay.stream_window_table(recs, spec, 10, batch_seconds=3600, lag=2)
+    expected = flatten(gaps.zero_fill(non_empty, spec, ttl=3600)).collect()
+    got = flat_published(spark, out)
+    assert len(got) == len(expected)
+    assert key_rows(got) == key_rows(expected)
