@@ -12,8 +12,10 @@ to its own folder ``batch_id=<n>`` (overwritten when Spark retries the batch),
 and Spark's checkpoint records which batches are done, so a stop and restart
 neither loses nor repeats a window.
 
-Spark drops a record as late when its window closed in an earlier micro-batch;
-a record for a window that closes in the record's own micro-batch still counts.
+A record is late once its window ended at or before the watermark in force for
+its micro-batch (the greatest earlier event time minus the lateness). Spark's own
+filter uses the previous micro-batch's watermark, so by default the service gates
+records itself first (``late_gate``), writing the late ones to a side table.
 ``streaming.replay`` recomputes the output from a landed topic in batch.
 """
 
@@ -33,7 +35,7 @@ from slicestat.operators.stats import BOUNDS, KEY, encode_windows, nest_stats, w
 from slicestat.operators.windows import WindowSpec
 from slicestat.sources.messages import RAW_SCHEMA, write_kafka
 from slicestat.sources.records import REASONS, rejected_records, valid_records
-from slicestat.streaming import fill_state
+from slicestat.streaming import fill_state, late_gate
 
 
 @dataclass(frozen=True)
@@ -45,10 +47,16 @@ class ServiceConfig:
     empty: str = "SKIP"
     ttl: int | None = None
     policy: pol.Policy | None = None
+    # "batch": a record is late once its window ended at or before the watermark in
+    # force for its own micro-batch (gated in late_gate); "spark": Spark's own filter,
+    # which uses the previous micro-batch's watermark.
+    late_rule: str = "batch"
 
     def __post_init__(self):
         if self.empty not in ("SKIP", "ZERO_FILL"):
             raise ValueError(f"unknown empty-window strategy {self.empty!r}")
+        if self.late_rule not in ("batch", "spark"):
+            raise ValueError(f"unknown late-record rule {self.late_rule!r}")
         if self.lateness < 0:
             raise ValueError("lateness must be >= 0")
 
@@ -67,7 +75,7 @@ def _grid_start(spec: WindowSpec) -> str:
     return f"{((spec.origin or 0) - spec.size) % spec.slide} seconds"
 
 
-def window_stream(records: DataFrame, spec: WindowSpec, lateness: int) -> DataFrame:
+def window_stream(records: DataFrame, spec: WindowSpec, lateness: int, assigned: bool = False) -> DataFrame:
     """Streaming per-metric window statistics: one row per group, closed window and metric.
 
     Records explode into one marker entry (metric null, counting the records)
@@ -76,12 +84,17 @@ def window_stream(records: DataFrame, spec: WindowSpec, lateness: int) -> DataFr
     in the same micro-batch, so the nesting into one row per window
     (``operators.stats.nest_stats``) runs per micro-batch without state; the
     only state kept is one partial aggregate per open (group, window, metric).
+    With ``assigned`` the rows are (record, window) contributions carrying
+    ``window_end``; each keeps only its own window.
     """
     marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value")))
     entries = F.concat(marker, F.map_entries("metrics"))
     timed = records.withWatermark("event_time", f"{lateness} seconds")
     win = F.window("event_time", f"{spec.size} seconds", f"{spec.slide} seconds", _grid_start(spec))
-    exploded = timed.select(*KEY, win.alias("window"), F.unix_seconds("event_time").alias("t"), F.inline(entries))
+    windowed = timed.select("*", win.alias("window"))
+    if assigned:
+        windowed = windowed.where(F.unix_seconds(F.col("window.end")) == F.col("window_end"))
+    exploded = windowed.select(*KEY, "window", F.unix_seconds("event_time").alias("t"), F.inline(entries))
     per_metric = exploded.groupBy(*KEY, "window", F.col("key").alias("metric")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("value").alias("count"),
@@ -144,7 +157,29 @@ def start_service(
         .trigger(**trigger)
         .start()
     )
-    windows = window_stream(valid_records(messages), config.spec, config.lateness)
+    started = [rejects]
+    if config.late_rule == "batch":
+        gate_dir = os.path.join(checkpoint_dir, "gate")
+        late_dir = os.path.join(out_dir, "late")
+
+        def gate(batch: DataFrame, batch_id: int) -> None:
+            late_gate.gate_batch(batch, batch_id, gate_dir, late_dir, config.spec, config.lateness)
+
+        gate_query = (
+            valid_records(messages)
+            .writeStream.foreachBatch(gate)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "gate_query"))
+            .trigger(**trigger)
+            .start()
+        )
+        started.append(gate_query)
+        if "availableNow" in trigger or "once" in trigger:
+            # A bounded run aggregates what the gate wrote, so the gate finishes first.
+            gate_query.awaitTermination()
+        kept = late_gate.read_kept(messages.sparkSession, gate_dir)
+        windows = window_stream(kept, config.spec, config.lateness, assigned=True)
+    else:
+        windows = window_stream(valid_records(messages), config.spec, config.lateness)
     state_dir = os.path.join(checkpoint_dir, "fill_state")
     window_dir = os.path.join(out_dir, "windows")
 
@@ -173,7 +208,7 @@ def start_service(
         .trigger(**trigger)
         .start()
     )
-    return [rejects, sink]
+    return started + [sink]
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:

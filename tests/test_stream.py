@@ -102,6 +102,23 @@ def test_rejects_are_written_and_counted(spark, tmp_path):
     assert sum(o["malformed"] for o in observed) == 1
 
 
+def test_record_for_window_closing_in_its_own_batch(spark, tmp_path):
+    landing = Landing(str(tmp_path / "in"))
+    for batch in ([105], [125], [108], [140]):
+        landing.add([record(t) for t in batch])
+    counts = {}
+    for rule in ("batch", "spark"):
+        out = str(tmp_path / f"out-{rule}")
+        config = service.ServiceConfig(spec=WindowSpec(10), lateness=2, late_rule=rule)
+        run(spark, landing, out, str(tmp_path / f"chk-{rule}"), config)
+        counts[rule] = {r.window_end: r.sample_count for r in service.published_table(spark, out).collect()}
+    # The watermark in force for the third micro-batch is 125 - 2, so 108 misses [100, 110).
+    assert counts["batch"] == {110: 1, 130: 1}
+    assert counts["spark"] == {110: 2, 130: 1}
+    (late,) = spark.read.parquet(str(tmp_path / "out-batch" / "late")).collect()
+    assert (late.window_end, late.watermark) == (110, 123.0)
+
+
 def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     batches = [[5, 7], [15], [31, 12], [44], [61], [90]]
     config = service.ServiceConfig(spec=WindowSpec(10), lateness=1)
@@ -181,19 +198,25 @@ def test_service_on_landed_table_matches_replay(spark, tables, tmp_path):
         pq.write_table(pa.Table.from_pandas(part, schema=ARROW_SCHEMA, preserve_index=False), path)
         os.utime(path, (1_700_000_000 + 10 * i, 1_700_000_000 + 10 * i))
     recs = valid_records(msgs, keep=("kafka_ts",))
-    for spec, lateness, name in [(WindowSpec(60), 10, "minute"), (WindowSpec(300, 60), 10, "sliding")]:
+    cases = [(WindowSpec(60), "batch", 1, "minute"), (WindowSpec(300, 60), "batch", 1, "sliding"),
+             (WindowSpec(60), "spark", 2, "minute-spark-rule")]
+    for spec, rule, lag, name in cases:
         landing = Landing(folder)
-        config = service.ServiceConfig(spec=spec, lateness=lateness)
+        config = service.ServiceConfig(spec=spec, lateness=10, late_rule=rule)
         out, chk = str(tmp_path / f"out-{name}"), str(tmp_path / f"chk-{name}")
         run(spark, landing, out, chk, config)
-        expected = replay.stream_window_table(recs, spec, lateness, batch_seconds=3600, lag=2)
+        expected = replay.stream_window_table(recs, spec, 10, batch_seconds=3600, lag=lag)
         assert key_rows(flat_published(spark, out)) == key_rows(flatten(expected).collect()), name
+        if rule == "batch":
+            late = spark.read.parquet(os.path.join(out, "late"))
+            expected_late = replay.late_records(recs, spec, 10, batch_seconds=3600)
+            assert late.count() == expected_late.count(), name
     # Zero-fill with a one-hour TTL across 48 micro-batches and every slice group.
     spec = WindowSpec(60)
     config = service.ServiceConfig(spec=spec, lateness=10, empty="ZERO_FILL", ttl=3600)
     out, chk = str(tmp_path / "out-fill"), str(tmp_path / "chk-fill")
     run(spark, Landing(folder), out, chk, config)
-    non_empty = replay.stream_window_table(recs, spec, 10, batch_seconds=3600, lag=2)
+    non_empty = replay.stream_window_table(recs, spec, 10, batch_seconds=3600)
     expected = flatten(gaps.zero_fill(non_empty, spec, ttl=3600)).collect()
     got = flat_published(spark, out)
     assert len(got) == len(expected)
