@@ -465,6 +465,11 @@ def conflicting_published_windows(spark, tables):
     return pub.conflicting_published_windows(published(spark, tables))
 
 
+def published_drift(spark, tables):
+    """Last delivered copy of each published window against the same window recomputed from the input."""
+    return pub.window_drift(pub.latest_published_windows(published(spark, tables)), tumbling_windows(spark, tables))
+
+
 def upsert_window_history(spark, tables):
     """Deduplicated published history with recomputed per-minute windows merged in."""
     hist = pub.latest_published_windows(published(spark, tables))

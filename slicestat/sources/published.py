@@ -8,7 +8,7 @@ Delivery is at-least-once, so a window can appear several times.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicestat.functions.json import as_text, decode_json, is_object
@@ -106,3 +106,45 @@ def conflicting_published_windows(published: DataFrame) -> DataFrame:
         )
         .where(F.col("copies") > 1)
     )
+
+
+DRIFT_STATS = ["sample_count", "mean", "min", "max", "std", "count"]
+
+
+def window_drift(published_flat: DataFrame, recomputed_flat: DataFrame, rel_tol: float = 1e-9) -> DataFrame:
+    """Compare published windows with windows recomputed from the input, per window and metric.
+
+    Both sides are flat per-metric rows (``published_flat`` deduplicated, e.g.
+    ``latest_published_windows``). Rows are matched on the window key and metric
+    with null-safe equality, through a full outer join shuffled on the key.
+    ``status`` is 'same', 'differs' (a statistic or sample_count disagrees beyond
+    ``rel_tol``), 'only_published' or 'only_recomputed'.
+    """
+    keys = WINDOW_KEY + ["metric"]
+    p = published_flat.select(*keys, *[F.col(c).alias(f"published_{c}") for c in DRIFT_STATS])
+    r = recomputed_flat.select(*keys, *[F.col(c).alias(f"recomputed_{c}") for c in DRIFT_STATS])
+    cond = [p[k].eqNullSafe(r[k]) for k in keys]
+    joined = p.join(r, cond, "full_outer")
+    present_p = F.col("published_sample_count").isNotNull()
+    present_r = F.col("recomputed_sample_count").isNotNull()
+
+    def differs(c: str) -> Column:
+        a, b = F.col(f"published_{c}"), F.col(f"recomputed_{c}")
+        close = F.abs(a - b) <= F.lit(rel_tol) * F.greatest(F.lit(1.0), F.abs(a), F.abs(b))
+        return ~(a.eqNullSafe(b) | F.coalesce(close, F.lit(False)))
+
+    any_diff = differs(DRIFT_STATS[0])
+    for c in DRIFT_STATS[1:]:
+        any_diff = any_diff | differs(c)
+    status = (
+        F.when(present_p & ~present_r, F.lit("only_published"))
+        .when(present_r & ~present_p, F.lit("only_recomputed"))
+        .when(any_diff, F.lit("differs"))
+        .otherwise(F.lit("same"))
+    )
+    return joined.select(
+        *[F.coalesce(p[k], r[k]).alias(k) for k in keys],
+        *[F.col(f"published_{c}") for c in DRIFT_STATS],
+        *[F.col(f"recomputed_{c}") for c in DRIFT_STATS],
+        status.alias("status"),
+    )

@@ -62,3 +62,24 @@ def test_merge_replaces_recomputed_windows(spark):
     assert out == [(60, "ul", "recomputed"), (120, "ul", "history")]
     again = merge_windows(merge_windows(hist, new).drop("origin"), new)
     assert sorted((r.window_end, r.metric, r.origin) for r in again.collect()) == out
+
+
+def test_window_drift(spark):
+    cols = ("snssai_sst string, snssai_sd string, dnn string, event string, window_start bigint, window_end bigint, "
+            "window_duration_seconds bigint, sample_count bigint, metric string, mean double, min double, "
+            "max double, std double, count bigint")
+    published = spark.createDataFrame(
+        [("1", "a", "x", "E", 0, 60, 60, 2, "ul", 1.0, 1.0, 1.0, 0.0, 2),
+         ("1", "a", "x", "E", 0, 60, 60, 2, "dl", 5.0, 5.0, 5.0, 0.0, 2),
+         ("1", None, "x", "E", 60, 120, 60, 1, None, None, None, None, None, None),
+         ("9", "a", "x", "E", 0, 60, 60, 1, "ul", 1.0, 1.0, 1.0, 0.0, 1)], cols)
+    recomputed = spark.createDataFrame(
+        [("1", "a", "x", "E", 0, 60, 60, 2, "ul", 1.0 + 1e-12, 1.0, 1.0, 0.0, 2),
+         ("1", "a", "x", "E", 0, 60, 60, 2, "dl", 6.0, 5.0, 7.0, 1.4, 2),
+         ("1", None, "x", "E", 60, 120, 60, 1, None, None, None, None, None, None),
+         ("2", "a", "x", "E", 0, 60, 60, 1, "ul", 1.0, 1.0, 1.0, 0.0, 1)], cols)
+    got = {(r.snssai_sst, r.window_end, r.metric): r.status for r in pub.window_drift(published, recomputed).collect()}
+    assert got == {
+        ("1", 60, "ul"): "same", ("1", 60, "dl"): "differs", ("1", 120, None): "same",
+        ("9", 60, "ul"): "only_published", ("2", 60, "ul"): "only_recomputed",
+    }
