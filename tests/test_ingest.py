@@ -15,7 +15,8 @@ UTC = dt.timezone.utc
 
 
 def test_envelope_and_rejects(spark):
-    # [valid, 5, valid], [], a cut payload, a tombstone, invalid UTF-8 and a bare NaN
+    # Payloads made up for the test, some deliberately corrupted: [valid, 5, valid], [], a cut
+    # payload, a tombstone, invalid UTF-8, a bare NaN, a bare string and a padded object.
     values = [
         [record(5), 5, record(6)],
         [],

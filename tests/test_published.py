@@ -29,6 +29,8 @@ STATS = {"ul": {"mean": 1.0, "min": 1.0, "max": 1.0, "std": 0.0, "count": 1}}
 
 
 def test_consume_latest_and_conflicts(spark):
+    # Published messages made up for the test: a re-sent copy, a copy with one sample less,
+    # an empty window, a redacted one and a payload that is not an object.
     a = msg("1", 60, 2, STATS)
     a_resent = json.dumps(a, indent=2, sort_keys=True).encode()
     a_short = msg("1", 60, 1, STATS)

@@ -87,6 +87,7 @@ def test_late_data_dropped_and_windows_emitted_once(spark, tmp_path):
 
 def test_rejects_are_written_and_counted(spark, tmp_path):
     landing = Landing(str(tmp_path / "in"))
+    # Made up for the test: a cut payload, a non-object element, a record without snssai_sst, a junk time.
     landing.add([record(5), "{cut", [record(6), 7]])
     landing.add([{"tags": {"dnn": "x"}, "timestamp": 8}, record("junk")])
     stream = service.read_landed(spark, landing.folder, files_per_trigger=1)
