@@ -435,16 +435,24 @@ def backfill_slice_windows(spark, tables):
     return flatten(backfill_windows(records(spark, tables), BACKFILL_START))
 
 
-def run_backfill(spark, tables, out_dir: str, start: int = BACKFILL_START) -> None:
-    """Write rejected records and the backfilled windows (JSON messages) under ``out_dir``.
+def backfill_folder(out_dir: str, start: int) -> str:
+    """Where the backfill from ``start`` keeps its output under ``out_dir``."""
+    return os.path.join(out_dir, f"start={start}")
 
-    Outputs are overwritten, so a rerun after a stop replaces its own output.
+
+def run_backfill(spark, tables, out_dir: str, start: int = BACKFILL_START) -> str:
+    """Write rejected records and the backfilled windows (JSON messages); returns the folder.
+
+    The backfill owns ``out_dir/start=<start>``: a rerun after a stop replaces
+    that folder's ``rejected`` and ``windows`` instead of adding duplicates.
     """
     check_start(start)
+    folder = backfill_folder(out_dir, start)
     raw = messages(spark, tables)
-    recs.rejected_records(raw).write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    recs.rejected_records(raw).write.mode("overwrite").parquet(os.path.join(folder, "rejected"))
     w = backfill_windows(recs.valid_records(raw), start)
-    stats.encode_windows(w).write.mode("overwrite").parquet(os.path.join(out_dir, "windows"))
+    stats.encode_windows(w).write.mode("overwrite").parquet(os.path.join(folder, "windows"))
+    return folder
 
 
 # ---- published output --------------------------------------------------------------------------

@@ -68,9 +68,9 @@ def fill_batch(
     """This micro-batch's closed windows plus the gap rows they and the state imply.
 
     Writes the next state version as a side effect. ``windows`` has the window
-    table columns (with ``last_seen``).
+    table columns (with ``last_seen``); the caller keeps it cached, since it is
+    read for the horizon, the gaps and the output.
     """
-    windows = windows.persist()
     state = latest_state(spark, state_dir, batch_id)
     prev_as_of = state.agg(F.max("as_of")).scalar()
     as_of = F.greatest(windows.agg(F.max("window_end")).scalar(), prev_as_of)
@@ -86,7 +86,7 @@ def fill_batch(
     )
     fresh = windows.select(*KEY, "window_end", "last_seen", "metrics", F.lit(None).cast("long").alias("filled_until"))
     both = carried.unionByName(fresh)
-    gaps = gap_windows(both, spec, as_of, ttl=ttl, after="filled_until").persist()
+    gaps = gap_windows(both, spec, as_of, ttl=ttl, after="filled_until")
     fills = filled_rows(gaps)
 
     latest = Window.partitionBy(*KEY).orderBy(F.col("window_end").desc())

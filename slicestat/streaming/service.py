@@ -184,22 +184,31 @@ def start_service(
     window_dir = os.path.join(out_dir, "windows")
 
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        table = nest_stats(batch, config.spec)
-        if config.empty == "ZERO_FILL":
-            table = fill_state.fill_batch(batch.sparkSession, table, batch_id, state_dir, config.spec, config.ttl)
-        if config.policy is not None:
-            table = pol.policy_apply(table, config.policy)
-        table = table.persist()
+        spark = batch.sparkSession
+        target = os.path.join(window_dir, f"batch_id={batch_id}")
+        nested = nest_stats(batch, config.spec).persist()
+        table = nested
         try:
+            if publish and handler is None and kafka is None and _complete(spark, target):
+                # Published before a restart; the micro-batch is being replayed from the checkpoint.
+                if config.empty == "ZERO_FILL":
+                    fill_state.fill_batch(spark, nested, batch_id, state_dir, config.spec, config.ttl)
+                return
+            if config.empty == "ZERO_FILL":
+                table = fill_state.fill_batch(spark, nested, batch_id, state_dir, config.spec, config.ttl)
+            if config.policy is not None:
+                table = pol.policy_apply(table, config.policy)
+            table = table.persist()
             if publish:
                 encoded = encode_windows(table)
-                encoded.write.mode("overwrite").parquet(os.path.join(window_dir, f"batch_id={batch_id}"))
+                encoded.write.mode("overwrite").parquet(target)
                 if kafka is not None:
                     write_kafka(encoded, *kafka)
             if handler is not None:
                 handler(window_records(table), batch_id)
         finally:
             table.unpersist()
+            nested.unpersist()
 
     sink = (
         windows.writeStream.foreachBatch(publish_batch)
@@ -211,6 +220,12 @@ def start_service(
     return started + [sink]
 
 
+def _complete(spark: SparkSession, folder: str) -> bool:
+    """True when ``folder`` holds a finished write (its ``_SUCCESS`` marker)."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(folder, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """The JSON window messages a service run has published to ``out_dir``."""
     return spark.read.parquet(os.path.join(out_dir, "windows"))

@@ -11,16 +11,15 @@ from slicestat.plans import history, jobs
 
 
 def test_backfill_rerun_replaces_output(spark, tables, tmp_path):
-    out = str(tmp_path / "backfill")
-    jobs.run_backfill(spark, tables, out)
+    out = jobs.run_backfill(spark, tables, str(tmp_path / "backfill"))
     first = spark.read.parquet(os.path.join(out, "windows")).count()
-    jobs.run_backfill(spark, tables, out)
+    assert jobs.run_backfill(spark, tables, str(tmp_path / "backfill")) == out
     assert spark.read.parquet(os.path.join(out, "windows")).count() == first
     assert first == jobs.backfill_slice_windows(spark, tables).select(
         "snssai_sst", "snssai_sd", "dnn", "event", "window_end").distinct().count()
     assert spark.read.parquet(os.path.join(out, "rejected")).count() == jobs.rejected_records(spark, tables).count()
     with pytest.raises(ValueError):
-        jobs.run_backfill(spark, tables, out, start=-1)
+        jobs.run_backfill(spark, tables, str(tmp_path / "backfill"), start=-1)
     with pytest.raises(ValueError):
         jobs.backfill_windows(jobs.records(spark, tables), 0)
 
