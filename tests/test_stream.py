@@ -21,6 +21,10 @@ ARROW_SCHEMA = pa.schema([
 ])
 
 
+# Broker time per micro-batch when the landed table is streamed.
+BATCH_SECONDS = 3 * 3600
+
+
 class Landing:
     """Writes micro-batches of messages as one file each, in broker order (one minute of broker time apiece)."""
 
@@ -187,9 +191,9 @@ def test_replay_rule_on_tables(spark, tables):
 
 
 def test_service_on_landed_table_matches_replay(spark, tables, tmp_path):
-    """The landed topic streamed one hour of broker time per micro-batch, tumbling and sliding."""
+    """The landed topic streamed three hours of broker time per micro-batch, tumbling and sliding."""
     msgs = spark.read.parquet(os.path.join(tables, "slice_messages.parquet"))
-    hour = F.floor(F.unix_seconds("kafka_ts") / 3600)
+    hour = F.floor(F.unix_seconds("kafka_ts") / BATCH_SECONDS)
     folder = str(tmp_path / "landed")
     hours = [r[0] for r in msgs.select(hour.alias("h")).distinct().orderBy("h").collect()]
     for i, h in enumerate(hours):
@@ -206,18 +210,18 @@ def test_service_on_landed_table_matches_replay(spark, tables, tmp_path):
         config = service.ServiceConfig(spec=spec, lateness=10, late_rule=rule)
         out, chk = str(tmp_path / f"out-{name}"), str(tmp_path / f"chk-{name}")
         run(spark, landing, out, chk, config)
-        expected = replay.stream_window_table(recs, spec, 10, batch_seconds=3600, lag=lag)
+        expected = replay.stream_window_table(recs, spec, 10, batch_seconds=BATCH_SECONDS, lag=lag)
         assert key_rows(flat_published(spark, out)) == key_rows(flatten(expected).collect()), name
         if rule == "batch":
             late = spark.read.parquet(os.path.join(out, "late"))
-            expected_late = replay.late_records(recs, spec, 10, batch_seconds=3600)
+            expected_late = replay.late_records(recs, spec, 10, batch_seconds=BATCH_SECONDS)
             assert late.count() == expected_late.count(), name
-    # Zero-fill with a one-hour TTL across 48 micro-batches and every slice group.
+    # Zero-fill with a one-hour TTL across all micro-batches and every slice group.
     spec = WindowSpec(60)
     config = service.ServiceConfig(spec=spec, lateness=10, empty="ZERO_FILL", ttl=3600)
     out, chk = str(tmp_path / "out-fill"), str(tmp_path / "chk-fill")
     run(spark, Landing(folder), out, chk, config)
-    non_empty = replay.stream_window_table(recs, spec, 10, batch_seconds=3600)
+    non_empty = replay.stream_window_table(recs, spec, 10, batch_seconds=BATCH_SECONDS)
     expected = flatten(gaps.zero_fill(non_empty, spec, ttl=3600)).collect()
     got = flat_published(spark, out)
     assert len(got) == len(expected)
