@@ -42,9 +42,10 @@ def event_time_of(ts: Column, kind: Column) -> Column:
     are ISO 8601 date-times truncated to whole seconds. Values outside
     [1970-01-01, 2100-01-01) are null, which also rejects epoch milliseconds.
     """
-    seconds = F.try_variant_get(ts, "$", "decimal(38,6)")
+    seconds = F.try_variant_get(ts, "$", "decimal(38,9)")
     in_bounds = (seconds >= F.lit(MIN_EPOCH_SECONDS)) & (seconds < F.lit(MAX_EPOCH_SECONDS))
-    from_number = F.when(in_bounds, F.timestamp_seconds(seconds))
+    # Truncated to the microsecond, so a fraction never rounds into the next second.
+    from_number = F.when(in_bounds, F.timestamp_micros(F.floor(seconds * F.lit(1_000_000)).cast("long")))
     parsed = iso_to_timestamp(F.try_variant_get(ts, "$", "string"))
     return (
         F.when(kind == "number", from_number)

@@ -96,6 +96,7 @@ def test_key_coercion_and_exact_text(spark):
     [
         (1772409605, dt.datetime(2026, 3, 2, 0, 0, 5, tzinfo=UTC)),
         (1772409605.25, dt.datetime(2026, 3, 2, 0, 0, 5, 250000, tzinfo=UTC)),
+        (1772409659.9999996, dt.datetime(2026, 3, 2, 0, 0, 59, 999999, tzinfo=UTC)),
         ("2026-03-02T00:15:00Z", dt.datetime(2026, 3, 2, 0, 15, tzinfo=UTC)),
         ("2026-03-02T02:15:00+02:00", dt.datetime(2026, 3, 2, 0, 15, tzinfo=UTC)),
         ("2026-03-01T18:45:00-05:30", dt.datetime(2026, 3, 2, 0, 15, tzinfo=UTC)),
