@@ -7,11 +7,11 @@ aggregation filters late rows with the previous micro-batch's watermark, which
 keeps records whose window closes in their own micro-batch, so the service gates
 records itself before they reach the aggregation.
 
-Each micro-batch of valid records is expanded into (record, window) contributions
-and split into ``kept/batch_id=<n>`` under the gate folder and
-``batch_id=<n>`` under the late-records folder; the running maximum event time is stored as ``marks/batch_id=<n>``. A
-micro-batch reads the newest mark before its own id, so a retried micro-batch
-rewrites the same output. The aggregation then streams ``kept``: every kept
+Each micro-batch of valid records is expanded into (record, window)
+contributions and split into ``kept/batch_id=<n>`` under the gate folder and
+``batch_id=<n>`` under the late-records folder; the running maximum event time
+is stored as ``marks/batch_id=<n>``. A micro-batch reads the newest mark before
+its own id, so a retried micro-batch rewrites the same output. The aggregation then streams ``kept``: every kept
 contribution ends after the watermark of its micro-batch, so the aggregation's
 own late filter never drops one, and its watermark reaches the same final value.
 """

@@ -138,8 +138,9 @@ def start_service(
     ``messages`` is a streaming DataFrame with the raw schema. Windows are
     written as JSON messages to ``out_dir/windows/batch_id=<n>`` and rejects
     to ``out_dir/rejected`` (per micro-batch counts by reason appear in the
-    rejects query's progress as observed metrics ``rejects``); with ``kafka=(servers, topic)`` the messages are
-    also produced to that topic (at least once). ``handler(window_records,
+    rejects query's progress as observed metrics ``rejects``); late records go
+    to ``out_dir/late``. With ``kafka=(servers, topic)`` the messages are also
+    produced to that topic (at least once). ``handler(window_records,
     batch_id)`` receives each micro-batch's windows; by default they are
     printed, and ``handler=None`` turns that off.
     """
@@ -226,6 +227,11 @@ def _complete(spark: SparkSession, folder: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Records a service run dropped as late: the window each missed and the watermark that closed it."""
+    return spark.read.parquet(os.path.join(out_dir, "late")).drop("batch_id")
+
+
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
     """The JSON window messages a service run has published to ``out_dir``."""
     return spark.read.parquet(os.path.join(out_dir, "windows"))

@@ -120,7 +120,7 @@ def test_record_for_window_closing_in_its_own_batch(spark, tmp_path):
     # The watermark in force for the third micro-batch is 125 - 2, so 108 misses [100, 110).
     assert counts["batch"] == {110: 1, 130: 1}
     assert counts["spark"] == {110: 2, 130: 1}
-    (late,) = spark.read.parquet(str(tmp_path / "out-batch" / "late")).collect()
+    (late,) = service.read_late(spark, str(tmp_path / "out-batch")).collect()
     assert (late.window_end, late.watermark) == (110, 123.0)
 
 
@@ -213,7 +213,7 @@ def test_service_on_landed_table_matches_replay(spark, tables, tmp_path):
         expected = replay.stream_window_table(recs, spec, 10, batch_seconds=BATCH_SECONDS, lag=lag)
         assert key_rows(flat_published(spark, out)) == key_rows(flatten(expected).collect()), name
         if rule == "batch":
-            late = spark.read.parquet(os.path.join(out, "late"))
+            late = service.read_late(spark, out)
             expected_late = replay.late_records(recs, spec, 10, batch_seconds=BATCH_SECONDS)
             assert late.count() == expected_late.count(), name
     # Zero-fill with a one-hour TTL across all micro-batches and every slice group.
