@@ -127,3 +127,57 @@ def test_policy_applies_to_filled_rows(spark):
     w = window_table(valid_records(make_messages(spark, [record(5, {"ul": 1.0, "dl": 2.0}), record(6, dnn="ims")])), spec)
     out = flatten(pol.policy_apply(gaps.zero_fill(w, spec, as_of=30), p)).where("sample_count = 0").collect()
     assert sorted((r.window_end, r.metric, r.dnn) for r in out) == [(20, "ul", "[REDACTED]"), (30, "ul", "[REDACTED]")]
+
+
+def test_policy_jobs_on_tables_match_plain_python(spark, tables):
+    from slicestat.plans import jobs
+
+    rules = [r.asDict() for r in spark.read.parquet(f"{tables}/policy_rules.parquet").collect()]
+    binding = [r for r in rules if r["enabled"] and (r["source_id"], r["sink_id"], r["action"]) ==
+               ("data-processor", "kafka", "write")]
+    tags = ["snssai_sst", "snssai_sd", "dnn", "event"]
+
+    def transform(row):
+        if any(r["effect"] == "deny" and r["field"] in tags and row[r["field"]] == r["match_value"] for r in binding):
+            return None
+        out = dict(row)
+        for t in tags:
+            effects = {r["effect"]: r for r in binding if r["scope"] == "tag" and r["field"] == t}
+            if "drop" in effects:
+                out[t] = None
+            elif "redact" in effects:
+                out[t] = "[REDACTED]"
+            elif "hash" in effects:
+                out[t] = hashlib.sha256(((effects["hash"]["salt"] or "") + row[t]).encode()).hexdigest()
+        metric_rules = {r["effect"] for r in binding if r["scope"] == "metric" and r["field"] == row["metric"]}
+        if "drop" in metric_rules:
+            return "dropped", out
+        if "redact" in metric_rules:
+            out.update(mean=None, min=None, max=None, std=None, count=None)
+        return "kept", out
+
+    window_key = tags + ["window_end"]
+    expected, windows_with_rows = [], {}
+    for row in jobs.tumbling_windows(spark, tables).collect():
+        d = row.asDict()
+        res = transform(d)
+        if res is None:
+            continue
+        kind, out = res
+        wk = tuple(d[k] for k in window_key)
+        windows_with_rows.setdefault(wk, [out, False])
+        if kind == "kept":
+            expected.append(out)
+            windows_with_rows[wk][1] = True
+    for out, has_rows in windows_with_rows.values():
+        if not has_rows:
+            expected.append(dict(out, metric=None, mean=None, min=None, max=None, std=None, count=None))
+    got = [r.asDict() for r in jobs.policy_apply(spark, tables).collect()]
+
+    columns = tags + ["window_start", "window_end", "sample_count", "metric", "mean", "count"]
+
+    def norm(rows):
+        return sorted(repr(tuple(r[c] for c in columns)) for r in rows)
+
+    assert len(got) == len(expected)
+    assert norm(expected) == norm(got)
