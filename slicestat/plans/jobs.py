@@ -400,15 +400,39 @@ def configured_windows(spark, tables):
 
 
 def run_configured(spark, tables, out_dir: str) -> DataFrame:
-    """Write each valid setting's windows as JSON to ``out_dir/setting_id=<id>``; returns the invalid settings."""
+    """Write each valid setting's windows as JSON to ``out_dir/setting_id=<id>``.
+
+    Returns the settings that produced nothing, with a reason: the first failed
+    check of an invalid row, or ``invalid_policy`` when the setting enables a
+    policy whose binding rules fail validation.
+    """
     raw = deployment_settings(spark, tables)
     decoded = materialise(records(spark, tables))
     rules_df = rules(spark, tables)
+    refused = []
     for d in settings.valid_deployments(raw):
         part = deployment_windows(decoded, rules_df, d)
-        if part is not None:
-            part.write.mode("overwrite").parquet(os.path.join(out_dir, f"setting_id={d.setting_id}"))
-    return settings.validate_settings(raw).where(F.col("reason").isNotNull())
+        if part is None:
+            refused.append((d.setting_id, "invalid_policy"))
+            continue
+        w = part.drop("setting_id")
+        stats.encode_windows(_as_window_table(w)).write.mode("overwrite").parquet(
+            os.path.join(out_dir, f"setting_id={d.setting_id}")
+        )
+    invalid = settings.validate_settings(raw).where(F.col("reason").isNotNull()).select("setting_id", "reason")
+    return invalid.unionByName(spark.createDataFrame(refused, "setting_id bigint, reason string"))
+
+
+def _as_window_table(flat: DataFrame) -> DataFrame:
+    """Flat per-metric rows back to one row per window with the metrics map."""
+    entry = F.when(
+        F.col("metric").isNotNull(),
+        F.struct("metric", stats.stats_struct(F.col("mean"), F.col("min"), F.col("max"), F.col("std"), F.col("count"))),
+    )
+    nested = flat.groupBy(*KEY, "window_start", "window_end", "window_duration_seconds", "sample_count").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(entry))).cast(stats.METRICS_TYPE).alias("metrics")
+    )
+    return nested
 
 
 # ---- backfill ----------------------------------------------------------------------------------

@@ -43,11 +43,14 @@ def test_multi_resolution_outputs_and_law(spark, tables, tmp_path):
 
 def test_configured_runs_write_per_setting(spark, tables, tmp_path):
     out = str(tmp_path / "configured")
-    invalid = jobs.run_configured(spark, tables, out)
-    assert invalid.count() == 8
+    refused = {r.setting_id: r.reason for r in jobs.run_configured(spark, tables, out).collect()}
+    assert len(refused) == 9 and refused[503] == "invalid_policy"
     written = sorted(os.listdir(out))
     assert "setting_id=503" not in written
     assert len(written) == 6
+    one = spark.read.parquet(os.path.join(out, "setting_id=501"))
+    assert one.count() == jobs.tumbling_windows(spark, tables).select(
+        "snssai_sst", "snssai_sd", "dnn", "event", "window_end").distinct().count()
 
 
 def test_history_upsert_is_idempotent(spark, tables, tmp_path):
