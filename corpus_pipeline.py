@@ -43,7 +43,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
-    model = queries.piece_model()
+    model = queries.piece_file()
     tokens = docs.select("doc_id", "lang", "source", "text", pieces.encode("text", model).alias("ids"))
     exact = pieces.decode("ids", model) == F.coalesce("text", F.lit(""))
     return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))

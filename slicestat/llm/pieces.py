@@ -186,7 +186,7 @@ class PieceModel:
 
 
 @lru_cache(maxsize=2)
-def _model(model: bytes) -> PieceModel:
+def piece_model(model: bytes) -> PieceModel:
     return PieceModel(model)
 
 
@@ -195,7 +195,7 @@ def encode(text: Column | str, model: bytes) -> Column:
 
     @F.pandas_udf("array<int>")
     def of(texts: pd.Series) -> pd.Series:
-        return pd.Series(_model(model).encode(list(texts)), dtype=object)
+        return pd.Series(piece_model(model).encode(list(texts)), dtype=object)
 
     return of(text)
 
@@ -205,6 +205,6 @@ def decode(ids: Column | str, model: bytes) -> Column:
 
     @F.pandas_udf("string")
     def of(rows: pd.Series) -> pd.Series:
-        return pd.Series([_model(model).decode(r) for r in rows], dtype=object)
+        return pd.Series([piece_model(model).decode(r) for r in rows], dtype=object)
 
     return of(ids)

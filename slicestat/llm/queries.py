@@ -12,11 +12,13 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicestat.llm import decontaminate, pieces, secret_scan, simhash, toxicity
+from slicestat.config import run_folder
+from slicestat.llm import archive, decontaminate, packing, pieces, quality_rules, repeats, secret_scan, simhash, toxicity
 
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS_APART = 2
 HELD_OUT_FOLDS = 5
+SEQUENCE_TOKENS = 2_048
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -28,7 +30,7 @@ def fold(doc_id: Column | str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT_FOLDS
 
 
-def piece_model() -> bytes:
+def piece_file() -> bytes:
     """The SentencePiece model in the folder that TOKENIZER_DIR names."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         return f.read()
@@ -73,9 +75,35 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
-    model = piece_model()
+    model = piece_file()
     ids = table(spark, tables, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
     return ids.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
         F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, tables: str) -> DataFrame:
+    """Measures of every document and whether it meets the quality rules."""
+    judged = quality_rules.judge(table(spark, tables, "documents").select("doc_id", "text"))
+    names = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+    return judged.select("doc_id", *[f"quality.measures.{n}" for n in names], "quality.base_failed", "quality.kept")
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages into web archives, pages with equal content as revisits, and read them back."""
+    folder = run_folder(spark, "archives")
+    pages = archive.with_originals(table(spark, tables, "pages"))
+    records = archive.read_archives(archive.write_archives(pages, folder), folder)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def packed_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Token ids of all documents, packed into sequences of 2,048."""
+    return packing.packed_sequences(table(spark, tables, "documents"), piece_file(), SEQUENCE_TOKENS)
+
+
+def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
+    """How much of every document repeats earlier text, and the digest of the rest."""
+    kept = repeats.without_repeats(table(spark, tables, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
