@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicestat.config import run_folder
-from slicestat.llm import archive, decontaminate, packing, pieces, quality_rules, repeats, secret_scan, simhash, toxicity
+from slicestat.llm import archive, decontaminate, language_model, packing, pieces, quality_rules, repeats, secret_scan, simhash, toxicity
 
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS_APART = 2
@@ -107,3 +107,9 @@ def repeated_text(spark: SparkSession, tables: str) -> DataFrame:
     """How much of every document repeats earlier text, and the digest of the rest."""
     kept = repeats.without_repeats(table(spark, tables, "documents"))
     return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def document_perplexity(spark: SparkSession, tables: str) -> DataFrame:
+    """Perplexity of every document under a model of good documents, and whether it is usual."""
+    good = table(spark, tables, "labels").where("quality = 1")
+    return language_model.judge(table(spark, tables, "documents"), good.where(fold("doc_id") != 0), good.where(fold("doc_id") == 0))
