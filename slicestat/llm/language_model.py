@@ -192,7 +192,7 @@ def judge(docs: DataFrame, trusted: DataFrame, held_out: DataFrame) -> DataFrame
     where the language has none, and higher for short texts. Null and empty texts have perplexity 1 and are kept; without
     held-out documents everything is kept.
     """
-    model = train(docs.select("doc_id", "text").join(trusted.select("doc_id"), "doc_id", "left_semi"))
+    model = train(docs.select("doc_id", "text").join(trusted.select("doc_id").hint("merge"), "doc_id", "left_semi"))
     scores = materialise(docs.select("doc_id", "lang", F.length("text").alias("size"), surprise("text", model).alias("surprise")))
     known = scores.join(held_out.select("doc_id"), "doc_id", "left_semi")
     quartiles = F.percentile_approx("surprise", F.array(F.lit(0.25), F.lit(0.75)), 10_000)
