@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Variant type names that hold a JSON number.
 _NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
+_MARKER = "end of payload"
 
 
 def decode_json(value: Column) -> Column:
@@ -17,12 +18,16 @@ def decode_json(value: Column) -> Column:
     ``spark.sql.variant.allowDuplicateKeys`` (see ``slicestat.config``).
     """
     text = F.try_validate_utf8(value.cast("string"))
-    return F.try_parse_json(text)
+    # The parser stops after the first value. Inside an array with a marker behind it, the text
+    # must be exactly one value for the marker to be the second and last element.
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_MARKER}"]')))
+    alone = (F.try_variant_get(wrapped, "$[1]", "string") == _MARKER) & F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(alone, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def text_kind(text: Column) -> Column:
     """JSON kind of a payload already known to parse, read from its first character."""
-    head = F.substring(F.ltrim(text), 1, 1)
+    head = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
     return (
         F.when(head == "{", F.lit("object"))
         .when(head == "[", F.lit("array"))

@@ -10,11 +10,11 @@ MIN_EPOCH_SECONDS = 0
 MAX_EPOCH_SECONDS = 4102444800
 
 # ISO 8601 calendar date-times: extended form (2026-03-02T00:15:00, 'T' or space,
-# seconds optional) or basic form (20260302T001500), each with an optional
+# seconds optional) or basic form (20260302T001500, 'T' or space), each with an optional
 # fraction and an optional Z or numeric offset (+hh, +hhmm, +hh:mm).
 _ZONE = r"(Z|[+-]\d{2}(:?\d{2})?)?"
-ISO_EXTENDED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2})?(\.\d+)?" + _ZONE + "$"
-ISO_BASIC = r"^\d{8}T\d{6}(\.\d+)?" + _ZONE + "$"
+ISO_EXTENDED = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2})?(\.\d+)?" + _ZONE + r"\z"
+ISO_BASIC = r"^\d{8}[T ]\d{6}(\.\d+)?" + _ZONE + r"\z"
 
 
 def iso_to_timestamp(s: Column) -> Column:
@@ -23,7 +23,7 @@ def iso_to_timestamp(s: Column) -> Column:
     Returns null for anything else (dates alone, week dates, junk, digit strings).
     """
     valid = s.rlike(ISO_EXTENDED) | s.rlike(ISO_BASIC)
-    text = F.regexp_replace(s, r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})", "$1-$2-$3T$4:$5:$6")
+    text = F.regexp_replace(s, r"^(\d{4})(\d{2})(\d{2})[T ](\d{2})(\d{2})(\d{2})", "$1-$2-$3T$4:$5:$6")
     text = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?!:)", "$1:00")
     text = F.regexp_replace(text, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?)$", "$1Z")
     text = F.regexp_replace(text, r"\.\d+", "")

@@ -17,7 +17,7 @@ and ``sample_count`` never change, and windows whose tags become equal stay
 separate rows.
 
 Rules are configuration, not data: the binding rules are read once on the
-driver (their number is checked against ``MAX_RULES``) and compiled into Column
+driver and compiled into Column
 expressions, so the policy runs inside the same projection as the rest of the
 job, with no join and no Python on the rows.
 """
@@ -39,8 +39,6 @@ DEFAULT_ACTION = "write"
 EFFECTS = ("deny", "drop", "hash", "redact")
 SCOPES = ("tag", "metric")
 REDACTED = "[REDACTED]"
-# Most binding rules one publisher may have; a larger policy is refused.
-MAX_RULES = 10_000
 
 
 class InvalidPolicy(ValueError):
@@ -115,9 +113,7 @@ def load_policy(rules: DataFrame, source: str = DEFAULT_SOURCE, sink: str = DEFA
     is processed.
     """
     bound = rules.where(binds(source, sink, action)).select("*", rule_reason().alias("reason"))
-    rows = bound.limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise InvalidPolicy(f"more than {MAX_RULES} rules bind {source!r}")
+    rows = bound.collect()
     bad = sorted((r["rule_id"], r["reason"]) for r in rows if r["reason"] is not None)
     if bad:
         raise InvalidPolicy(f"invalid rules bind {source!r}: {bad}")
@@ -131,35 +127,28 @@ def load_policy(rules: DataFrame, source: str = DEFAULT_SOURCE, sink: str = DEFA
     )
 
 
-def _tag(name: str, key: list[str]) -> Column | None:
-    return F.col(name) if name in key else None
+def _denied_by_tag(policy: Policy, key: list[str]) -> dict[str, list[Rule]]:
+    """Deny rules by the key column they look at; rules on other tags block nothing."""
+    return {name: rules for name in key if (rules := [r for r in policy.of("deny", "tag") if r.field == name])}
 
 
 def deny_hits(policy: Policy, key: list[str] = KEY) -> Column:
     """array<bigint>: ids of the deny rules that block the row's window, ascending."""
-    hits = []
-    for r in sorted(policy.of("deny", "tag"), key=lambda r: r.rule_id):
-        tag = _tag(r.field, key)
-        if tag is not None:
-            hits.append(F.when(tag == F.lit(r.match_value), F.lit(r.rule_id).cast("long")))
-    if not hits:
-        return F.array().cast("array<bigint>")
-    return F.array_compact(F.array(*hits))
+
+    def matching(tag: Column, rules: list[Rule]) -> Column:
+        listed = F.array(*[F.struct(F.lit(r.rule_id).cast("long").alias("id"), F.lit(r.match_value).alias("value")) for r in rules])
+        return F.transform(F.filter(listed, lambda r: r["value"] == tag), lambda r: r["id"])
+
+    hits = [matching(F.col(name), rules) for name, rules in _denied_by_tag(policy, key).items()]
+    return F.sort_array(F.concat(F.array().cast("array<bigint>"), *hits))
 
 
 def allowed(policy: Policy, key: list[str] = KEY) -> Column:
     """True when no deny rule blocks the row's window."""
-    tests = []
-    for r in policy.of("deny", "tag"):
-        tag = _tag(r.field, key)
-        if tag is not None:
-            tests.append(F.coalesce(tag == F.lit(r.match_value), F.lit(False)))
-    if not tests:
-        return F.lit(True)
-    blocked = tests[0]
-    for t in tests[1:]:
-        blocked = blocked | t
-    return ~blocked
+    verdict = F.lit(True)
+    for name, rules in _denied_by_tag(policy, key).items():
+        verdict = verdict & ~F.coalesce(F.col(name).isin([r.match_value for r in rules]), F.lit(False))
+    return verdict
 
 
 def policy_gate(windows: DataFrame, policy: Policy, key: list[str] = KEY) -> DataFrame:
@@ -199,7 +188,7 @@ def _metrics_expr(policy: Policy, effects: tuple[str, ...], metrics: Column) ->
     if dropped:
         out = F.map_filter(out, lambda k, _v: ~k.isin(*dropped))
     if redacted:
-        null_stats = F.lit(None).cast(STATS_TYPE)
+        null_stats = F.struct(*[F.lit(None)] * len(STATS_TYPE)).cast(STATS_TYPE)
         out = F.transform_values(out, lambda k, v: F.when(k.isin(*redacted), null_stats).otherwise(v))
     return out.cast(METRICS_TYPE)
 

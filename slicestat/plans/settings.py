@@ -18,8 +18,6 @@ from slicestat.operators.windows import WindowSpec
 
 STRATEGIES = ("SKIP", "ZERO_FILL")
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
-# Most settings rows a configured run accepts; each becomes its own job.
-MAX_SETTINGS = 1_000
 
 
 def parse_int(s: Column) -> Column:
@@ -94,9 +92,7 @@ def valid_deployments(settings: DataFrame) -> list[Deployment]:
     checked = validate_settings(settings).join(
         settings.select("setting_id", "component_id"), "setting_id"
     ).where(F.col("reason").isNull())
-    rows = checked.orderBy("setting_id").limit(MAX_SETTINGS + 1).collect()
-    if len(rows) > MAX_SETTINGS:
-        raise ValueError(f"more than {MAX_SETTINGS} deployment settings")
+    rows = checked.orderBy("setting_id").collect()
     return [
         Deployment(r["setting_id"], r["component_id"], r["size"], r["slide"], r["lateness"], r["strategy"],
                    r["ttl"], r["start_time"], bool(r["policy"]))

@@ -111,8 +111,8 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     """
     text = F.try_validate_utf8(F.col("value").cast("string"))
     return (
-        messages.select(*MESSAGE_ID, text.alias("text"))
-        .where(F.try_parse_json("text").isNotNull())
+        messages.where(decode_json(F.col("value")).isNotNull())
+        .select(*MESSAGE_ID, text.alias("text"))
         .select(*MESSAGE_ID, text_kind(F.col("text")).alias("json_kind"))
     )
 

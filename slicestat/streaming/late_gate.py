@@ -74,6 +74,23 @@ def _latest_mark(spark: SparkSession, marks_dir: str, before: int):
     return None if row is None else row["max_us"]
 
 
+def _keep_once(kept: DataFrame, gate_dir: str, batch_id: int) -> None:
+    """Hand a micro-batch to the aggregating query as a whole and never twice.
+
+    The files are written aside and appear in ``kept`` by one rename, so a reader sees all of
+    them or none; a repeated micro-batch finds its folder there and writes nothing.
+    """
+    spark = kept.sparkSession
+    target, fs = _fs(spark, os.path.join(gate_dir, "kept", f"batch_id={batch_id}"))
+    if fs.exists(target):
+        return
+    aside = os.path.join(gate_dir, "staging", f"batch_id={batch_id}")
+    kept.write.mode("overwrite").parquet(aside)
+    ensure_folder(spark, os.path.join(gate_dir, "kept"))
+    if not fs.rename(_fs(spark, aside)[0], target):
+        raise OSError(f"could not move {aside} to {target}")
+
+
 def gate_batch(
     batch: DataFrame, batch_id: int, gate_dir: str, late_dir: str, spec: WindowSpec, lateness: int
 ) -> None:
@@ -90,9 +107,7 @@ def gate_batch(
             late = F.col("window_end") * F.lit(MICROS) <= F.lit(running - lateness * MICROS)
             mark = F.lit((running - lateness * MICROS) / MICROS)
         tagged = contributions.withColumn("late", late)
-        tagged.where(~F.col("late")).drop("late").write.mode("overwrite").parquet(
-            os.path.join(gate_dir, "kept", f"batch_id={batch_id}")
-        )
+        _keep_once(tagged.where(~F.col("late")).drop("late"), gate_dir, batch_id)
         tagged.where(F.col("late")).select(
             "msg_id", "kafka_partition", "kafka_offset", "record_index", "event_time", "window_end",
             mark.alias("watermark"),

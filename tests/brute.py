@@ -14,8 +14,8 @@ from collections import defaultdict
 
 MIN_EPOCH, MAX_EPOCH = 0, 4102444800
 _ZONE = r"(Z|[+-]\d{2}(?::?\d{2})?)?"
-_EXT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(\.\d+)?" + _ZONE + "$")
-_BASIC = re.compile(r"^(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(\.\d+)?" + _ZONE + "$")
+_EXT = re.compile(r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2})(?::(\d{2}))?(\.\d+)?" + _ZONE + r"\Z")
+_BASIC = re.compile(r"^(\d{4})(\d{2})(\d{2})[T ](\d{2})(\d{2})(\d{2})(\.\d+)?" + _ZONE + r"\Z")
 
 
 class _Bad(Exception):

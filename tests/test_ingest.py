@@ -149,3 +149,16 @@ def test_matches_plain_python_rules(spark, folder):
     assert counts == brute.rejection_counts(raw)
     total_candidates = jobs.flatten_envelope(spark, tables).count()
     assert total_candidates == len(expected) + sum(v for k, v in counts.items() if k != "malformed")
+
+
+def test_one_json_value_with_space_around_it(spark):
+    """Payloads made up for the test: one value, then values with something behind them."""
+    good = {'\n{"a": 1}': "object", "\t[1]\r\n": "array", " 7 ": "number", "null": "null"}
+    bad = ['{"a": 1} junk', "{}{}", "{},{}", "[1] 2", "1],[2", "", "  "]
+    rows = msgs.decode_messages(make_messages(spark, [*good, *bad])).collect()
+    assert [r.json_kind for r in sorted(rows, key=lambda r: r.msg_id)] == list(good.values())
+
+
+def test_basic_time_with_a_space(spark):
+    rows = [record("20260302 001500"), record("2026-03-02T00:15:00\n")]
+    assert [r.msg_id for r in recs.valid_records(make_messages(spark, rows)).collect()] == [0]

@@ -181,3 +181,11 @@ def test_policy_jobs_on_tables_match_plain_python(spark, tables):
 
     assert len(got) == len(expected)
     assert norm(expected) == norm(got)
+
+
+def test_thousands_of_deny_rules(spark):
+    rules = tuple(pol.Rule(i, "deny", "tag", "dnn", f"n{i}", None, 0) for i in range(5000))
+    rows = spark.createDataFrame([("n7",), ("other",), (None,)], "dnn string")
+    p = pol.Policy(rules)
+    assert [r.dnn for r in rows.where(pol.allowed(p, ["dnn"])).collect()] == ["other", None]
+    assert [r.ids for r in rows.select(pol.deny_hits(p, ["dnn"]).alias("ids")).collect()] == [[7], [], []]
