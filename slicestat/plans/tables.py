@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slicestat.config import checkpoint_root
+from slicestat.config import checkpoint_root, run_folder
 
 # Most rows of a side table that may be broadcast to every executor.
 BROADCAST_ROWS = 2_000_000
@@ -21,6 +21,24 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Write ``df`` as Parquet into the shared checkpoint folder and read it back.
+
+    Like ``materialise``, in less space: columns are compressed, and the shuffle files
+    behind the table go as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, "tables")
+    cleanup = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(cleanup)
+    spark.conf.set(cleanup, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(cleanup, before)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def sized_broadcast(small: DataFrame, limit: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
     """Materialise a side table and broadcast it only when its row count is within ``limit``.
 
