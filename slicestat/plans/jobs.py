@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slicestat.config import configure
+from slicestat.config import configure, run_folder
 from slicestat.operators import gaps, policy, stats
 from slicestat.operators.stats import KEY, LONG_COLUMNS, flatten, window_table
 from slicestat.operators.windows import WindowSpec
@@ -24,7 +24,7 @@ from slicestat.plans.tables import materialise
 from slicestat.sources import messages as msgs
 from slicestat.sources import published as pub
 from slicestat.sources import records as recs
-from slicestat.streaming import replay
+from slicestat.streaming import service
 
 # Window sizes of the standard reports, in seconds.
 MINUTE, FIVE_MINUTES, HOUR, DAY = 60, 300, 3600, 86400
@@ -455,8 +455,8 @@ def backfill_windows(decoded: DataFrame, start: int, size: int = MINUTE) -> Data
 
 
 def backfill_slice_windows(spark, tables):
-    """Per-minute windows replayed from a start time, nothing dropped as late."""
-    return flatten(backfill_windows(records(spark, tables), BACKFILL_START))
+    """Per-minute windows replayed from a start time, nothing dropped as late, as written by the backfill."""
+    return flatten(service.published_table(spark, run_backfill(spark, tables, run_folder(spark, "backfill"))))
 
 
 def backfill_folder(out_dir: str, start: int) -> str:
@@ -483,8 +483,12 @@ def run_backfill(spark, tables, out_dir: str, start: int = BACKFILL_START) -> st
 
 
 def consume_published_windows(spark, tables):
-    """Every published window message as flat per-metric rows."""
-    return pub.consume_published_windows(published(spark, tables))
+    """Stream every published window message into a table of flat per-metric rows."""
+    folder = run_folder(spark, "consumer")
+    flat = pub.consume_published_windows(service.read_landed(spark, _path(tables, "published_windows")))
+    sink = flat.writeStream.format("parquet").option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    sink.trigger(availableNow=True).start(os.path.join(folder, "rows")).awaitTermination()
+    return spark.read.schema(flat.schema).parquet(os.path.join(folder, "rows"))
 
 
 def latest_published_windows(spark, tables):
@@ -508,55 +512,72 @@ def upsert_window_history(spark, tables):
     return history.merge_windows(hist, tumbling_windows(spark, tables))
 
 
-# ---- the streaming service, replayed from the landed topic --------------------------------------
+# ---- the streaming service, run over the landed topic --------------------------------------------
 
 
-def _stream_records(spark, tables) -> DataFrame:
-    """Valid records with their broker time, decoded once for the replay's several passes."""
-    return materialise(records(spark, tables, keep=("kafka_ts",)))
+def run_service(spark, tables, handler=None, **config) -> str:
+    """Stream the landed topic through the service until it is used up; returns the output folder.
 
+    Records are late by the minute of broker time they arrived in, so the output doesn't
+    depend on the size of the micro-batches.
+    """
+    folder = run_folder(spark, "service")
+    topic = service.read_landed(spark, _path(tables, "slice_messages"))
+    queries = service.start_service(
+        topic, folder, os.path.join(folder, "checkpoint"), service.ServiceConfig(late_rule="minute", **config),
+        handler=handler, trigger={"availableNow": True})
+    for query in queries:
+        query.awaitTermination()
+    return folder
 
-def _stream_windows(spark, tables, spec: WindowSpec, lateness: int) -> DataFrame:
-    return replay.stream_window_table(_stream_records(spark, tables), spec, lateness)
+
+def _published_by_service(spark, tables, **config) -> DataFrame:
+    return flatten(service.published_table(spark, run_service(spark, tables, **config)))
 
 
 def stream_slice_windows(spark, tables):
-    """Per-minute windows the service emits with a 10-second lateness."""
-    return flatten(_stream_windows(spark, tables, WindowSpec(MINUTE), LATENESS))
+    """Per-minute windows the service publishes with a 10-second lateness."""
+    return _published_by_service(spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS)
 
 
 def late_windows(spark, tables):
-    """Per-minute windows the service emits with the deployed 20-second lateness."""
-    return flatten(_stream_windows(spark, tables, WindowSpec(MINUTE), DEPLOYED_LATENESS))
+    """Per-minute windows the service publishes with the deployed 20-second lateness."""
+    return _published_by_service(spark, tables, spec=WindowSpec(MINUTE), lateness=DEPLOYED_LATENESS)
 
 
 def stream_five_minute_windows(spark, tables):
     """Five-minute windows of the second deployment, 30 seconds of lateness."""
-    return flatten(_stream_windows(spark, tables, WindowSpec(FIVE_MINUTES), FIVE_MINUTE_LATENESS))
+    return _published_by_service(spark, tables, spec=WindowSpec(FIVE_MINUTES), lateness=FIVE_MINUTE_LATENESS)
 
 
 def stream_sliding_windows(spark, tables):
-    """Five-minute windows sliding every minute, as the service emits them."""
-    return flatten(_stream_windows(spark, tables, WindowSpec(FIVE_MINUTES, MINUTE), LATENESS))
+    """Five-minute windows sliding every minute, as the service publishes them."""
+    return _published_by_service(spark, tables, spec=WindowSpec(FIVE_MINUTES, MINUTE), lateness=LATENESS)
 
 
 def late_records(spark, tables):
     """Each valid record the service drops as late."""
-    return replay.late_records(_stream_records(spark, tables), WindowSpec(MINUTE), LATENESS)
+    return service.read_late(spark, run_service(spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS))
 
 
 def stream_zero_fill_windows(spark, tables):
     """The service's windows with zero-fill and a one-hour group TTL."""
-    spec = WindowSpec(MINUTE)
-    return flatten(gaps.zero_fill(materialise(_stream_windows(spark, tables, spec, LATENESS)), spec, ttl=TTL))
+    return _published_by_service(
+        spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS, empty="ZERO_FILL", ttl=TTL)
 
 
 def stream_policy_windows(spark, tables):
     """The service's windows after the publisher's policy."""
-    p = default_policy(spark, tables)
-    return flatten(policy.policy_apply(_stream_windows(spark, tables, WindowSpec(MINUTE), LATENESS), p))
+    return _published_by_service(
+        spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS, policy=default_policy(spark, tables))
 
 
 def window_callback(spark, tables):
-    """The window records the service hands to a callback."""
-    return stats.window_records(_stream_windows(spark, tables, WindowSpec(MINUTE), LATENESS))
+    """The window records the service hands to a callback, which here keeps them in a table."""
+    handed = os.path.join(run_folder(spark, "callback"), "windows")
+
+    def keep(windows: DataFrame, batch_id: int) -> None:
+        windows.write.mode("overwrite").parquet(os.path.join(handed, f"batch_id={batch_id}"))
+
+    run_service(spark, tables, handler=keep, spec=WindowSpec(MINUTE), lateness=LATENESS)
+    return spark.read.parquet(handed).drop("batch_id")

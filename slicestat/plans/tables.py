@@ -1,15 +1,11 @@
-"""Helpers for materialising intermediate tables and joining small ones."""
+"""Helpers for materialising intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from slicestat.config import checkpoint_root, run_folder
 
-# Most rows of a side table that may be broadcast to every executor.
-BROADCAST_ROWS = 2_000_000
-
 
 def materialise(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
@@ -37,14 +33,3 @@ def stored(df: DataFrame) -> DataFrame:
     finally:
         spark.conf.set(cleanup, before)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def sized_broadcast(small: DataFrame, limit: int = BROADCAST_ROWS) -> tuple[DataFrame, int]:
-    """Materialise a side table and broadcast it only when its row count is within ``limit``.
-
-    Returns the (possibly broadcast-hinted) table and its row count. Beyond the
-    limit the table is joined by the planner's own strategy (a shuffle join).
-    """
-    table = materialise(small)
-    rows = table.count()
-    return (F.broadcast(table) if rows <= limit else table), rows

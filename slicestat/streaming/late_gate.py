@@ -9,18 +9,21 @@ records itself before they reach the aggregation.
 
 Each micro-batch of valid records is expanded into (record, window)
 contributions and split into ``kept/batch_id=<n>`` under the gate folder and
-``batch_id=<n>`` under the late-records folder; the running maximum event time
-is stored as ``marks/batch_id=<n>``. A micro-batch reads the newest mark before
-its own id, so a retried micro-batch rewrites the same output. The aggregation then streams ``kept``: every kept
-contribution ends after the watermark of its micro-batch, so the aggregation's
-own late filter never drops one, and its watermark reaches the same final value.
+``batch_id=<n>`` under the late-records folder. With ``by_minute`` the rule holds
+per minute of broker time instead of per micro-batch, so the result doesn't depend
+on how many messages a trigger takes. The greatest event times so far are stored as
+``marks/batch_id=<n>``; a micro-batch reads the newest marks before its own id, so a
+retried micro-batch rewrites the same output. The aggregation then streams ``kept``:
+a kept contribution ends after the watermark of all earlier micro-batches, so the
+aggregation's own late filter never drops one, and its watermark reaches the same
+final value.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,6 +47,7 @@ KEPT_SCHEMA = T.StructType(
         T.StructField("batch_id", T.LongType()),
     ]
 )
+MARKS_SCHEMA = "step bigint, max_us bigint"
 RECORD_COLUMNS = [f.name for f in KEPT_SCHEMA.fields if f.name not in ("window_end", "batch_id")]
 
 
@@ -58,7 +62,8 @@ def ensure_folder(spark: SparkSession, path: str) -> None:
         fs.mkdirs(jpath)
 
 
-def _latest_mark(spark: SparkSession, marks_dir: str, before: int):
+def _latest_marks(spark: SparkSession, marks_dir: str, before: int) -> DataFrame | None:
+    """Greatest event time of the newest step (minute or micro-batch) and of all before it."""
     jpath, fs = _fs(spark, marks_dir)
     best = None
     if fs.exists(jpath):
@@ -70,8 +75,7 @@ def _latest_mark(spark: SparkSession, marks_dir: str, before: int):
                     best = int(name[9:])
     if best is None:
         return None
-    row = spark.read.parquet(os.path.join(marks_dir, f"batch_id={best}")).first()
-    return None if row is None else row["max_us"]
+    return spark.read.schema(MARKS_SCHEMA).parquet(os.path.join(marks_dir, f"batch_id={best}"))
 
 
 def _keep_once(kept: DataFrame, gate_dir: str, batch_id: int) -> None:
@@ -92,32 +96,33 @@ def _keep_once(kept: DataFrame, gate_dir: str, batch_id: int) -> None:
 
 
 def gate_batch(
-    batch: DataFrame, batch_id: int, gate_dir: str, late_dir: str, spec: WindowSpec, lateness: int
+    batch: DataFrame, batch_id: int, gate_dir: str, late_dir: str, spec: WindowSpec, lateness: int, by_minute: bool = False
 ) -> None:
     """Split one micro-batch of valid records into kept contributions and late rows (``late_dir``)."""
     spark = batch.sparkSession
-    records = batch.select(*RECORD_COLUMNS).persist()
+    marks_dir = os.path.join(gate_dir, "marks")
+    step = F.floor(F.unix_seconds("kafka_ts") / 60) if by_minute else F.lit(batch_id).cast("long")
+    records = batch.select(*RECORD_COLUMNS, step.alias("step")).persist()
     try:
-        running = _latest_mark(spark, os.path.join(gate_dir, "marks"), batch_id)
-        contributions = assign_windows(records, spec)
-        if running is None:
-            late = F.lit(False)
-            mark = F.lit(None).cast("double")
-        else:
-            late = F.col("window_end") * F.lit(MICROS) <= F.lit(running - lateness * MICROS)
-            mark = F.lit((running - lateness * MICROS) / MICROS)
-        tagged = contributions.withColumn("late", late)
-        _keep_once(tagged.where(~F.col("late")).drop("late"), gate_dir, batch_id)
-        tagged.where(F.col("late")).select(
+        seen = records.select("step", F.unix_micros("event_time").alias("max_us"))
+        earlier_marks = _latest_marks(spark, marks_dir, batch_id)
+        if earlier_marks is not None:
+            seen = seen.union(earlier_marks)
+        steps = seen.groupBy("step").agg(F.max("max_us").alias("max_us")).persist()
+        before = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
+        watermarks = steps.select("step", (F.max("max_us").over(before) - lateness * MICROS).alias("watermark_us"))
+        late = F.coalesce(F.col("window_end") * MICROS <= F.col("watermark_us"), F.lit(False))
+        tagged = assign_windows(records, spec).join(watermarks, "step", "left").withColumn("late", late)
+        _keep_once(tagged.where(~F.col("late")).select(*RECORD_COLUMNS, "window_end"), gate_dir, batch_id)
+        tagged.where("late").select(
             "msg_id", "kafka_partition", "kafka_offset", "record_index", "event_time", "window_end",
-            mark.alias("watermark"),
+            (F.col("watermark_us") / float(MICROS)).alias("watermark"),
         ).write.mode("overwrite").parquet(os.path.join(late_dir, f"batch_id={batch_id}"))
-        batch_max = records.agg(F.max(F.unix_micros("event_time"))).first()[0]
-        known = [v for v in (running, batch_max) if v is not None]
-        new_max = max(known) if known else None
-        spark.createDataFrame([(new_max,)], "max_us bigint").coalesce(1).write.mode("overwrite").parquet(
-            os.path.join(gate_dir, "marks", f"batch_id={batch_id}")
-        )
+        newest = steps.agg(F.max("step")).first()[0]
+        # A later micro-batch may go on with the newest step, so that one is kept apart from all before.
+        marks = steps.groupBy(F.greatest("step", F.lit(newest).cast("long") - 1).alias("step")).agg(F.max("max_us").alias("max_us"))
+        marks.coalesce(1).write.mode("overwrite").parquet(os.path.join(marks_dir, f"batch_id={batch_id}"))
+        steps.unpersist()
     finally:
         records.unpersist()
 

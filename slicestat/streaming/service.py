@@ -16,7 +16,6 @@ A record is late once its window ended at or before the watermark in force for
 its micro-batch (the greatest earlier event time minus the lateness). Spark's own
 filter uses the previous micro-batch's watermark, so by default the service gates
 records itself first (``late_gate``), writing the late ones to a side table.
-``streaming.replay`` recomputes the output from a landed topic in batch.
 """
 
 from __future__ import annotations
@@ -48,26 +47,31 @@ class ServiceConfig:
     ttl: int | None = None
     policy: pol.Policy | None = None
     # "batch": a record is late once its window ended at or before the watermark in
-    # force for its own micro-batch (gated in late_gate); "spark": Spark's own filter,
-    # which uses the previous micro-batch's watermark.
+    # force for its own micro-batch (gated in late_gate); "minute": the same for each minute
+    # of broker time, however many a micro-batch holds; "spark": Spark's own filter, which
+    # uses the previous micro-batch's watermark.
     late_rule: str = "batch"
 
     def __post_init__(self):
         if self.empty not in ("SKIP", "ZERO_FILL"):
             raise ValueError(f"unknown empty-window strategy {self.empty!r}")
-        if self.late_rule not in ("batch", "spark"):
+        if self.late_rule not in ("batch", "minute", "spark"):
             raise ValueError(f"unknown late-record rule {self.late_rule!r}")
         if self.lateness < 0:
             raise ValueError("lateness must be >= 0")
 
 
-def read_landed(spark: SparkSession, folder: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream landed broker messages (Parquet files with the raw schema) from a folder."""
+def read_landed(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream landed broker messages: a folder of Parquet files with the raw schema, or one file."""
     configure(spark)
     reader = spark.readStream.schema(RAW_SCHEMA)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
+    file = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if file.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(file).isFile():
+        # Streams read folders only.
+        return reader.option("pathGlobFilter", file.getName()).parquet(file.getParent().toString())
+    return reader.parquet(path)
 
 
 def _grid_start(spec: WindowSpec) -> str:
@@ -159,15 +163,16 @@ def start_service(
         .start()
     )
     started = [rejects]
-    if config.late_rule == "batch":
+    if config.late_rule != "spark":
         gate_dir = os.path.join(checkpoint_dir, "gate")
         late_dir = os.path.join(out_dir, "late")
 
         def gate(batch: DataFrame, batch_id: int) -> None:
-            late_gate.gate_batch(batch, batch_id, gate_dir, late_dir, config.spec, config.lateness)
+            late_gate.gate_batch(
+                batch, batch_id, gate_dir, late_dir, config.spec, config.lateness, by_minute=config.late_rule == "minute")
 
         gate_query = (
-            valid_records(messages)
+            valid_records(messages, keep=("kafka_ts",))
             .writeStream.foreachBatch(gate)
             .option("checkpointLocation", os.path.join(checkpoint_dir, "gate_query"))
             .trigger(**trigger)

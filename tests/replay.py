@@ -12,10 +12,6 @@ Replaying that rule in batch gives, for an already landed topic, exactly what th
 service emitted (or should have): an audit of the published output and a way to
 rebuild it. Landed messages are assigned to micro-batches by their broker time
 (``batch_seconds`` of ``kafka_ts`` per micro-batch, one minute by default).
-
-The per-micro-batch table has one row per micro-batch, bounded by the time span
-of the topic rather than its volume, and is broadcast only after its size is
-checked (``plans.tables.sized_broadcast``).
 """
 
 from __future__ import annotations
@@ -25,7 +21,6 @@ from pyspark.sql import functions as F
 
 from slicestat.operators.stats import KEY, window_table
 from slicestat.operators.windows import WindowSpec, assign_windows
-from slicestat.plans.tables import sized_broadcast
 
 MICROS = 1_000_000
 
@@ -35,21 +30,20 @@ def with_batch(records: DataFrame, batch_seconds: int = 60) -> DataFrame:
     return records.withColumn("batch", F.floor(F.unix_micros("kafka_ts") / F.lit(batch_seconds * MICROS)))
 
 
-def batch_watermarks(records: DataFrame, lateness: int, lag: int = 1) -> tuple[DataFrame, int]:
+def batch_watermarks(records: DataFrame, lateness: int, lag: int = 1) -> DataFrame:
     """Per micro-batch: the watermark that decides lateness (microseconds, null when none).
 
     ``records`` carry ``batch`` and ``event_time``. With ``lag=1`` it is the
     watermark in force for the micro-batch (from all earlier micro-batches);
     ``lag=2`` gives the watermark of the micro-batch before, which is the one
-    Spark's streaming aggregation filters late rows with. Returns the table
-    (batch, watermark_us) and its row count.
+    Spark's streaming aggregation filters late rows with. Returns
+    (batch, watermark_us).
     """
     per_batch = records.groupBy("batch").agg(F.max(F.unix_micros("event_time")).alias("max_us"))
     earlier = Window.orderBy("batch").rowsBetween(Window.unboundedPreceding, -lag)
-    marks = per_batch.select(
+    return per_batch.select(
         "batch", (F.max("max_us").over(earlier) - F.lit(lateness * MICROS)).alias("watermark_us")
     )
-    return sized_broadcast(marks)
 
 
 def final_watermark_us(records: DataFrame, lateness: int):
@@ -65,7 +59,7 @@ def contributions(
     Columns: the record's columns, batch, window_end, watermark_us, late.
     """
     batched = with_batch(records, batch_seconds)
-    marks, _ = batch_watermarks(batched, lateness, lag)
+    marks = batch_watermarks(batched, lateness, lag)
     joined = assign_windows(batched, spec).join(marks, "batch", "left")
     late = F.coalesce(F.col("window_end") * F.lit(MICROS) <= F.col("watermark_us"), F.lit(False))
     return joined.withColumn("late", late)

@@ -5,15 +5,17 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import replay
 from helpers import payload, record
 from pyspark.sql import functions as F
 
 from slicestat.operators import gaps
 from slicestat.operators.stats import flatten
 from slicestat.operators.windows import WindowSpec
+from slicestat.plans import jobs
 from slicestat.sources.messages import RAW_SCHEMA
 from slicestat.sources.records import valid_records
-from slicestat.streaming import replay, service
+from slicestat.streaming import service
 
 ARROW_SCHEMA = pa.schema([
     ("msg_id", pa.int64()), ("topic", pa.string()), ("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()),
@@ -226,3 +228,12 @@ def test_service_on_landed_table_matches_replay(spark, tables, tmp_path):
     got = flat_published(spark, out)
     assert len(got) == len(expected)
     assert key_rows(got) == key_rows(expected)
+
+
+def test_jobs_run_the_service_over_the_landed_table(spark, tables):
+    recs = valid_records(spark.read.parquet(f"{tables}/slice_messages.parquet"), keep=("kafka_ts",)).persist()
+    spec = WindowSpec(60)
+    rounded = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.fillna("").fillna(-1).collect())
+    assert rounded(jobs.stream_slice_windows(spark, tables)) == rounded(flatten(replay.stream_window_table(recs, spec, 10)))
+    assert rounded(jobs.late_records(spark, tables)) == rounded(replay.late_records(recs, spec, 10))
+    recs.unpersist()
