@@ -368,7 +368,7 @@ def validate_settings(spark, tables):
 
 
 def deployment_windows(decoded: DataFrame, rules_df: DataFrame, d: settings.Deployment) -> DataFrame | None:
-    """Flat windows of one deployment; None when its policy is invalid."""
+    """Window table of one deployment; None when its policy is invalid."""
     if d.policy:
         try:
             p = policy.load_policy(rules_df, source=d.component_id)
@@ -381,7 +381,7 @@ def deployment_windows(decoded: DataFrame, rules_df: DataFrame, d: settings.Depl
     w = window_table(rows, spec)
     if d.strategy == "ZERO_FILL":
         w = gaps.zero_fill(materialise(w), spec, ttl=d.ttl)
-    return flatten(policy.policy_apply(w, p)).select(F.lit(d.setting_id).cast("long").alias("setting_id"), *LONG_COLUMNS)
+    return policy.policy_apply(w, p)
 
 
 def configured_windows(spark, tables):
@@ -389,7 +389,8 @@ def configured_windows(spark, tables):
     deployments = settings.valid_deployments(deployment_settings(spark, tables))
     decoded = materialise(records(spark, tables))
     rules_df = rules(spark, tables)
-    parts = [p for p in (deployment_windows(decoded, rules_df, d) for d in deployments) if p is not None]
+    tables_of = ((d.setting_id, deployment_windows(decoded, rules_df, d)) for d in deployments)
+    parts = [flatten(w).select(F.lit(i).cast("long").alias("setting_id"), *LONG_COLUMNS) for i, w in tables_of if w is not None]
     if not parts:
         empty = flatten(window_table(decoded.limit(0), WindowSpec(MINUTE)))
         return empty.select(F.lit(None).cast("long").alias("setting_id"), *LONG_COLUMNS)
@@ -415,26 +416,13 @@ def run_configured(spark, tables, out_dir: str) -> DataFrame:
         if part is None:
             refused.append((d.setting_id, "invalid_policy"))
             continue
-        w = part.drop("setting_id")
-        stats.encode_windows(_as_window_table(w)).write.mode("overwrite").parquet(
+        stats.encode_windows(part).write.mode("overwrite").parquet(
             os.path.join(out_dir, f"setting_id={d.setting_id}")
         )
     invalid = settings.validate_settings(raw).where(F.col("reason").isNotNull()).select("setting_id", "reason")
     return invalid.unionByName(spark.createDataFrame(refused, "setting_id bigint, reason string"))
 
 
-def _as_window_table(flat: DataFrame) -> DataFrame:
-    """Flat per-metric rows back to one row per window with the metrics map."""
-    entry = F.when(
-        F.col("metric").isNotNull(),
-        F.struct("metric", stats.stats_struct(F.col("mean"), F.col("min"), F.col("max"), F.col("std"), F.col("count"))),
-    )
-    nested = flat.groupBy(*KEY, "window_start", "window_end", "window_duration_seconds", "sample_count").agg(
-        F.map_from_entries(F.array_sort(F.collect_list(entry))).cast(stats.METRICS_TYPE).alias("metrics")
-    )
-    return nested
-
-
 # ---- backfill ----------------------------------------------------------------------------------
 
 # Start of the standard backfill: 2026-03-02T02:00:00Z, also the grid origin.
