@@ -322,6 +322,12 @@ def policy_apply(spark, tables):
     return flatten(policy.policy_apply(windows_of(spark, tables, WindowSpec(MINUTE)), p))
 
 
+def policy_apply_300s(spark, tables):
+    """Five-minute windows after their own deployment's policy; fails while an invalid rule binds it."""
+    p = policy.load_policy(rules(spark, tables), source="data-processor-300s")
+    return flatten(policy.policy_apply(windows_of(spark, tables, WindowSpec(FIVE_MINUTES)), p))
+
+
 def policy_gate(spark, tables):
     """Per-minute windows that no deny rule blocks."""
     p = default_policy(spark, tables)
@@ -569,3 +575,11 @@ def window_callback(spark, tables):
 
     run_service(spark, tables, handler=keep, spec=WindowSpec(MINUTE), lateness=LATENESS)
     return spark.read.parquet(handed).drop("batch_id")
+
+
+def stream_rejected_records(spark, tables):
+    """Messages and records the service rejects, with the minute of broker time they arrived in."""
+    folder = run_service(spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS)
+    minute = F.floor(F.unix_seconds("kafka_ts") / MINUTE) * MINUTE
+    return spark.read.parquet(os.path.join(folder, "rejected")).select(
+        minute.alias("batch_start"), *recs.RECORD_ID, "reason")

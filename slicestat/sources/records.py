@@ -67,16 +67,16 @@ def valid_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     )
 
 
-def rejected_records(messages: DataFrame) -> DataFrame:
+def rejected_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every malformed message and every invalid candidate, with the first failing reason.
 
     Columns: msg_id, kafka_partition, kafka_offset, record_index (null for a
-    malformed message), reason.
+    malformed message), reason, plus ``keep``.
     """
     bad_messages = malformed_messages(messages).select(
-        *MESSAGE_ID, F.lit(None).cast("int").alias("record_index"), F.lit("malformed").alias("reason")
+        *MESSAGE_ID, F.lit(None).cast("int").alias("record_index"), F.lit("malformed").alias("reason"), *keep
     )
-    bad_records = checked_candidates(messages).where(F.col("reason").isNotNull()).select(*RECORD_ID, "reason")
+    bad_records = checked_candidates(messages, keep).where(F.col("reason").isNotNull()).select(*RECORD_ID, "reason", *keep)
     return bad_messages.unionByName(bad_records)
 
 

@@ -153,7 +153,7 @@ def start_service(
         F.count(F.when(F.col("reason") == F.lit(r), F.lit(1))).alias(r) for r in REASONS
     ]
     rejects = (
-        rejected_records(messages)
+        rejected_records(messages, keep=("kafka_ts",))
         .observe("rejects", *counts)
         .writeStream.format("parquet")
         .option("path", os.path.join(out_dir, "rejected"))
