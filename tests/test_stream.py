@@ -236,4 +236,6 @@ def test_jobs_run_the_service_over_the_landed_table(spark, tables):
     rounded = lambda df: sorted(tuple(round(v, 6) if isinstance(v, float) else v for v in r) for r in df.fillna("").fillna(-1).collect())
     assert rounded(jobs.stream_slice_windows(spark, tables)) == rounded(flatten(replay.stream_window_table(recs, spec, 10)))
     assert rounded(jobs.late_records(spark, tables)) == rounded(replay.late_records(recs, spec, 10))
+    rejected = jobs.stream_rejected_records(spark, tables).drop("batch_start")
+    assert rounded(rejected) == rounded(jobs.rejected_records(spark, tables))
     recs.unpersist()
