@@ -213,3 +213,49 @@ def policy_apply(windows: DataFrame, policy: Policy, key: list[str] = KEY) -> Da
     if policy.empty:
         return windows
     return transform_fields(policy_gate(windows, policy, key), policy, key=key)
+
+
+def binding_rules(rules: DataFrame) -> DataFrame:
+    """Enabled rules of every source for the default sink and action, with their first failing check."""
+    return rules.where(binds(F.col("source_id"))).withColumn("reason", rule_reason())
+
+
+def invalid_sources(rules: DataFrame) -> DataFrame:
+    """Each source_id that an invalid rule binds."""
+    return binding_rules(rules).where(F.col("reason").isNotNull()).select("source_id").distinct()
+
+
+def apply_by_source(windows: DataFrame, rules: DataFrame, source: str, key: list[str] = KEY) -> DataFrame:
+    """``policy_apply`` where each window names its own policy in column ``source``; null means none.
+
+    Rules stay a table: deny rules are anti-joined by tag value, so their number doesn't matter,
+    and the few field rules of a source are joined as arrays.
+    """
+    bound = binding_rules(rules).where(F.col("reason").isNull())
+    for name in key:
+        denied = bound.where((F.col("effect") == "deny") & (F.col("field") == name)).select(
+            F.col("source_id").alias(source), F.col("match_value").alias(name))
+        windows = windows.join(denied, [source, name], "left_anti")
+
+    order = F.struct(F.coalesce("priority", F.lit(0)), "rule_id", "field", F.coalesce("salt", F.lit("")).alias("salt"))
+    of = lambda effect, scope, value: F.when((F.col("effect") == effect) & (F.col("scope") == scope), value)
+    lists = {(e, s): f"{e}_{s}" for e in ("drop", "redact") for s in SCOPES}
+    fields = bound.where("effect != 'deny'").groupBy(F.col("source_id").alias(source)).agg(
+        *[F.collect_set(of(e, s, F.col("field"))).alias(name) for (e, s), name in lists.items()],
+        F.sort_array(F.collect_list(of("hash", "tag", order))).alias("hashes"))
+    ruled = windows.join(fields, source, "left")
+    listed = lambda name, value: F.coalesce(F.array_contains(name, value), F.lit(False))
+
+    def tag(name: str) -> Column:
+        salt = F.get(F.filter("hashes", lambda r: r["field"] == name), F.lit(0))["salt"]
+        return (
+            F.when(listed("drop_tag", name), F.lit(None))
+            .when(listed("redact_tag", name), F.when(F.col(name).isNotNull(), F.lit(REDACTED)))
+            .when(salt.isNotNull(), F.sha2(F.concat(salt, F.col(name)), 256))
+            .otherwise(F.col(name)))
+
+    null_stats = F.struct(*[F.lit(None)] * len(STATS_TYPE)).cast(STATS_TYPE)
+    kept = F.map_filter("metrics", lambda k, _v: ~listed("drop_metric", k))
+    masked = F.transform_values(kept, lambda k, v: F.when(listed("redact_metric", k), null_stats).otherwise(v))
+    changed = {name: tag(name) for name in key} | {"metrics": masked.cast(METRICS_TYPE)}
+    return ruled.select(*[changed.get(c, F.col(c)).alias(c) for c in windows.columns])

@@ -40,6 +40,11 @@ class WindowSpec:
     def tumbling(self) -> bool:
         return self.slide == self.size
 
+    @property
+    def phase(self) -> int:
+        """An instant the grid passes through, in seconds."""
+        return self.origin or 0
+
     @property
     def copies(self) -> int:
         """Most windows one record can belong to."""
@@ -47,24 +52,42 @@ class WindowSpec:
 
     def first_end(self, t_us: Column) -> Column:
         """Smallest grid end strictly after the instant ``t_us`` (microseconds), in seconds."""
-        o = F.lit((self.origin or 0) * MICROS)
+        o = F.lit(self.phase * MICROS)
         s = F.lit(self.slide * MICROS)
         return ((t_us - F.pmod(t_us - o, s) + s) / F.lit(MICROS)).cast("long")
 
     def last_end(self, t_us: Column) -> Column:
         """Largest grid end at or before ``t_us + size``, in seconds."""
-        o = F.lit((self.origin or 0) * MICROS)
+        o = F.lit(self.phase * MICROS)
         s = F.lit(self.slide * MICROS)
         top = t_us + F.lit(self.size * MICROS)
         return ((top - F.pmod(top - o, s)) / F.lit(MICROS)).cast("long")
 
     def next_end_after(self, t: Column) -> Column:
         """Smallest grid end strictly after ``t`` whole seconds."""
-        o = F.lit(self.origin or 0)
+        o = F.lit(self.phase)
         s = F.lit(self.slide)
         return t - F.pmod(t - o, s) + s
 
 
+class WindowColumns(WindowSpec):
+    """A WindowSpec whose size, slide and origin are columns, so that every row has its own.
+
+    The columns hold values that were checked before; a null origin means none.
+    """
+
+    def __post_init__(self):
+        pass
+
+    @property
+    def tumbling(self) -> bool:
+        return False
+
+    @property
+    def phase(self) -> Column:
+        return F.coalesce(self.origin, F.lit(0))
+
+
 def window_start(spec: WindowSpec, end: Column) -> Column:
     """Window start for an end bound, clamped at 0 for windows that begin before the epoch."""
     return F.greatest(end - F.lit(spec.size), F.lit(0)).cast("long")
@@ -79,5 +102,5 @@ def assign_windows(df: DataFrame, spec: WindowSpec, time_col: str = "event_time"
         ends = F.sequence(spec.first_end(t_us), spec.last_end(t_us), F.lit(spec.slide).cast("long"))
         out = df.withColumn("window_end", F.explode(ends))
     if spec.origin is not None:
-        out = out.where(F.col("window_end") > F.lit(spec.origin))
+        out = out.where(F.coalesce(F.col("window_end") > F.lit(spec.origin), F.lit(True)))
     return out

@@ -19,7 +19,7 @@ from slicestat.config import configure, run_folder
 from slicestat.operators import gaps, policy, stats
 from slicestat.operators.stats import KEY, LONG_COLUMNS, flatten, window_table
 from slicestat.operators.windows import WindowSpec
-from slicestat.plans import history, settings
+from slicestat.plans import deployments, history, settings
 from slicestat.plans.tables import materialise
 from slicestat.sources import messages as msgs
 from slicestat.sources import published as pub
@@ -373,60 +373,33 @@ def validate_settings(spark, tables):
     return settings.validate_settings(deployment_settings(spark, tables))
 
 
-def deployment_windows(decoded: DataFrame, rules_df: DataFrame, d: settings.Deployment) -> DataFrame | None:
-    """Window table of one deployment; None when its policy is invalid."""
-    if d.policy:
-        try:
-            p = policy.load_policy(rules_df, source=d.component_id)
-        except policy.InvalidPolicy:
-            return None
-    else:
-        p = policy.Policy()
-    spec = d.spec
-    rows = decoded if d.start_time is None else decoded.where(F.col("event_time") >= F.timestamp_seconds(F.lit(d.start_time)))
-    w = window_table(rows, spec)
-    if d.strategy == "ZERO_FILL":
-        w = gaps.zero_fill(materialise(w), spec, ttl=d.ttl)
-    return policy.policy_apply(w, p)
+def configured_windows(spark, tables):
+    """Batch windows of every valid deployment setting, as written to the setting's own output."""
+    folder = run_folder(spark, "configured")
+    run_configured(spark, tables, folder)
+    written = spark.read.schema(CONFIGURED_SCHEMA).parquet(os.path.join(folder, "windows"))
+    return flatten(service.parse_windows(written, keep=("setting_id",)), extra=("setting_id",)).select(
+        "setting_id", *LONG_COLUMNS)
 
 
-def configured_windows(spark, tables):
-    """Batch windows of every valid deployment setting, each row tagged with its setting."""
-    deployments = settings.valid_deployments(deployment_settings(spark, tables))
-    decoded = materialise(records(spark, tables))
-    rules_df = rules(spark, tables)
-    tables_of = ((d.setting_id, deployment_windows(decoded, rules_df, d)) for d in deployments)
-    parts = [flatten(w).select(F.lit(i).cast("long").alias("setting_id"), *LONG_COLUMNS) for i, w in tables_of if w is not None]
-    if not parts:
-        empty = flatten(window_table(decoded.limit(0), WindowSpec(MINUTE)))
-        return empty.select(F.lit(None).cast("long").alias("setting_id"), *LONG_COLUMNS)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+CONFIGURED_SCHEMA = ", ".join(f"{c} string" for c in (*KEY, "value")) + ", setting_id bigint"
 
 
 def run_configured(spark, tables, out_dir: str) -> DataFrame:
-    """Write each valid setting's windows as JSON to ``out_dir/setting_id=<id>``.
+    """Write each valid setting's windows as JSON to ``out_dir/windows/setting_id=<id>``.
 
-    Returns the settings that produced nothing, with a reason: the first failed
-    check of an invalid row, or ``invalid_policy`` when the setting enables a
-    policy whose binding rules fail validation.
+    Returns the settings that produced nothing, with a reason, which are also written to
+    ``out_dir/refused``: the first failed check of an invalid row, or ``invalid_policy``
+    when the setting enables a policy with an invalid rule. Fails if the outputs exist.
     """
-    raw = deployment_settings(spark, tables)
-    decoded = materialise(records(spark, tables))
     rules_df = rules(spark, tables)
-    refused = []
-    for d in settings.valid_deployments(raw):
-        part = deployment_windows(decoded, rules_df, d)
-        if part is None:
-            refused.append((d.setting_id, "invalid_policy"))
-            continue
-        stats.encode_windows(part).write.mode("overwrite").parquet(
-            os.path.join(out_dir, f"setting_id={d.setting_id}")
-        )
-    invalid = settings.validate_settings(raw).where(F.col("reason").isNotNull()).select("setting_id", "reason")
-    return invalid.unionByName(spark.createDataFrame(refused, "setting_id bigint, reason string"))
+    checked = deployments.checked_settings(deployment_settings(spark, tables), rules_df)
+    refused = os.path.join(out_dir, "refused")
+    checked.where(F.col("reason").isNotNull()).select("setting_id", "reason").write.parquet(refused)
+    windows = deployments.deployment_windows(records(spark, tables), checked, rules_df)
+    encoded = windows.select("setting_id", *KEY, stats.encode_json(windows).alias("value"))
+    encoded.hint("rebalance", "setting_id").write.partitionBy("setting_id").parquet(os.path.join(out_dir, "windows"))
+    return spark.read.parquet(refused)
 
 
 # ---- backfill ----------------------------------------------------------------------------------

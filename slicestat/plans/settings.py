@@ -9,13 +9,9 @@ the row's ``reason``; invalid rows get null parameters.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slicestat.operators.windows import WindowSpec
-
 STRATEGIES = ("SKIP", "ZERO_FILL")
 _INTEGER = r"^\s*[+-]?[0-9]+\s*$"
 
@@ -25,11 +21,11 @@ def parse_int(s: Column) -> Column:
     return F.when(s.rlike(_INTEGER), F.trim(s).try_cast("bigint"))
 
 
-def validate_settings(settings: DataFrame) -> DataFrame:
+def validate_settings(settings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per settings row: setting_id, reason and the parsed parameters.
 
     Columns: setting_id, reason, size, slide, lateness, strategy, ttl,
-    start_time, policy.
+    start_time, policy; then the columns of ``settings`` named in ``keep``.
     """
     size = parse_int(F.col("window_duration"))
     slide_raw = parse_int(F.col("slide_interval"))
@@ -46,6 +42,7 @@ def validate_settings(settings: DataFrame) -> DataFrame:
         strategy.alias("strategy"), ttl_unset.alias("ttl_unset"), ttl.alias("ttl"),
         start_raw.isNull().alias("start_unset"), start.alias("start_time"),
         (F.lower(F.col("policy_enabled")) == "true").alias("policy"),
+        *keep,
     )
     c = F.col
     reason = (
@@ -65,36 +62,5 @@ def validate_settings(settings: DataFrame) -> DataFrame:
         F.when(ok & ~c("ttl_unset"), c("ttl")).alias("ttl"),
         F.when(ok, c("start_time")).alias("start_time"),
         F.when(ok, F.coalesce(c("policy"), F.lit(False))).alias("policy"),
+        *keep,
     )
-
-
-@dataclass(frozen=True)
-class Deployment:
-    """Typed parameters of one valid deployment."""
-
-    setting_id: int
-    component_id: str
-    size: int
-    slide: int
-    lateness: int
-    strategy: str
-    ttl: int | None
-    start_time: int | None
-    policy: bool
-
-    @property
-    def spec(self) -> WindowSpec:
-        return WindowSpec(self.size, self.slide, self.start_time)
-
-
-def valid_deployments(settings: DataFrame) -> list[Deployment]:
-    """The valid settings rows as driver-side parameter objects (configuration only)."""
-    checked = validate_settings(settings).join(
-        settings.select("setting_id", "component_id"), "setting_id"
-    ).where(F.col("reason").isNull())
-    rows = checked.orderBy("setting_id").collect()
-    return [
-        Deployment(r["setting_id"], r["component_id"], r["size"], r["slide"], r["lateness"], r["strategy"],
-                   r["ttl"], r["start_time"], bool(r["policy"]))
-        for r in rows
-    ]

@@ -244,9 +244,15 @@ def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def published_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """Published windows parsed back into window-table columns (for checks and consumers)."""
+    return parse_windows(read_published(spark, out_dir))
+
+
+def parse_windows(encoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The window table behind JSON messages that ``encode_windows`` wrote, after the columns in ``keep``."""
     doc = F.parse_json(F.col("value"))
     metrics = F.variant_get(doc, "$.metrics", "map<string,struct<mean:double,min:double,max:double,std:double,count:bigint>>")
-    return read_published(spark, out_dir).select(
+    return encoded.select(
+        *keep,
         *KEY,
         *[F.variant_get(doc, f"$.{b}", "bigint").alias(b) for b in BOUNDS],
         F.variant_get(doc, "$.sample_count", "bigint").alias("sample_count"),

@@ -45,10 +45,10 @@ def test_configured_runs_write_per_setting(spark, tables, tmp_path):
     out = str(tmp_path / "configured")
     refused = {r.setting_id: r.reason for r in jobs.run_configured(spark, tables, out).collect()}
     assert len(refused) == 9 and refused[503] == "invalid_policy"
-    written = sorted(os.listdir(out))
+    written = sorted(f for f in os.listdir(os.path.join(out, "windows")) if f.startswith("setting_id="))
     assert "setting_id=503" not in written
     assert len(written) == 6
-    one = spark.read.parquet(os.path.join(out, "setting_id=501"))
+    one = spark.read.parquet(os.path.join(out, "windows", "setting_id=501"))
     assert one.count() == jobs.tumbling_windows(spark, tables).select(
         "snssai_sst", "snssai_sd", "dnn", "event", "window_end").distinct().count()
 

@@ -1,8 +1,11 @@
 """Deployment settings parsing and configured runs."""
 
 import datetime as dt
+import hashlib
 
-from slicestat.plans import settings
+from slicestat.operators import policy, stats
+from slicestat.operators.windows import WindowSpec
+from slicestat.plans import deployments, settings
 
 SCHEMA = (
     "setting_id bigint, component_id string, window_duration string, slide_interval string, "
@@ -40,6 +43,37 @@ def test_validate_settings(spark):
         13: "bad_duration", 14: "bad_duration",
     }
     assert all(v.size is None and v.policy is None for k, v in got.items() if v.reason)
-    deployments = settings.valid_deployments(spark.createDataFrame(rows, SCHEMA))
-    assert [d.setting_id for d in deployments] == [1, 2, 3]
-    assert deployments[2].spec.origin == 1772416800
+
+
+def test_windows_of_thousands_of_settings_and_rules(spark):
+    """All settings go through one plan, each with its own grid and policy."""
+    records = spark.createDataFrame(
+        [("1", "a", "x", "E", dt.datetime(2026, 1, 1, 0, 0, s), {"up": float(s), "down": 1.0}) for s in (5, 25, 45)]
+        + [("2", "a", "x", "E", dt.datetime(2026, 1, 1, 0, 0, 5), {"up": 1.0})],
+        "snssai_sst string, snssai_sd string, dnn string, event string, event_time timestamp, metrics map<string,double>")
+    made = dt.datetime(2026, 1, 1)
+    given = [(i, f"c{i % 3}", str(10 + 10 * (i % 2)), None, "0", "ZERO_FILL" if i % 2 == 0 else "SKIP", None, None, "true", made)
+             for i in range(2_000)]
+    rules = [(i, "c0", "deny", "tag", "snssai_sst", str(i + 2), None, 0) for i in range(5_000)] + [
+        (6_000, "c0", "drop", "metric", "down", None, None, 0), (6_001, "c0", "redact", "metric", "up", None, None, 0),
+        (6_002, "c0", "hash", "tag", "dnn", None, "s", 0), (6_003, "c0", "redact", "tag", "snssai_sd", None, None, 0),
+        (6_004, "c2", "mask", "tag", "dnn", None, None, 0)]
+    rules = spark.createDataFrame(
+        rules, "rule_id bigint, source_id string, effect string, scope string, field string, match_value string, "
+        "salt string, priority int").selectExpr("*", "'kafka' sink_id", "'write' action", "true enabled")
+    checked = deployments.checked_settings(spark.createDataFrame(given, SCHEMA), rules).cache()
+    refused = checked.where("reason = 'invalid_policy'")
+    assert refused.count() == sum(i % 3 == 2 for i in range(2_000))
+    out = deployments.deployment_windows(records, checked, rules).cache()
+    sizes = {r.setting_id: r["count"] for r in out.groupBy("setting_id").count().collect()}
+    # Ten-second windows of group 1: three with a record and two filled; group 2 has one and is filled four times.
+    expected = {(0, 0): 5, (1, 0): 10, (0, 1): 3, (1, 1): 4}
+    assert sizes == {i: expected[min(i % 3, 1), i % 2] for i in range(2_000) if i % 3 != 2}
+
+    masked = [r for r in out.where("setting_id = 0").collect() if r.sample_count]
+    assert {(r.snssai_sst, r.snssai_sd, r.dnn) for r in masked} == {("1", "[REDACTED]", hashlib.sha256(b"sx").hexdigest())}
+    assert all(set(r.metrics) == {"up"} and set(r.metrics["up"]) == {None} for r in masked)
+    plain = out.where("setting_id = 3").drop("setting_id")
+    one = policy.load_policy(rules, source="c0")
+    alone = policy.policy_apply(stats.window_table(records, WindowSpec(20)), one).select(plain.columns)
+    assert sorted(map(str, plain.collect())) == sorted(map(str, alone.collect()))
