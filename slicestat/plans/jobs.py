@@ -16,11 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicestat.config import configure, run_folder
-from slicestat.operators import gaps, policy, stats
+from slicestat.operators import gaps, lateness, policy, stats
 from slicestat.operators.stats import KEY, LONG_COLUMNS, flatten, window_table
 from slicestat.operators.windows import WindowSpec
 from slicestat.plans import deployments, history, settings
-from slicestat.plans.tables import materialise
+from slicestat.plans.tables import materialise, stored
 from slicestat.sources import messages as msgs
 from slicestat.sources import published as pub
 from slicestat.sources import records as recs
@@ -468,9 +468,36 @@ def conflicting_published_windows(spark, tables):
     return pub.conflicting_published_windows(published(spark, tables))
 
 
+def rollup_published_windows(spark, tables):
+    """Hourly statistics merged from the published per-minute windows."""
+    return pub.rollup_published_windows(published(spark, tables), MINUTE, HOUR)
+
+
+def published_policy_breaches(spark, tables):
+    """Published per-minute windows that break a rule of the publisher's policy; fails on an invalid rule."""
+    default_policy(spark, tables)
+    return pub.policy_breaches(published(spark, tables), rules(spark, tables).where(policy.binds(policy.DEFAULT_SOURCE)), MINUTE)
+
+
+def current_slice_metrics(spark, tables):
+    """The newest statistics of every metric of every slice group, kept up to date from the output topic."""
+    folder = run_folder(spark, "current")
+    table = os.path.join(folder, "table")
+
+    def replace(current: DataFrame, batch_id: int) -> None:
+        current.write.mode("overwrite").parquet(os.path.join(table, f"v={batch_id}"))
+
+    newest = pub.current_metrics(service.read_landed(spark, _path(tables, "published_windows")))
+    sink = newest.writeStream.outputMode("complete").foreachBatch(replace).trigger(availableNow=True)
+    sink.option("checkpointLocation", os.path.join(folder, "checkpoint")).start().awaitTermination()
+    return history.read_history(spark, table)
+
+
 def published_drift(spark, tables):
-    """Last delivered copy of each published window against the same window recomputed from the input."""
-    return pub.window_drift(pub.latest_published_windows(published(spark, tables)), tumbling_windows(spark, tables))
+    """Last delivered copy of each comparable per-minute window against the same window recomputed from the input."""
+    recomputed = stored(tumbling_windows(spark, tables))
+    latest = pub.latest_published_windows(published(spark, tables))
+    return pub.window_drift(pub.comparable(latest, recomputed, MINUTE), recomputed)
 
 
 def upsert_window_history(spark, tables):
@@ -550,6 +577,11 @@ def window_callback(spark, tables):
     return spark.read.parquet(handed).drop("batch_id")
 
 
+def lateness_curve(spark, tables):
+    """Records the per-minute service would lose as late at each allowed lateness, down to none."""
+    return lateness.lateness_curve(records(spark, tables, keep=("kafka_ts",)), WindowSpec(MINUTE))
+
+
 def stream_rejected_records(spark, tables):
     """Messages and records the service rejects, with the minute of broker time they arrived in."""
     folder = run_service(spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS)
