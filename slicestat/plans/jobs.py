@@ -215,25 +215,17 @@ def close_windows(spark, tables):
 
 
 def multi_resolution_windows(spark, tables):
-    """Per-minute and five-minute statistics from one decode of the input."""
-    decoded = materialise(records(spark, tables))
-    return multi_resolution(decoded, (MINUTE, FIVE_MINUTES))
-
-
-def multi_resolution(records_df: DataFrame, sizes: tuple[int, ...]) -> DataFrame:
-    parts = [flatten(window_table(records_df, WindowSpec(s))) for s in sizes]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per-minute and five-minute statistics from one decode of the input, as written to their own outputs."""
+    folder = run_folder(spark, "resolutions")
+    run_multi_resolution(spark, tables, folder)
+    return flatten(service.parse_windows(spark.read.parquet(folder)))
 
 
 def run_multi_resolution(spark, tables, out_dir: str, sizes: tuple[int, ...] = (MINUTE, FIVE_MINUTES)) -> None:
-    """Decode once, then write each resolution's windows as JSON messages to ``out_dir/size=<s>``."""
-    decoded = materialise(records(spark, tables))
+    """Decode once, then write each resolution's windows as JSON messages to ``out_dir/size=<s>``; fails if it exists."""
+    decoded = stored(records(spark, tables))
     for s in sizes:
-        w = window_table(decoded, WindowSpec(s))
-        stats.encode_windows(w).write.mode("overwrite").parquet(os.path.join(out_dir, f"size={s}"))
+        stats.encode_windows(window_table(decoded, WindowSpec(s))).write.parquet(os.path.join(out_dir, f"size={s}"))
 
 
 # ---- window shapes ----------------------------------------------------------------------------
@@ -501,9 +493,11 @@ def published_drift(spark, tables):
 
 
 def upsert_window_history(spark, tables):
-    """Deduplicated published history with recomputed per-minute windows merged in."""
-    hist = pub.latest_published_windows(published(spark, tables))
-    return history.merge_windows(hist, tumbling_windows(spark, tables))
+    """Window history, begun from the deduplicated output topic, after recomputed per-minute windows are merged in."""
+    table = os.path.join(run_folder(spark, "history"), "windows")
+    latest = pub.latest_published_windows(published(spark, tables))
+    history.upsert_history(spark, table, stored(tumbling_windows(spark, tables)), seed=latest)
+    return history.read_history(spark, table)
 
 
 # ---- the streaming service, run over the landed topic --------------------------------------------

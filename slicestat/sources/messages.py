@@ -117,19 +117,26 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     )
 
 
-def candidates(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def candidates(messages: DataFrame, keep: tuple[str, ...] = (), malformed: bool = False) -> DataFrame:
     """Split decoded payloads into candidate records.
 
     An array yields one candidate per element (``record_index`` its position);
     any other JSON value is one candidate with index 0; an empty array yields none.
-    Malformed messages yield nothing (see ``malformed_messages``).
+    Messages with a null value or a payload that is not one valid UTF-8 JSON value yield
+    nothing, or with ``malformed`` one row each, which the column of that name marks.
     """
-    payload = decode_json(F.col("value"))
+    # A column of its own, so that each payload is parsed once.
+    decoded = messages.select(*MESSAGE_ID, *keep, decode_json(F.col("value")).alias("payload"))
+    payload = F.col("payload")
     elements = F.try_variant_get(payload, "$", "array<variant>")
-    items = F.when(payload.isNull(), F.lit(None)).when(elements.isNotNull(), elements).otherwise(F.array(payload))
-    return messages.select(*MESSAGE_ID, *keep, F.posexplode(items).alias("record_index", "record")).withColumn(
-        "record_index", F.col("record_index").cast("int")
-    )
+    items = F.coalesce(elements, F.array(payload))
+    if malformed:
+        decoded, keep = decoded.withColumn("malformed", payload.isNull()), (*keep, "malformed")
+    else:
+        items = F.when(payload.isNotNull(), items)
+    # The outer form keeps Spark from filtering by ``items`` first, which would parse twice.
+    split = decoded.select(*MESSAGE_ID, *keep, F.posexplode_outer(items).alias("record_index", "record"))
+    return split.where(F.col("record_index").isNotNull()).withColumn("record_index", F.col("record_index").cast("int"))
 
 
 def flatten_envelope(messages: DataFrame) -> DataFrame:
@@ -140,8 +147,3 @@ def flatten_envelope(messages: DataFrame) -> DataFrame:
     return candidates(messages).select(
         *MESSAGE_ID, "record_index", variant_kind(F.col("record")).alias("element_kind")
     )
-
-
-def malformed_messages(messages: DataFrame) -> DataFrame:
-    """Messages with a null value or a payload that is not one valid UTF-8 JSON value."""
-    return messages.where(decode_json(F.col("value")).isNull())

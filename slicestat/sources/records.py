@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from slicestat.functions.json import as_text, is_object, variant_kind
 from slicestat.functions.metrics import classified_bag, numeric_metrics
 from slicestat.functions.time import event_time_of, raw_kind
-from slicestat.sources.messages import MESSAGE_ID, candidates, malformed_messages
+from slicestat.sources.messages import MESSAGE_ID, candidates
 
 KEY = ["snssai_sst", "snssai_sd", "dnn", "event"]
 RECORD_ID = MESSAGE_ID + ["record_index"]
@@ -73,11 +73,10 @@ def rejected_records(messages: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     Columns: msg_id, kafka_partition, kafka_offset, record_index (null for a
     malformed message), reason, plus ``keep``.
     """
-    bad_messages = malformed_messages(messages).select(
-        *MESSAGE_ID, F.lit(None).cast("int").alias("record_index"), F.lit("malformed").alias("reason"), *keep
-    )
-    bad_records = checked_candidates(messages, keep).where(F.col("reason").isNotNull()).select(*RECORD_ID, "reason", *keep)
-    return bad_messages.unionByName(bad_records)
+    checked = _fields(candidates(messages, keep, malformed=True))
+    reason = F.when(F.col("malformed"), F.lit("malformed")).otherwise(_reason())
+    index = F.when(~F.col("malformed"), F.col("record_index")).alias("record_index")
+    return checked.select(*MESSAGE_ID, index, reason.alias("reason"), *keep).where(F.col("reason").isNotNull())
 
 
 def rejection_counts(rejected: DataFrame) -> DataFrame:
