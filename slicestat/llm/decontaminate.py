@@ -9,8 +9,9 @@ enough of them are aligned, within the band, to count the edits.
 
 from __future__ import annotations
 
+import sys
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
@@ -30,12 +31,18 @@ _FILTER_BITS = 20
 _GAP = 32
 
 
+@cache
+def _folded() -> np.ndarray:
+    """Every code point without its case; letters that fold to several stay, so that positions do."""
+    forms = ((c, c.casefold(), c.lower()) for c in map(chr, range(sys.maxunicode + 1)))
+    folded = np.array([ord(f if len(f) == 1 else low if len(low) == 1 else c) for c, f, low in forms], np.uint32)
+    folded[9:14] = 32
+    return folded
+
+
 def _codes(text: str | None) -> np.ndarray:
-    """Code points with A-Z lower-cased and white space as spaces, so that positions stay."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32).copy()
-    codes[(codes >= 65) & (codes <= 90)] += 32
-    codes[(codes >= 9) & (codes <= 13)] = 32
-    return codes
+    """Code points without case and with white space as spaces, one for each of the text."""
+    return _folded()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
 
 
 def _segments(codes: np.ndarray) -> list[np.ndarray]:
