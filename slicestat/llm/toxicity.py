@@ -22,6 +22,7 @@ TERM_BITS = 20
 PREFIX_BYTES = 5
 SAMPLE_ROWS = 20_000
 TERMS = 2_048
+UNTAUGHT_SCORE = 0.01
 _BATCH_BYTES = 1 << 21
 
 
@@ -83,7 +84,14 @@ def fit_machine(
     rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, terms: np.ndarray,
     factors: int = 4, steps: int = 150, rate: float = 0.05, penalty: float = 1e-5, positive_weight: float = 3.0,
 ) -> FactorizationMachine:
-    """Logistic loss with an L2 penalty, minimised by Adam over the whole sample."""
+    """Logistic loss with an L2 penalty, minimised by Adam over the whole sample.
+
+    Where nothing can be learnt, as no text has a term or none is labelled harmless, every text
+    scores UNTAUGHT_SCORE.
+    """
+    if not len(rows) or labels.all():
+        bias = float(np.log(UNTAUGHT_SCORE / (1 - UNTAUGHT_SCORE)))
+        return FactorizationMachine(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, factors)))
     n, width = len(labels), len(terms)
     share = (labels.sum() + 0.5) / (n + 1)
     weight = np.where(labels > 0, positive_weight, 1.0)
@@ -91,7 +99,7 @@ def fit_machine(
     parameters[:width, 1:] = np.random.default_rng(7).normal(0, 0.05, (width, factors))
     parameters[width, 0] = np.log(share / (1 - share))
     first, second = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1 if len(rows) else 1):
+    for step in range(1, steps + 1):
         machine = FactorizationMachine(terms, parameters[width, 0], parameters[:width, 0], parameters[:width, 1:])
         error = (_sigmoid(machine._raw(rows, columns, n)) - labels) * weight / n
         gradient = penalty * parameters
@@ -116,7 +124,7 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, te
     ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0, 1 or null: unlabelled).
     The sample is bounded, so its ids are broadcast and texts are never shuffled. Spark counts
     terms per label and keeps the ``terms`` most telling ones (chi-squared); only the sample's
-    occurrences of those reach the fit. Without labels every text scores one half or less.
+    occurrences of those reach the fit. Without labels every text scores UNTAUGHT_SCORE.
     """
     picked = (
         labels.where("doc_id is not null and toxic is not null")

@@ -37,3 +37,12 @@ def test_empty_table(spark, folder, tmp_path):
     for name in ("labels", "benchmark", "documents"):
         queries.table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
     assert os.path.isdir(folder) and corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_documents_stay_without_labels(spark, folder, tmp_path):
+    docs = queries.table(spark, folder, "documents").where("doc_id >= 900001")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    for name in ("labels", "benchmark"):
+        queries.table(spark, folder, name).limit(0).write.parquet(f"{tmp_path}/{name}.parquet")
+    kept = {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert kept == {900_001, 900_003, 900_004}  # the others are copies
