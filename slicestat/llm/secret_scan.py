@@ -69,7 +69,7 @@ def random_stretch(text: str, threshold: float) -> tuple[int, int] | None:
 def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int, int]]:
     """(kind, start, end) of every secret by start, in code points; none in a null text.
 
-    Entropy spans that touch a span of a known shape are left out, as they add nothing.
+    Entropy spans that lie wholly within spans of known shapes are left out, as they add nothing.
     """
     if not text:
         return []
@@ -85,7 +85,8 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int,
                 if not allowed.fullmatch(run[0]) and (found := random_stretch(run[0], threshold)):
                     at = candidate.start() + run.start()
                     added.add(("entropy", at + found[0], at + found[1]))
-    spans = known + [a for a in _merged(added) if not any(s < a[2] and a[1] < e for _, s, e in known)]
+    covered = _merged({("known", s, e) for _, s, e in known})
+    spans = known + [a for a in _merged(added) if not any(s <= a[1] and a[2] <= e for _, s, e in covered)]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
