@@ -32,12 +32,14 @@ CLASSES = (
     (re.compile(r"[0-9A-Z]{20,}"), 3.5),
     (re.compile(r"[0-9A-Za-z+/_=-]{20,}"), 3.7),
 )
-#: Strings that look random and are public: UUIDs, digests of nothing, and data URIs' padding.
+#: Strings that look random and are public: UUIDs, digests of nothing, data URIs' padding, and
+#: words: letters of one case, or with capitals only where a word starts, in camel case too.
 ALLOWED = (
     r"[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}",
     r"d41d8cd98f00b204e9800998ecf8427e",
     r"da39a3ee5e6b4b0d3255bfef95601890afd80709",
-    r"[A-Za-z_=-]+",
+    r"[a-z_=-]+|[A-Z_=-]+",
+    r"(?:[_=-]|(?<![A-Za-z])[a-z]+|[A-Z][a-z]{2,}|[A-Z][a-z]?(?=[_=-]|$|[A-Z][a-z]{2}))+",
     r"[0-9_=-]+",
 )
 _WEIGHTED = [0.0] + [c * log2(c) for c in range(1, WINDOW + 1)]
