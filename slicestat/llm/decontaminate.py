@@ -11,14 +11,16 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from slicestat.config import run_folder
 from slicestat.llm.arrays import SubstringHashes, ranges_of_size
+from slicestat.plans.tables import stored
 
 GRAM = 10
 SEGMENT_CHARS = 100
@@ -155,16 +157,31 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``docs`` needs text, ``benchmark`` item_id and text; a null text has no matches, and an
     empty benchmark gives empty arrays. An item counts when one of its segments (100 characters, or
     the whole item if shorter) recurs with at most 8 % edits. The benchmark is worked through in
-    blocks of about ``BLOCK_CHARS`` characters, each small enough to send to every task.
+    blocks of about ``BLOCK_CHARS`` characters, each small enough to send to every task. With
+    several, each takes a pass of its own over the texts, so that only one is in memory at a time.
     """
     items = benchmark.where("item_id is not null and text is not null").select("item_id", "text")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = 1 + total // BLOCK_CHARS
-    found = []
-    for block in range(blocks):
+
+    def leaks(block: int) -> Column:
         rows = items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).collect()
-        found.append(_matcher(BenchmarkIndex.build([(r.item_id, r.text) for r in rows]))("text"))
-    return docs.withColumn("leaks", found[0] if blocks == 1 else reduce(F.concat, found))
+        return _matcher(BenchmarkIndex.build([(r.item_id, r.text) for r in rows]))("text")
+
+    if blocks == 1:
+        return docs.withColumn("leaks", leaks(0))
+    folder = run_folder(docs.sparkSession, "leaks")
+    digest = F.sha2("text", 256)
+    for block in range(blocks):
+        found = docs.select(digest.alias("_digest"), F.explode(leaks(block)).alias("leak"))
+        found.write.parquet(f"{folder}/{block}")
+        del found
+    found = docs.sparkSession.read.parquet(*[f"{folder}/{block}" for block in range(blocks)])
+    by_start = F.sort_array(F.collect_set(F.struct("leak.start", "leak.item", "leak.end", "leak.edits")))
+    in_order = F.transform(by_start, lambda m: F.struct(m["item"], m["start"], m["end"], m["edits"])).cast(MATCH_TYPE)
+    found = stored(found.groupBy("_digest").agg(in_order.alias("_leaks")))
+    joined = docs.join(found, digest == F.col("_digest"), "left")
+    return joined.withColumn("leaks", F.coalesce("_leaks", F.array().cast(MATCH_TYPE))).drop("_digest", "_leaks")
 
 
 def _matcher(index: BenchmarkIndex):
