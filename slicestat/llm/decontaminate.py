@@ -4,12 +4,15 @@ Benchmark texts are cut into overlapping segments. By the q-gram lemma, a region
 that holds a segment with at most k edits shares with it all but k*q of the segment's q-grams,
 on neighbouring diagonals (position in the document minus position in the segment). Shared
 q-grams are therefore counted per segment in overlapping bands of diagonals; only bands with
-enough of them are aligned, within the band, to count the edits.
+enough of them are aligned, within the band, to count the edits. Texts too short for that are
+looked up as they are, between word boundaries.
 """
 
 from __future__ import annotations
 
 import sys
+import unicodedata
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -31,6 +34,8 @@ MATCH_TYPE = "array<struct<item: long, start: int, end: int, edits: int>>"
 _BATCH_CHARS = 1 << 21
 _FILTER_BITS = 20
 _GAP = 32
+#: Thai to Burmese, Khmer, kana and ideographs: written without spaces, so words may end anywhere.
+_UNSPACED = ((0xE00, 0xF00), (0x1000, 0x10A0), (0x1780, 0x1800), (0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0x20000, 0x40000))
 
 
 @cache
@@ -47,6 +52,21 @@ def _codes(text: str | None) -> np.ndarray:
     return _folded()[np.frombuffer((text or "").encode("utf-32-le", "replace"), np.uint32)]
 
 
+@cache
+def _in_words() -> np.ndarray:
+    """Whether each code point is a letter, mark or digit of a script that parts words by spaces."""
+    found = np.array([unicodedata.category(c)[0] in "LMN" for c in map(chr, range(sys.maxunicode + 1))])
+    for a, b in _UNSPACED:
+        found[a:b] = False
+    return found
+
+
+def _trimmed(codes: np.ndarray) -> np.ndarray:
+    """Without white space and control characters at both ends."""
+    inner = np.flatnonzero(codes > 32)
+    return codes[inner[0] : inner[-1] + 1] if len(inner) else codes[:0]
+
+
 def _segments(codes: np.ndarray) -> list[np.ndarray]:
     """Overlapping pieces of a benchmark text; the last ends where the text ends."""
     starts = range(0, max(1, len(codes) - SEGMENT_CHARS + SEGMENT_CHARS // 2), SEGMENT_CHARS // 2)
@@ -55,7 +75,10 @@ def _segments(codes: np.ndarray) -> list[np.ndarray]:
 
 @dataclass(frozen=True)
 class BenchmarkIndex:
-    """Sorted q-grams of every benchmark segment, with the segment and the position of each."""
+    """Sorted q-grams of every benchmark segment, with the segment and the position of each.
+
+    ``short`` has texts under LEAST_CHARS characters by length: sorted hashes, and their items.
+    """
 
     items: np.ndarray
     lengths: np.ndarray
@@ -63,11 +86,19 @@ class BenchmarkIndex:
     grams: np.ndarray
     segments: np.ndarray
     places: np.ndarray
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     @staticmethod
     def build(items: list[tuple[int, str | None]]) -> BenchmarkIndex:
-        """Texts under LEAST_CHARS characters, or null, are left out: they occur by chance."""
-        cut = [(i, s) for i, t in items for c in [_codes(t)] if len(c) >= LEAST_CHARS for s in _segments(c)]
+        """Null and blank texts are left out."""
+        whole = [(i, c) for i, t in items for c in [_codes(t)] if len(_trimmed(c))]
+        cut = [(i, s) for i, c in whole if len(c) >= LEAST_CHARS for s in _segments(c)]
+        by_length: dict[int, list[tuple[int, int]]] = {}
+        for i, c in whole:
+            if len(c) < LEAST_CHARS:
+                text = _trimmed(c)
+                by_length.setdefault(len(text), []).append((int(SubstringHashes(text).of_length(len(text))[0]), i))
+        short = {n: tuple(np.array(x, t) for x, t in zip(zip(*sorted(found)), (np.uint64, np.int64))) for n, found in by_length.items()}
         codes = np.zeros((len(cut), SEGMENT_CHARS), np.uint32)
         for row, (_, segment) in enumerate(cut):
             codes[row, : len(segment)] = segment
@@ -80,6 +111,7 @@ class BenchmarkIndex:
             np.array([i for i, _ in cut], np.int64), lengths, codes, hashes[order],
             np.repeat(np.arange(len(cut)), counts)[order],
             np.concatenate([*(np.arange(n) for n in counts), np.zeros(0, np.int64)]).astype(np.int64)[order],
+            short,
         )
 
     def budget(self, segments: np.ndarray) -> np.ndarray:
@@ -88,7 +120,7 @@ class BenchmarkIndex:
     def matches(self, texts: list[str | None]) -> list[list[dict]]:
         """Per text, the best match of every benchmark item found in it, by start."""
         out: list[list[dict]] = [[] for _ in texts]
-        if not len(self.grams):
+        if not len(self.grams) and not self.short:
             return out
         present = np.zeros(1 << _FILTER_BITS, bool)
         present[self.grams >> np.uint64(64 - _FILTER_BITS)] = True
@@ -101,8 +133,26 @@ class BenchmarkIndex:
                 row = int(np.searchsorted(begins, start, side="right")) - 1
                 begin = int(begins[row])
                 out[a + row].append({"item": int(self.items[segment]), "start": max(0, int(start) - begin), "end": int(end) - begin, "edits": int(edits)})
+            for row, item, start, end in self._short_places(flat, begins):
+                out[a + row].append({"item": item, "start": start, "end": end, "edits": 0})
         return [self._best(found) for found in out]
 
+    def _short_places(self, flat: np.ndarray, begins: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+        """(row, item, start, end) where a short text first stands between word boundaries in a row."""
+        if not self.short:
+            return
+        hashes, in_word = SubstringHashes(flat), _in_words()[flat]
+        for length, (known, items) in self.short.items():
+            grams = hashes.of_length(length)
+            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, grams), len(known) - 1)] == grams)
+            at = at[~(in_word[at - 1] & in_word[at]) & ~(in_word[at + length - 1] & in_word[at + length])]
+            row = np.searchsorted(begins, at, side="right") - 1
+            entry = np.searchsorted(known, grams[at])
+            _, first = np.unique(row * len(known) + entry, return_index=True)
+            for r, e, start in zip(row[first].tolist(), entry[first].tolist(), (at - begins[row])[first].tolist()):
+                for item in items[e : np.searchsorted(known, known[e], side="right")].tolist():
+                    yield r, item, start, start + length
+
     @staticmethod
     def _best(found: list[dict]) -> list[dict]:
         best: dict[int, dict] = {}
@@ -156,7 +206,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` needs text, ``benchmark`` item_id and text; a null text has no matches, and an
     empty benchmark gives empty arrays. An item counts when one of its segments (100 characters, or
-    the whole item if shorter) recurs with at most 8 % edits. The benchmark is worked through in
+    the whole item if shorter) recurs with at most 8 % edits; one under 30 characters when it recurs
+    as it is between word boundaries, so an item of one common word is in most documents. The benchmark is worked through in
     blocks of about ``BLOCK_CHARS`` characters, each small enough to send to every task. With
     several, each takes a pass of its own over the texts, so that only one is in memory at a time.
     """
