@@ -23,6 +23,12 @@ def ranges_of_size(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]
         yield start, len(sizes)
 
 
+def flat_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges [start, start + length), one range after the other."""
+    before = np.cumsum(lengths) - lengths
+    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
+
+
 def _power(base: int, n: int) -> np.ndarray:
     """The first ``n`` powers of ``base`` modulo 2**64, kept between calls."""
     known = _powers.get(base)

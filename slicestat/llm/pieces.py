@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from slicestat.llm.arrays import ranges_of_size
+from slicestat.llm.arrays import flat_ranges, ranges_of_size
 
 SPACE = "▁"
 _NO_PAIR = np.int64(1 << 40)
@@ -29,12 +29,6 @@ _BATCH_CHARS = 1 << 21
 _KEPT_UNITS = 300_000
 
 
-def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """The numbers of all ranges [start, start + length), one range after the other."""
-    before = np.cumsum(lengths) - lengths
-    return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
-
-
 class PieceModel:
     """A BPE model with byte fallback, an identity normaliser and a leading space.
 
@@ -152,7 +146,7 @@ class PieceModel:
         width[unknown] = [len(e) for e in encoded]
         out = np.repeat(symbols, width)
         starts = np.cumsum(width) - width
-        out[_ranges(starts[unknown], width[unknown])] = self.bytes[np.frombuffer(b"".join(encoded), np.uint8)]
+        out[flat_ranges(starts[unknown], width[unknown])] = self.bytes[np.frombuffer(b"".join(encoded), np.uint8)]
         ends = np.cumsum(np.append(0, width))
         bounds = np.cumsum(np.append(0, counts))
         return out, np.diff(ends[bounds])
@@ -172,7 +166,7 @@ class PieceModel:
             self._ids = np.concatenate([self._ids, ids.astype(np.int32)])
             self._counts = np.concatenate([self._counts, counts])
             starts = np.cumsum(self._counts) - self._counts
-            out += [self._ids[_ranges(starts[r], self._counts[r])] for r in rows]
+            out += [self._ids[flat_ranges(starts[r], self._counts[r])] for r in rows]
         return out
 
     def _forget(self) -> None:

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicestat.config import run_folder
-from slicestat.llm import archive, decontaminate, language_model, packing, pieces, quality_rules, repeats, secret_scan, simhash, toxicity
+from slicestat.llm import archive, decontaminate, language_model, packing, pieces, quality_rules
+from slicestat.llm import ranked_search, repeats, secret_scan, sequence_packing, simhash, toxicity
 
 SHINGLE_WORDS = 3
 FINGERPRINT_BITS_APART = 2
 HELD_OUT_FOLDS = 5
 SEQUENCE_TOKENS = 2_048
+#: Length of the sequences that hold whole documents, and the id that ends each document.
+LONG_SEQUENCE_TOKENS, END_OF_DOCUMENT = 4_096, 1
 
 
 def table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -30,12 +33,17 @@ def fold(doc_id: Column | str) -> Column:
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % HELD_OUT_FOLDS
 
 
-def piece_file() -> bytes:
-    """The SentencePiece model in the folder that TOKENIZER_DIR names."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+def tokenizer_file(name: str) -> bytes:
+    """A file in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as f:
         return f.read()
 
 
+def piece_file() -> bytes:
+    """The SentencePiece model."""
+    return tokenizer_file("piece_bpe_32k.model")
+
+
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Fingerprint of every document and the smallest id among its near copies."""
     groups = simhash.near_duplicates(table(spark, tables, "documents"), SHINGLE_WORDS, FINGERPRINT_BITS_APART)
@@ -113,3 +121,16 @@ def document_perplexity(spark: SparkSession, tables: str) -> DataFrame:
     """Perplexity of every document under a model of good documents, and whether it is usual."""
     good = table(spark, tables, "labels").where("quality = 1")
     return language_model.judge(table(spark, tables, "documents"), good.where(fold("doc_id") != 0), good.where(fold("doc_id") == 0))
+
+
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark text, weighted by how rare the shared words are."""
+    return ranked_search.search(table(spark, tables, "documents"), table(spark, tables, "benchmark"))
+
+
+def documents_in_sequences(spark: SparkSession, tables: str) -> DataFrame:
+    """Where every document goes when all are packed into as few sequences of 4,096 tokens as possible."""
+    pieces = sequence_packing.packed_pieces(
+        table(spark, tables, "documents"), tokenizer_file("word_bpe_49k.json"), LONG_SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    return pieces.select(
+        "doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
