@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slicestat.operators.panes import combine_panes, pane_spec
 from slicestat.operators.windows import WindowSpec, assign_windows, window_start
 
 KEY = ["snssai_sst", "snssai_sd", "dnn", "event"]
@@ -75,7 +76,11 @@ def window_table(records: DataFrame, spec: WindowSpec, key: list[str] = KEY, ass
 
     Columns: key, window_start, window_end, window_duration_seconds,
     sample_count, last_seen, metrics map<string, struct<mean,min,max,std,count>>.
+    Overlapping windows are put together from panes, so that records aren't copied.
     """
+    if not assigned and not spec.tumbling:
+        windows = combine_panes(metric_stats(records, pane_spec(spec), key), spec, key)
+        return nest_stats(windows, spec, [*key, "span"]).drop("span")
     return nest_stats(metric_stats(records, spec, key, assigned), spec, key)
 
 

@@ -24,11 +24,24 @@ def make_messages(spark, values, kafka_ts=None):
 
 
 def record(time, metrics=None, **parts):
-    """A telemetry record made up for tests; ``parts`` replace tags, the event or other fields, None removes one."""
-    tags = {"snssai_" + k if k != "dnn" else k: parts.pop(k, v) for k, v in (("sd", "000001"), ("dnn", "internet"), ("sst", "1"))}
-    fields = {"metrics": {"ul": 10.0} if metrics is None else metrics, "event": parts.pop("event", "PERF_DATA"), **parts}
-    present = {k: v for k, v in fields.items() if k != "event" or v is not None}
-    return {"timestamp": time, **present} | ({} if "tags" in parts else {"tags": {k: v for k, v in tags.items() if v is not None}})
+    """A telemetry record made up for tests: a factory's network with twelve devices.
+
+    ``sst``, ``sd`` and ``dnn`` replace tags, other ``parts`` fields; None removes a tag or the event.
+    """
+    made = {
+        "tags": {"snssai_sst": "3", "snssai_sd": "0000a5", "dnn": "factory"},
+        "event": "NETWORK_PERFORMANCE",
+        "timestamp": time,
+        "metrics": {"active_ues": 12.0} if metrics is None else metrics,
+    }
+    for part, value in parts.items():
+        tag = {"sst": "snssai_sst", "sd": "snssai_sd", "dnn": "dnn"}.get(part)
+        place, name = (made["tags"], tag) if tag else (made, part)
+        if value is None and (tag or part == "event"):
+            del place[name]
+        else:
+            place[name] = value
+    return made
 
 
 def by_window(rows):

@@ -17,13 +17,14 @@ def table(spark, recs, spec):
     return window_table(valid_records(make_messages(spark, recs)), spec)
 
 
-def test_zero_fill_emits_null_statistics(spark):
-    spec = WindowSpec(10)
-    rows = flatten(gaps.zero_fill(table(spark, [record(5)], spec), spec, as_of=20)).orderBy("window_end").collect()
-    assert [(r.window_end, r.sample_count) for r in rows] == [(10, 1), (20, 0)]
-    filled = rows[1]
-    assert filled.metric == "ul" and filled["count"] == 0
-    assert (filled.mean, filled.min, filled.max, filled.std) == (None, None, None, None)
+def test_gaps_between_and_after_windows_have_no_statistics(spark):
+    spec = WindowSpec(45)
+    recs = [record(1330), record(1500, {"speed": 4.0, "note": "text"})]
+    rows = flatten(gaps.zero_fill(table(spark, recs, spec), spec, as_of=1630)).orderBy("window_end").collect()
+    assert [(r.window_end, r.sample_count, r.metric, r["count"]) for r in rows] == [
+        (1350, 1, "active_ues", 1), (1395, 0, "active_ues", 0), (1440, 0, "active_ues", 0), (1485, 0, "active_ues", 0),
+        (1530, 1, "speed", 1), (1575, 0, "speed", 0), (1620, 0, "speed", 0)]
+    assert {(r.mean, r.min, r.max, r.std) for r in rows if not r.sample_count} == {(None,) * 4}
 
 
 def test_skip_emits_nothing_and_no_fill_before_first_record(spark):
@@ -69,17 +70,17 @@ def test_long_gap_is_chunked(spark):
 
 def test_custom_strategy(spark):
     spec = WindowSpec(10)
-    w = table(spark, [record(5), record(6, event="UE_MOBILITY")], spec)
+    w = table(spark, [record(5, event="PERF_DATA"), record(6, event="UE_MOBILITY")], spec)
     out = gaps.custom_fill(w, spec, gaps.perf_data_fill, as_of=20).where("sample_count = 0").collect()
     got = {r.event: sorted(r.metrics) for r in out}
-    assert got == {"PERF_DATA": ["ul"], "UE_MOBILITY": []}
+    assert got == {"PERF_DATA": ["active_ues"], "UE_MOBILITY": []}
 
 
 def test_expired_groups(spark):
     recs = valid_records(make_messages(spark, [record(0), record(10), record(5000), record(5001, event="X"),
                                                record(9000, event="X")]))
     rows = sorted(tuple(r)[3:] for r in gaps.expired_groups(recs, 3600).collect())
-    assert rows == [("PERF_DATA", 10, 3610, 5000), ("PERF_DATA", 5000, 8600, None), ("X", 5001, 8601, 9000)]
+    assert rows == [("NETWORK_PERFORMANCE", 10, 3610, 5000), ("NETWORK_PERFORMANCE", 5000, 8600, None), ("X", 5001, 8601, 9000)]
 
 
 def _filled(rows):
@@ -108,7 +109,7 @@ def test_fill_jobs_match_plain_python(spark, tables):
 
 def test_python_strategy(spark):
     spec = WindowSpec(10)
-    w = table(spark, [record(5), record(6, event="UE_MOBILITY")], spec)
+    w = table(spark, [record(5, event="PERF_DATA"), record(6, event="UE_MOBILITY")], spec)
 
     def only_mobility(batches):
         import pandas as pd

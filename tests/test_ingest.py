@@ -64,10 +64,10 @@ def test_metric_value_types_and_duplicate_keys(spark):
 
 def test_key_coercion_and_exact_text(spark):
     values = [
-        record(5, sst=1, sd=None),
-        record(6, sst="1", sd=None),
-        record(7, dnn="INTERNET", event=None),
-        record(8, dnn=" internet "),
+        record(5, sst=3, sd=None),
+        record(6, sst="3", sd=None),
+        record(7, dnn="FACTORY", event=None),
+        record(8, dnn=" factory "),
         {"tags": {"snssai_sst": "1", "dnn": "x", "snssai_sd": None}, "event": None, "timestamp": 9},
         record(10, sst=None),
         {"tags": {"snssai_sst": "1", "dnn": None}, "timestamp": 11},
@@ -78,12 +78,12 @@ def test_key_coercion_and_exact_text(spark):
     keys = sorted(tuple(r)[4:] for r in recs.slice_keys(recs.valid_records(m)).collect())
     assert keys == sorted(
         [
-            ("1", "", "internet", "PERF_DATA"),
-            ("1", "", "internet", "PERF_DATA"),
-            ("1", "000001", "INTERNET", ""),
-            ("1", "000001", " internet ", "PERF_DATA"),
+            ("3", "", "factory", "NETWORK_PERFORMANCE"),
+            ("3", "", "factory", "NETWORK_PERFORMANCE"),
+            ("3", "0000a5", "FACTORY", ""),
+            ("3", "0000a5", " factory ", "NETWORK_PERFORMANCE"),
             ("1", "", "x", ""),
-            ("", "000001", "0", "PERF_DATA"),
+            ("", "0000a5", "0", "NETWORK_PERFORMANCE"),
         ]
     )
     reasons = sorted(r.reason for r in recs.rejected_records(m).collect())

@@ -80,18 +80,18 @@ def test_validate_rules(spark):
 def test_policy_apply(spark):
     p = pol.load_policy(rules_df(spark, STANDARD))
     out = flatten(pol.policy_apply(windows(spark), p)).collect()
-    sd_hash = hashlib.sha256(b"s1000001").hexdigest()
+    sd_hash = hashlib.sha256(b"s10000a5").hexdigest()
     assert {r.snssai_sd for r in out} == {sd_hash}
     assert {r.dnn for r in out} == {"[REDACTED]"}
     by_sst = {}
     for r in out:
         by_sst.setdefault((r.snssai_sst, r.event), []).append(r)
-    assert set(by_sst) == {("1", "PERF_DATA"), ("2", "PERF_DATA"), ("1", "X")}
-    metrics = {r.metric: r for r in by_sst[("1", "PERF_DATA")]}
+    assert set(by_sst) == {("3", "NETWORK_PERFORMANCE"), ("2", "NETWORK_PERFORMANCE"), ("3", "X")}
+    metrics = {r.metric: r for r in by_sst[("3", "NETWORK_PERFORMANCE")]}
     assert set(metrics) == {"ul", "pdb"}
     assert metrics["pdb"].mean is None and metrics["pdb"]["count"] is None
     assert metrics["ul"].mean == 1.0
-    (only,) = by_sst[("2", "PERF_DATA")]
+    (only,) = by_sst[("2", "NETWORK_PERFORMANCE")]
     assert only.metric is None and only.sample_count == 1
 
 
@@ -115,7 +115,7 @@ def test_precedence_and_equal_tags_stay_separate(spark):
     out = flatten(pol.policy_apply(windows(spark), p)).collect()
     assert {r.dnn for r in out} == {"[REDACTED]"}
     assert {r.event for r in out} == {None}
-    assert {r.snssai_sst for r in out} == {hashlib.sha256(b"1").hexdigest(), hashlib.sha256(b"2").hexdigest()}
+    assert {r.snssai_sst for r in out} == {hashlib.sha256(b"3").hexdigest(), hashlib.sha256(b"2").hexdigest()}
     assert len(out) == flatten(windows(spark)).count()
 
 
