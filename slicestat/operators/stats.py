@@ -12,7 +12,7 @@ whether or not they carry a numeric metric.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -65,6 +65,28 @@ def metric_stats(records: DataFrame, spec: WindowSpec, key: list[str] = KEY, ass
     )
 
 
+def merge_stats(parts: DataFrame, key: list[str]) -> DataFrame:
+    """Rows like those of ``metric_stats``, computed over parts of the data, as one row per ``key`` and metric.
+
+    Each part's mean is compared with the common one, so large values with a small spread keep their precision.
+    """
+    same = Window.partitionBy(*key, "metric")
+    values = F.when(F.col("count") > 0, F.col("count"))
+    mean = F.sum(F.col("mean") * values).over(same) / F.sum(values).over(same)
+    apart = F.col("mean") - F.col("common")
+    squares = F.coalesce(F.col("std") * F.col("std") * (F.col("count") - 1), F.lit(0.0)) + apart * apart * F.col("count")
+    count = F.sum("count")
+    return parts.withColumn("common", mean).groupBy(*key, "metric").agg(
+        F.sum("rows").alias("rows"),
+        count.alias("count"),
+        F.max("common").alias("mean"),
+        F.min("min").alias("min"),
+        F.max("max").alias("max"),
+        F.when(count > 1, F.sqrt(F.sum(squares) / (count - 1))).alias("std"),
+        F.max("last_seen").alias("last_seen"),
+    )
+
+
 def stats_struct(mean: Column, mn: Column, mx: Column, std: Column, count: Column) -> Column:
     return F.struct(
         mean.alias("mean"), mn.alias("min"), mx.alias("max"), std.alias("std"), count.cast("long").alias("count")

@@ -24,7 +24,7 @@ from slicestat.plans.tables import materialise, stored
 from slicestat.sources import messages as msgs
 from slicestat.sources import published as pub
 from slicestat.sources import records as recs
-from slicestat.streaming import service
+from slicestat.streaming import clocked, service
 
 # Window sizes of the standard reports, in seconds.
 MINUTE, FIVE_MINUTES, HOUR, DAY = 60, 300, 3600, 86400
@@ -554,6 +554,26 @@ def stream_zero_fill_windows(spark, tables):
         spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS, empty="ZERO_FILL", ttl=TTL)
 
 
+#: When the clock of a replay stops: after any time a record can have, and any fill that follows it.
+END_OF_TIME = 4_200_000_000
+
+
+def stream_idle_windows(spark, tables):
+    """The service's windows under its own clock, which goes on after the last message until all groups are silent."""
+    folder = run_folder(spark, "clocked")
+    ticks = os.path.join(folder, "ticks")
+
+    def run_until_used_up() -> None:
+        clocked.start_clocked(
+            service.read_landed(spark, _path(tables, "slice_messages")), clocked.landed_ticks(spark, ticks), folder,
+            os.path.join(folder, "checkpoint"), WindowSpec(MINUTE), LATENESS, TTL, trigger={"availableNow": True}).awaitTermination()
+
+    run_until_used_up()
+    clocked.write_tick(spark, ticks, END_OF_TIME)
+    run_until_used_up()
+    return flatten(service.published_table(spark, folder))
+
+
 def stream_policy_windows(spark, tables):
     """The service's windows after the publisher's policy."""
     return _published_by_service(

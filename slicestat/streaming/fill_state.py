@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 from slicestat.operators.gaps import filled_rows, gap_windows
 from slicestat.operators.stats import BOUNDS, KEY, METRICS_TYPE, STATS_TYPE
 from slicestat.operators.windows import WindowSpec
+from slicestat.streaming.versions import read_before
 
 STATE_SCHEMA = T.StructType(
     [T.StructField(k, T.StringType()) for k in KEY]
@@ -41,39 +42,20 @@ STATE_SCHEMA = T.StructType(
 )
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath, jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def latest_state(spark: SparkSession, state_dir: str, before: int) -> DataFrame:
-    """The newest complete state version with a batch id below ``before`` (empty when none)."""
-    jpath, fs = _hadoop_fs(spark, state_dir)
-    best = None
-    if fs.exists(jpath):
-        for st in fs.listStatus(jpath):
-            name = st.getPath().getName()
-            if name.startswith("batch_id=") and name[9:].isdigit() and int(name[9:]) < before:
-                done = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-                if fs.exists(done) and (best is None or int(name[9:]) > best):
-                    best = int(name[9:])
-    if best is None:
-        return spark.createDataFrame([], STATE_SCHEMA)
-    return spark.read.schema(STATE_SCHEMA).parquet(os.path.join(state_dir, f"batch_id={best}"))
-
-
 def fill_batch(
-    spark: SparkSession, windows: DataFrame, batch_id: int, state_dir: str, spec: WindowSpec, ttl: int | None
+    spark: SparkSession, windows: DataFrame, batch_id: int, state_dir: str, spec: WindowSpec, ttl: int | None,
+    until: int | None = None,
 ) -> DataFrame:
     """This micro-batch's closed windows plus the gap rows they and the state imply.
 
     Writes the next state version as a side effect. ``windows`` has the window
     table columns (with ``last_seen``); the caller keeps it cached, since it is
-    read for the horizon, the gaps and the output.
+    read for the horizon, the gaps and the output. With ``until`` gaps are filled up to that time
+    instead of the largest window end.
     """
-    state = latest_state(spark, state_dir, batch_id)
+    state = read_before(spark, state_dir, batch_id, STATE_SCHEMA)
     prev_as_of = state.agg(F.max("as_of")).scalar()
-    as_of = F.greatest(windows.agg(F.max("window_end")).scalar(), prev_as_of)
+    as_of = F.greatest(windows.agg(F.max("window_end")).scalar(), prev_as_of) if until is None else F.lit(until).cast("long")
     null_stats = F.lit(None).cast(STATS_TYPE)
     carried = state.select(
         *KEY,
