@@ -25,7 +25,8 @@ from slicestat.config import run_folder
 from slicestat.llm.arrays import SubstringHashes, ranges_of_size
 from slicestat.plans.tables import stored
 
-GRAM = 10
+#: Short enough that a text of LEAST_CHARS characters or more shares one, however its edits are spread.
+GRAM = 9
 SEGMENT_CHARS = 100
 LEAST_CHARS = 30
 EDITS = 0.08
@@ -130,9 +131,10 @@ class BenchmarkIndex:
             begins = np.cumsum([_GAP] + [len(parts[i]) + _GAP for i in range(0, len(parts), 2)])
             flat = np.concatenate([gap, *parts, np.zeros(2 * SEGMENT_CHARS, np.uint32)])
             for segment, start, end, edits in zip(*self._regions(flat, present)):
-                row = int(np.searchsorted(begins, start, side="right")) - 1
+                # By the end, as a passage that lacks its first characters seems to begin before its text.
+                row = int(np.searchsorted(begins, end - 1, side="right")) - 1
                 begin = int(begins[row])
-                out[a + row].append({"item": int(self.items[segment]), "start": max(0, int(start) - begin), "end": int(end) - begin, "edits": int(edits)})
+                out[a + row].append({"item": int(self.items[segment]), "start": max(0, int(start) - begin), "end": min(int(end) - begin, len(texts[a + row])), "edits": int(edits)})
             for row, item, start, end in self._short_places(flat, begins):
                 out[a + row].append({"item": item, "start": start, "end": end, "edits": 0})
         return [self._best(found) for found in out]
@@ -201,8 +203,8 @@ class BenchmarkIndex:
         return segment[good], (end - self.lengths[segment])[good], end[good], edits[good]
 
 
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``docs`` with a column ``leaks``: benchmark items whose text recurs in the whole document.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, name: str = "leaks") -> DataFrame:
+    """``docs`` with a column ``name``: benchmark items whose text recurs in the whole document.
 
     ``docs`` needs text, ``benchmark`` item_id and text; a null text has no matches, and an
     empty benchmark gives empty arrays. An item counts when one of its segments (100 characters, or
@@ -220,7 +222,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return _matcher(BenchmarkIndex.build([(r.item_id, r.text) for r in rows]))("text")
 
     if blocks == 1:
-        return docs.withColumn("leaks", leaks(0))
+        return docs.withColumn(name, leaks(0))
     folder = run_folder(docs.sparkSession, "leaks")
     digest = F.sha2("text", 256)
     for block in range(blocks):
@@ -232,7 +234,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     in_order = F.transform(by_start, lambda m: F.struct(m["item"], m["start"], m["end"], m["edits"])).cast(MATCH_TYPE)
     found = stored(found.groupBy("_digest").agg(in_order.alias("_leaks")))
     joined = docs.join(found, digest == F.col("_digest"), "left")
-    return joined.withColumn("leaks", F.coalesce("_leaks", F.array().cast(MATCH_TYPE))).drop("_digest", "_leaks")
+    return joined.withColumn(name, F.coalesce("_leaks", F.array().cast(MATCH_TYPE))).drop("_digest", "_leaks")
 
 
 def _matcher(index: BenchmarkIndex):

@@ -24,9 +24,9 @@ from slicestat.llm.arrays import flat_ranges, ranges_of_size
 SPACE = "▁"
 _NO_PAIR = np.int64(1 << 40)
 _SYMBOLS = 1 << 22
-_BATCH_CHARS = 1 << 21
+_BATCH_CHARS = 1 << 20
 #: Encoded units are kept for later batches until there are more than these.
-_KEPT_UNITS = 300_000
+_KEPT_UNITS = 200_000
 
 
 class PieceModel:
@@ -202,3 +202,15 @@ def decode(ids: Column | str, model: bytes) -> Column:
         return pd.Series([piece_model(model).decode(r) for r in rows], dtype=object)
 
     return of(ids)
+
+
+def encode_and_decode(text: Column | str, model: bytes) -> Column:
+    """Token ids of a text and the text they stand for, as struct<ids, text>."""
+
+    @F.pandas_udf("ids array<int>, text string")
+    def of(texts: pd.Series) -> pd.DataFrame:
+        machine = piece_model(model)
+        ids = machine.encode(list(texts))
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series(map(machine.decode, ids), dtype=object)})
+
+    return of(text)

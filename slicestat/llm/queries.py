@@ -83,12 +83,11 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
-    model = piece_file()
-    ids = table(spark, tables, "documents").select("doc_id", pieces.encode("text", model).alias("ids"))
-    return ids.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2(pieces.decode("ids", model), 256).alias("decoded_sha256"))
+    coded = table(spark, tables, "documents").select("doc_id", pieces.encode_and_decode("text", piece_file()).alias("coded"))
+    ids = F.col("coded.ids")
+    return coded.select(
+        "doc_id", F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256).alias("ids_sha256"), F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def document_quality(spark: SparkSession, tables: str) -> DataFrame:

@@ -12,7 +12,7 @@ import os
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pandas as pd
@@ -26,8 +26,9 @@ from slicestat.llm.configurations import Plan, pack
 from slicestat.plans.tables import stored
 
 _BATCH_CHARS = 1 << 21
+_WORDS_AT_ONCE = 10_000
 #: Encoded words are kept for later batches until there are more than these.
-_KEPT_WORDS = 600_000
+_KEPT_WORDS = 500_000
 
 
 class WordEncoder:
@@ -54,10 +55,13 @@ class WordEncoder:
             for text in texts[a:b]:
                 words = text.replace("\n", " ").split(" ") if text else []
                 rows.append(np.fromiter(map(known.__getitem__, words), np.int64, len(words)))
-            fresh = self.tokenizer.encode_batch_fast(list(islice(known, before, None)), add_special_tokens=False)
-            ids = [e.ids for e in fresh]
-            self._ids = np.concatenate([self._ids, *(np.array(i, np.int32) for i in ids)])
-            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum([len(i) for i in ids], dtype=np.int64)])
+            fresh, ids, lengths = islice(known, before, None), [self._ids], []
+            while words := list(islice(fresh, _WORDS_AT_ONCE)):
+                found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+                lengths += map(len, found)
+                ids.append(np.fromiter(chain.from_iterable(found), np.int32))
+            self._ids = np.concatenate(ids)
+            self._starts = np.concatenate([self._starts, self._starts[-1] + np.cumsum(lengths, dtype=np.int64)])
             for row in rows:
                 starts = self._starts[row]
                 yield self._ids[flat_ranges(starts, self._starts[row + 1] - starts)]
