@@ -31,22 +31,23 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, tables: str) -> DataF
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Keep documents that repeat no benchmark text."""
-    found = decontaminate.benchmark_matches(docs, queries.table(spark, tables, "benchmark"))
-    return found.where(F.size("leaks") == 0).select(docs.columns)
+    found = decontaminate.benchmark_matches(docs, queries.table(spark, tables, "benchmark"), "_found")
+    return found.where(F.size("_found") == 0).drop("_found")
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Mask secrets in the texts; every document stays."""
     clean = docs.withColumn("text", secret_scan.redact("text"))
+    if "n_chars" not in docs.columns:
+        return clean
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
-    model = queries.piece_file()
-    tokens = docs.select("doc_id", "lang", "source", "text", pieces.encode("text", model).alias("ids"))
-    exact = pieces.decode("ids", model) == F.coalesce("text", F.lit(""))
-    return tokens.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"), exact.alias("exact"))
+    coded = docs.withColumn("coded", pieces.encode_and_decode("text", queries.piece_file()))
+    exact = F.col("coded.text") == F.coalesce("text", F.lit(""))
+    return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), exact.alias("exact"))
 
 
 STAGES = [
