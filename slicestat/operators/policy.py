@@ -259,3 +259,23 @@ def apply_by_source(windows: DataFrame, rules: DataFrame, source: str, key: list
     masked = F.transform_values(kept, lambda k, v: F.when(listed("redact_metric", k), null_stats).otherwise(v))
     changed = {name: tag(name) for name in key} | {"metrics": masked.cast(METRICS_TYPE)}
     return ruled.select(*[changed.get(c, F.col(c)).alias(c) for c in windows.columns])
+
+
+def apply_in_force(windows: DataFrame, rules: DataFrame, source: str = DEFAULT_SOURCE, key: list[str] = KEY) -> DataFrame:
+    """``policy_apply`` where each window is judged by the rules in force when it ends.
+
+    ``rules`` has a column ``in_force_from`` (timestamp) beside those of a policy. The times at which rules come into
+    force part the windows into periods, and each period has a policy of its own. Raises ``InvalidPolicy`` as soon
+    as an invalid rule would judge a window.
+    """
+    since = F.ceil(F.unix_micros("in_force_from") / 1_000_000)
+    bound = rules.where(binds(source)).withColumn("since", since)
+    latest = windows.agg(F.max("window_end")).scalar()
+    wrong = bound.withColumn("reason", rule_reason()).where(F.col("reason").isNotNull() & (F.col("since") <= latest))
+    if found := wrong.select("rule_id", "reason").orderBy("rule_id").limit(10).collect():
+        raise InvalidPolicy(f"invalid rules are in force for {source!r}: {[tuple(r) for r in found]}")
+    changes = F.coalesce(bound.agg(F.collect_set("since")).scalar(), F.array().cast("array<bigint>"))
+    period = F.array_max(F.filter(changes, lambda c: c <= F.col("window_end"))).cast("string")
+    periods = F.transform(F.filter(changes, lambda c: c >= F.col("since")), lambda c: c.cast("string"))
+    by_period = bound.withColumn("source_id", F.explode(periods))
+    return apply_by_source(windows.withColumn("period", period), by_period, "period", key).drop("period")

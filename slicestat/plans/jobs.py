@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicestat.config import configure, run_folder
-from slicestat.operators import gaps, lateness, policy, stats
+from slicestat.operators import context, gaps, lateness, percentiles, policy, sessions, stats, totals
 from slicestat.operators.stats import KEY, LONG_COLUMNS, flatten, window_table
 from slicestat.operators.windows import WindowSpec
 from slicestat.plans import deployments, history, settings
@@ -24,7 +24,7 @@ from slicestat.plans.tables import materialise, stored
 from slicestat.sources import messages as msgs
 from slicestat.sources import published as pub
 from slicestat.sources import records as recs
-from slicestat.streaming import clocked, service
+from slicestat.streaming import clocked, service, versions
 
 # Window sizes of the standard reports, in seconds.
 MINUTE, FIVE_MINUTES, HOUR, DAY = 60, 300, 3600, 86400
@@ -228,6 +228,38 @@ def run_multi_resolution(spark, tables, out_dir: str, sizes: tuple[int, ...] = (
         stats.encode_windows(window_table(decoded, WindowSpec(s))).write.parquet(os.path.join(out_dir, f"size={s}"))
 
 
+def metric_percentiles(spark, tables):
+    """Median, 95th and 99th percentile of each metric per slice group, hour and day, from summaries of minutes."""
+    minutes = stored(percentiles.metric_summaries(records(spark, tables), MINUTE))
+    hours, days = (percentiles.percentiles(percentiles.merged_summaries(minutes, size), size) for size in (HOUR, DAY))
+    return hours.unionByName(days)
+
+
+def slice_totals(spark, tables):
+    """Daily statistics for every combination of slice tags, from a single group up to the whole network."""
+    return flatten(totals.slice_totals(records(spark, tables), WindowSpec(DAY)))
+
+
+def busiest_slices(spark, tables):
+    """The ten slices that report most in each hour, with their share of all records."""
+    return totals.busiest_slices(records(spark, tables), WindowSpec(HOUR), 10)
+
+
+def qos_with_load(spark, tables):
+    """Each quality-of-service report beside the latest known load of its slice at that time."""
+    value = lambda name: F.try_element_at("metrics", F.lit(name))
+    quality, load = value("qos_flow_retain_pct"), value("gnb_load_pct")
+    wanted = ((F.col("event") == "QOS_SUSTAINABILITY") & quality.isNotNull()) | ((F.col("event") == "NETWORK_PERFORMANCE") & load.isNotNull())
+    found = stored(records(spark, tables).where(wanted).select(
+        *recs.RECORD_ID, *sessions.SLICE, "event", "event_time", quality.alias("qos_flow_retain_pct"), load.alias("gnb_load_pct")))
+    reports = found.where("event = 'NETWORK_PERFORMANCE'")
+    qos = found.where("event = 'QOS_SUSTAINABILITY'").select("msg_id", "record_index", *sessions.SLICE, "event_time", "qos_flow_retain_pct")
+    joined = context.latest_before(
+        qos, reports, sessions.SLICE, ["kafka_partition", "kafka_offset", "msg_id", "record_index"],
+        F.struct(F.col("event_time").alias("load_time"), "gnb_load_pct"))
+    return joined.select(*qos.columns, "latest.load_time", "latest.gnb_load_pct")
+
+
 # ---- window shapes ----------------------------------------------------------------------------
 
 
@@ -580,6 +612,31 @@ def stream_policy_windows(spark, tables):
         spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS, policy=default_policy(spark, tables))
 
 
+def stream_deduplicated_windows(spark, tables):
+    """The service's windows with re-sent messages counted once."""
+    return _published_by_service(spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS, deduplicate=True)
+
+
+#: Silence, in seconds, that ends a slice's session.
+SESSION_GAP = 3600
+
+
+def stream_slice_sessions(spark, tables):
+    """When each slice was active: periods of reporting parted by more than an hour of silence."""
+    folder = run_folder(spark, "sessions")
+    table = os.path.join(folder, "table")
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        known = versions.read_before(spark, table, batch_id, sessions.SESSION_SCHEMA)
+        fresh = sessions.as_sessions(recs.valid_records(batch), SESSION_GAP)
+        versions.write_version(sessions.join_sessions(known.unionByName(fresh), SESSION_GAP), table, batch_id)
+
+    topic = service.read_landed(spark, _path(tables, "slice_messages"))
+    sink = topic.writeStream.foreachBatch(add).option("checkpointLocation", os.path.join(folder, "checkpoint"))
+    sink.trigger(availableNow=True).start().awaitTermination()
+    return versions.read_newest(spark, table, sessions.SESSION_SCHEMA)
+
+
 def window_callback(spark, tables):
     """The window records the service hands to a callback, which here keeps them in a table."""
     handed = os.path.join(run_folder(spark, "callback"), "windows")

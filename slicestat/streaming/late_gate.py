@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from slicestat.operators.windows import WindowSpec, assign_windows
+from slicestat.streaming.versions import read_before, write_version
 
 MICROS = 1_000_000
 
@@ -48,6 +49,7 @@ KEPT_SCHEMA = T.StructType(
     ]
 )
 MARKS_SCHEMA = "step bigint, max_us bigint"
+SEEN_SCHEMA = "digest string, last_end bigint"
 RECORD_COLUMNS = [f.name for f in KEPT_SCHEMA.fields if f.name not in ("window_end", "batch_id")]
 
 
@@ -95,14 +97,37 @@ def _keep_once(kept: DataFrame, gate_dir: str, batch_id: int) -> None:
         raise OSError(f"could not move {aside} to {target}")
 
 
+def _first_copies(records: DataFrame, seen: DataFrame) -> DataFrame:
+    """Records of the first message with each payload, leaving out payloads in ``seen``."""
+    own = F.struct("kafka_ts", "kafka_partition", "kafka_offset", "msg_id")
+    copies = Window.partitionBy("digest", "record_index").orderBy(own)
+    fresh = records.join(seen.select("digest"), "digest", "left_anti")
+    return fresh.withColumn("copy", F.row_number().over(copies)).where("copy = 1").drop("copy")
+
+
+def _remember(first: DataFrame, seen: DataFrame, spec: WindowSpec, closed: DataFrame) -> DataFrame:
+    """Payloads with a window that may still take records: copies of all others are late anyway."""
+    last = spec.last_end(F.unix_micros("event_time"))
+    fresh = first.groupBy("digest").agg(F.max(last).alias("last_end"))
+    watermark = F.coalesce(closed.agg(F.max("watermark_us")).scalar(), F.lit(0))
+    return fresh.union(seen).where(F.col("last_end") * MICROS > watermark)
+
+
 def gate_batch(
-    batch: DataFrame, batch_id: int, gate_dir: str, late_dir: str, spec: WindowSpec, lateness: int, by_minute: bool = False
+    batch: DataFrame, batch_id: int, gate_dir: str, late_dir: str, spec: WindowSpec, lateness: int, by_minute: bool = False,
+    once: bool = False,
 ) -> None:
-    """Split one micro-batch of valid records into kept contributions and late rows (``late_dir``)."""
+    """Split one micro-batch of valid records into kept contributions and late rows (``late_dir``).
+
+    With ``once``, only the first of all messages with the same payload counts; ``digest`` is the payload's hash.
+    """
     spark = batch.sparkSession
-    marks_dir = os.path.join(gate_dir, "marks")
+    marks_dir, seen_dir = os.path.join(gate_dir, "marks"), os.path.join(gate_dir, "seen")
+    if once:
+        known = read_before(spark, seen_dir, batch_id, SEEN_SCHEMA)
+        batch = _first_copies(batch, known)
     step = F.floor(F.unix_seconds("kafka_ts") / 60) if by_minute else F.lit(batch_id).cast("long")
-    records = batch.select(*RECORD_COLUMNS, step.alias("step")).persist()
+    records = batch.select(*RECORD_COLUMNS, step.alias("step"), *(["digest"] if once else [])).persist()
     try:
         seen = records.select("step", F.unix_micros("event_time").alias("max_us"))
         earlier_marks = _latest_marks(spark, marks_dir, batch_id)
@@ -111,6 +136,8 @@ def gate_batch(
         steps = seen.groupBy("step").agg(F.max("max_us").alias("max_us")).persist()
         before = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
         watermarks = steps.select("step", (F.max("max_us").over(before) - lateness * MICROS).alias("watermark_us"))
+        if once:
+            write_version(_remember(records, known, spec, watermarks), seen_dir, batch_id)
         late = F.coalesce(F.col("window_end") * MICROS <= F.col("watermark_us"), F.lit(False))
         tagged = assign_windows(records, spec).join(watermarks, "step", "left").withColumn("late", late)
         _keep_once(tagged.where(~F.col("late")).select(*RECORD_COLUMNS, "window_end"), gate_dir, batch_id)

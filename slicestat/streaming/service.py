@@ -46,6 +46,11 @@ class ServiceConfig:
     empty: str = "SKIP"
     ttl: int | None = None
     policy: pol.Policy | None = None
+    # The policy rules as they are now, with the column in_force_from. They are read again for every
+    # micro-batch, and each window is judged by those in force when it ends.
+    rules: Callable[[], DataFrame] | None = None
+    # Count messages with the same payload once, however far apart they arrive.
+    deduplicate: bool = False
     # "batch": a record is late once its window ended at or before the watermark in
     # force for its own micro-batch (gated in late_gate); "minute": the same for each minute
     # of broker time, however many a micro-batch holds; "spark": Spark's own filter, which
@@ -57,6 +62,10 @@ class ServiceConfig:
             raise ValueError(f"unknown empty-window strategy {self.empty!r}")
         if self.late_rule not in ("batch", "minute", "spark"):
             raise ValueError(f"unknown late-record rule {self.late_rule!r}")
+        if self.policy is not None and self.rules is not None:
+            raise ValueError("give either a fixed policy or rules that may change")
+        if self.deduplicate and self.late_rule == "spark":
+            raise ValueError("copies are recognised by the gate, which late_rule='spark' leaves out")
         if self.lateness < 0:
             raise ValueError("lateness must be >= 0")
 
@@ -169,10 +178,11 @@ def start_service(
 
         def gate(batch: DataFrame, batch_id: int) -> None:
             late_gate.gate_batch(
-                batch, batch_id, gate_dir, late_dir, config.spec, config.lateness, by_minute=config.late_rule == "minute")
+                batch, batch_id, gate_dir, late_dir, config.spec, config.lateness, by_minute=config.late_rule == "minute",
+                once=config.deduplicate)
 
         gate_query = (
-            valid_records(messages, keep=("kafka_ts",))
+            valid_records(messages.withColumn("digest", F.sha2("value", 256)), keep=("kafka_ts", "digest") if config.deduplicate else ("kafka_ts",))
             .writeStream.foreachBatch(gate)
             .option("checkpointLocation", os.path.join(checkpoint_dir, "gate_query"))
             .trigger(**trigger)
@@ -204,6 +214,8 @@ def start_service(
                 table = fill_state.fill_batch(spark, nested, batch_id, state_dir, config.spec, config.ttl)
             if config.policy is not None:
                 table = pol.policy_apply(table, config.policy)
+            if config.rules is not None:
+                table = pol.apply_in_force(table, config.rules())
             table = table.persist()
             if publish:
                 encoded = encode_windows(table)

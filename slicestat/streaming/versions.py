@@ -20,6 +20,11 @@ def read_before(spark: SparkSession, folder: str, batch_id: int, schema) -> Data
     return spark.createDataFrame([], schema)
 
 
+def read_newest(spark: SparkSession, folder: str, schema) -> DataFrame:
+    """The newest complete version; empty if there is none."""
+    return read_before(spark, folder, 1 << 62, schema)
+
+
 def write_version(table: DataFrame, folder: str, batch_id: int) -> DataFrame:
     """Write the version of a micro-batch and read it back."""
     path = os.path.join(folder, f"batch_id={batch_id}")
