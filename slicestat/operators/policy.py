@@ -275,7 +275,8 @@ def apply_in_force(windows: DataFrame, rules: DataFrame, source: str = DEFAULT_S
     if found := wrong.select("rule_id", "reason").orderBy("rule_id").limit(10).collect():
         raise InvalidPolicy(f"invalid rules are in force for {source!r}: {[tuple(r) for r in found]}")
     changes = F.coalesce(bound.agg(F.collect_set("since")).scalar(), F.array().cast("array<bigint>"))
-    period = F.array_max(F.filter(changes, lambda c: c <= F.col("window_end"))).cast("string")
-    periods = F.transform(F.filter(changes, lambda c: c >= F.col("since")), lambda c: c.cast("string"))
-    by_period = bound.withColumn("source_id", F.explode(periods))
-    return apply_by_source(windows.withColumn("period", period), by_period, "period", key).drop("period")
+    begun = F.array_max(F.filter("changes", lambda c: c <= F.col("window_end"))).cast("string")
+    later = F.transform(F.filter("changes", lambda c: c >= F.col("since")), lambda c: c.cast("string"))
+    windows = windows.withColumn("changes", changes).withColumn("period", begun).drop("changes")
+    by_period = bound.withColumn("changes", changes).withColumn("source_id", F.explode(later))
+    return apply_by_source(windows, by_period, "period", key).drop("period")
