@@ -22,7 +22,7 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from slicestat.llm.arrays import SubstringHashes, ranges_of_size
@@ -136,7 +136,7 @@ def _parse(units: DataFrame, trigger_bytes: int) -> tuple[DataFrame, DataFrame]:
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """Byte ranges to remove from each document: (doc_id, ranges), for documents that have any.
 
-    ``docs`` has doc_id and text. Ranges may overlap. Rows without an id or a text are left out.
+    ``docs`` has doc_id and text. Rows without an id or a text are left out.
     """
     units = docs.where("doc_id is not null and text is not null")
     units = units.select("doc_id", F.lit(0).alias("begin"), F.col("text").cast("binary").alias("text"))
@@ -149,7 +149,17 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         windows.groupBy("trigger", "content").agg(F.min(_place()).alias("first"), F.count("*").alias("n")).where("n > 1"))
     later = windows.join(ranked, ["trigger", "content"]).where(_place() != F.col("first"))
     found.append(later.select("doc_id", "start", (F.col("start") + REPEAT).alias("end")))
-    return stored(reduce(DataFrame.union, found).groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
+    return stored(joined_ranges(reduce(DataFrame.union, found)))
+
+
+def joined_ranges(ranges: DataFrame) -> DataFrame:
+    """Ranges (doc_id, start, end) as one list a document, overlapping and touching ones as one."""
+    by_start = Window.partitionBy("doc_id").orderBy("start")
+    reached = F.max("end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
+    number = F.sum((F.col("start") > F.col("reached")).cast("int")).over(by_start.rowsBetween(Window.unboundedPreceding, 0))
+    joined = ranges.withColumn("reached", reached).withColumn("number", F.coalesce(number, F.lit(0))).groupBy("doc_id", "number")
+    joined = joined.agg(F.min("start").alias("start"), F.max("end").alias("end"))
+    return joined.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("ranges"))
 
 
 def merged(ranges: list[dict] | None) -> list[tuple[int, int]]:

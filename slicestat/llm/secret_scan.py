@@ -9,6 +9,7 @@ class's threshold the string is taken for a secret, unless the allow list knows
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Sequence
 from math import log2
 
@@ -88,7 +89,10 @@ def find_secrets(text: str | None, allowed: re.Pattern) -> list[tuple[str, int,
                     at = candidate.start() + run.start()
                     added.add(("entropy", at + found[0], at + found[1]))
     covered = _merged({("known", s, e) for _, s, e in known})
-    spans = known + [a for a in _merged(added) if not any(s <= a[1] and a[2] <= e for _, s, e in covered)]
+    starts = [s for _, s, _ in covered]
+    # Only the last known span that begins by then can hold an added one.
+    before = lambda start: covered[bisect_right(starts, start) - 1][2] if starts and starts[0] <= start else -1
+    spans = known + [a for a in _merged(added) if before(a[1]) < a[2]]
     return sorted(spans, key=lambda s: (s[1], KINDS.index(s[0])))
 
 

@@ -1,6 +1,6 @@
 import random
 
-from slicestat.llm.repeats import REPEAT, without_repeats
+from slicestat.llm.repeats import REPEAT, joined_ranges, without_repeats
 
 
 def plain(docs):
@@ -46,3 +46,14 @@ def test_periodic_short_and_odd_texts(spark):
 
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_overlapping_ranges_are_joined(spark):
+    rnd = random.Random(2)
+    ranges = [(d, s, s + rnd.randint(1, 30)) for d in range(5) for s in (rnd.randint(0, 400) for _ in range(30))]
+    got = joined_ranges(spark.createDataFrame(ranges, "doc_id long, start int, end int")).collect()
+    for d, found in got:
+        assert {x for r in found for x in range(r.start, r.end)} == {x for i, s, e in ranges if i == d for x in range(s, e)}
+        ends = sorted((r.start, r.end) for r in found)
+        assert all(end < start for (_, end), (start, _) in zip(ends, ends[1:]))
+    assert len(got) == 5
