@@ -10,14 +10,18 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import count, islice
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from slicestat.llm.arrays import flat_ranges, ranges_of_size
 
@@ -204,13 +208,23 @@ def decode(ids: Column | str, model: bytes) -> Column:
     return of(ids)
 
 
-def encode_and_decode(text: Column | str, model: bytes) -> Column:
-    """Token ids of a text and the text they stand for, as struct<ids, text>."""
+def encode_and_decode(docs: DataFrame, model: bytes, name: str = "coded") -> DataFrame:
+    """``docs`` with a column ``name``: the token ids of its text and the text they stand for.
 
-    @F.pandas_udf("ids array<int>, text string")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        machine = piece_model(model)
-        ids = machine.encode(list(texts))
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "text": pd.Series(map(machine.decode, ids), dtype=object)})
+    Works through a few texts at a time, so that memory doesn't depend on how many rows come at once.
+    """
 
-    return of(text)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        machine = piece_model(model)
+        for batch in batches:
+            sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()
+            for a, b in ranges_of_size(sizes, _BATCH_CHARS):
+                part = batch.slice(a, b - a)
+                ids = machine.encode(part["text"].to_pylist())
+                ends = np.cumsum([0, *map(len, ids)], dtype=np.int32)
+                lists = pa.ListArray.from_arrays(ends, np.concatenate(ids))
+                coded = pa.StructArray.from_arrays([lists, pa.array(map(machine.decode, ids), pa.string())], ["ids", "text"])
+                yield pa.RecordBatch.from_arrays([*part.columns, coded], [*part.schema.names, name])
+
+    coded = T.StructType().add("ids", T.ArrayType(T.IntegerType())).add("text", T.StringType())
+    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, coded)]))

@@ -83,7 +83,7 @@ def document_secrets(spark: SparkSession, tables: str) -> DataFrame:
 
 def document_tokens(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of every document's token ids, and the digest of the text they decode to."""
-    coded = table(spark, tables, "documents").select("doc_id", pieces.encode_and_decode("text", piece_file()).alias("coded"))
+    coded = pieces.encode_and_decode(table(spark, tables, "documents").select("doc_id", "text"), piece_file())
     ids = F.col("coded.ids")
     return coded.select(
         "doc_id", F.size(ids).cast("long").alias("n_tokens"),

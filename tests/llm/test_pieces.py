@@ -38,5 +38,5 @@ def test_columns(spark, model):
     assert tokens.where(pieces.decode("t", model) != tokens.text).count() == 0
     assert sorted(len(r.t) for r in tokens.collect())[:2] == [0, 0]
     assert df.limit(0).select(pieces.encode("text", model)).count() == 0
-    both = df.select("text", pieces.encode("text", model).alias("t"), pieces.encode_and_decode("text", model).alias("both"))
+    both = pieces.encode_and_decode(df, model, "both").withColumn("t", pieces.encode("text", model))
     assert both.where("both.ids = t and both.text = coalesce(text, '')").count() == len(rows)
