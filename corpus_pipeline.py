@@ -45,7 +45,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> DataFra
 
 def tokenise(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its exact text."""
-    coded = docs.withColumn("coded", pieces.encode_and_decode("text", queries.piece_file()))
+    coded = pieces.encode_and_decode(docs.select("doc_id", "lang", "source", "text"), queries.piece_file())
     exact = F.col("coded.text") == F.coalesce("text", F.lit(""))
     return coded.select("doc_id", "lang", "source", "coded.ids", F.size("coded.ids").alias("n_tokens"), exact.alias("exact"))
 
