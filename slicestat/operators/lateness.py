@@ -1,4 +1,4 @@
-"""How many records each allowed lateness would lose."""
+"""What lateness costs: records lost at each setting, and the repair of windows that lost some."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from slicestat.operators.stats import KEY, window_table
 from slicestat.operators.windows import MICROS, WindowSpec, assign_windows
 from slicestat.plans.tables import stored
 
@@ -52,3 +53,14 @@ def lateness_curve(records: DataFrame, spec: WindowSpec) -> DataFrame:
     lost = F.coalesce("earlier", F.lit(0)) + F.coalesce("earlier_blocks", F.lit(0))
     return _over_earlier(steps, "margin", _SECONDS_AN_HOUR, "n", F.sum, descending=True).select(
         (F.col("margin") + 1).alias("lateness"), lost.alias("lost"), total.scalar().alias("records"))
+
+
+def corrected_windows(records: DataFrame, late: DataFrame, spec: WindowSpec) -> DataFrame:
+    """Complete statistics of every window that lost records as late.
+
+    ``late`` has the group key and window_end of each lost record. The window table gains ``lost``, their
+    number, and ``published``: whether any record was left, so that the window had been published.
+    Windows are aggregated before the join, so no record is moved for it.
+    """
+    lost = late.groupBy(*KEY, "window_end").agg(F.count("*").alias("lost"))
+    return window_table(records, spec).join(lost, [*KEY, "window_end"]).withColumn("published", F.col("lost") < F.col("sample_count"))

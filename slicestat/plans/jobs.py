@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slicestat.config import configure, run_folder
-from slicestat.operators import context, gaps, lateness, percentiles, policy, sessions, stats, totals
+from slicestat.operators import alerts, context, gaps, lateness, percentiles, policy, sessions, stats, totals
 from slicestat.operators.stats import KEY, LONG_COLUMNS, flatten, window_table
 from slicestat.operators.windows import WindowSpec
-from slicestat.plans import deployments, history, settings
+from slicestat.plans import daily_load, deployments, history, settings
 from slicestat.plans.tables import materialise, stored
 from slicestat.sources import messages as msgs
 from slicestat.sources import published as pub
 from slicestat.sources import records as recs
-from slicestat.streaming import clocked, service, versions
+from slicestat.streaming import clocked, handovers, service, versions
 
 # Window sizes of the standard reports, in seconds.
 MINUTE, FIVE_MINUTES, HOUR, DAY = 60, 300, 3600, 86400
@@ -260,6 +260,15 @@ def qos_with_load(spark, tables):
     return joined.select(*qos.columns, "latest.load_time", "latest.gnb_load_pct")
 
 
+#: Alerts compare an hour with this many seconds before it.
+ALERT_REACH = DAY
+
+
+def slice_metric_alerts(spark, tables):
+    """Hours in which a metric of a slice group leaves the level of the 24 hours before."""
+    return alerts.level_alerts(hourly_slice_windows(spark, tables), HOUR, ALERT_REACH)
+
+
 # ---- window shapes ----------------------------------------------------------------------------
 
 
@@ -470,6 +479,15 @@ def run_backfill(spark, tables, out_dir: str, start: int = BACKFILL_START) -> st
     return folder
 
 
+def load_slice_days(spark, tables):
+    """The log of loading every landed day into records, rejects and minute windows."""
+    folder = run_folder(spark, "load")
+    landed = messages(spark, tables)
+    for day in daily_load.landed_days(landed):
+        daily_load.load_day(landed, day, folder, WindowSpec(MINUTE))
+    return daily_load.read_log(spark, folder)
+
+
 # ---- published output --------------------------------------------------------------------------
 
 
@@ -580,6 +598,16 @@ def late_records(spark, tables):
     return service.read_late(spark, run_service(spark, tables, spec=WindowSpec(MINUTE), lateness=LATENESS))
 
 
+def correct_late_windows(spark, tables):
+    """Complete statistics of the windows in which the service lost late records, published anew."""
+    spec = WindowSpec(MINUTE)
+    folder = run_service(spark, tables, spec=spec, lateness=LATENESS)
+    late = service.read_late(spark, folder, keep=tuple(KEY))
+    corrected = stored(lateness.corrected_windows(records(spark, tables), late, spec))
+    stats.encode_windows(corrected).write.parquet(os.path.join(folder, "corrected"))
+    return flatten(corrected, extra=("lost", "published"))
+
+
 def stream_zero_fill_windows(spark, tables):
     """The service's windows with zero-fill and a one-hour group TTL."""
     return _published_by_service(
@@ -637,6 +665,16 @@ def stream_slice_sessions(spark, tables):
     return versions.read_newest(spark, table, sessions.SESSION_SCHEMA)
 
 
+def stream_handover_impact(spark, tables):
+    """Mean downlink rate of a slice in the five minutes before and after each handover report."""
+    folder = run_folder(spark, "handovers")
+    topic = service.read_landed(spark, _path(tables, "slice_messages"))
+    handovers.start_handover_impact(
+        topic, folder, os.path.join(folder, "checkpoint"), WindowSpec(MINUTE), LATENESS, by_minute=True,
+        trigger={"availableNow": True}).awaitTermination()
+    return handovers.read_impact(spark, folder)
+
+
 def window_callback(spark, tables):
     """The window records the service hands to a callback, which here keeps them in a table."""
     handed = os.path.join(run_folder(spark, "callback"), "windows")

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from slicestat.operators.stats import KEY
 from slicestat.operators.windows import WindowSpec, assign_windows
 from slicestat.streaming.versions import read_before, write_version
 
@@ -50,6 +51,7 @@ KEPT_SCHEMA = T.StructType(
 )
 MARKS_SCHEMA = "step bigint, max_us bigint"
 SEEN_SCHEMA = "digest string, last_end bigint"
+LATE_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "record_index", "event_time", "window_end", "watermark"]
 RECORD_COLUMNS = [f.name for f in KEPT_SCHEMA.fields if f.name not in ("window_end", "batch_id")]
 
 
@@ -143,7 +145,7 @@ def gate_batch(
         _keep_once(tagged.where(~F.col("late")).select(*RECORD_COLUMNS, "window_end"), gate_dir, batch_id)
         tagged.where("late").select(
             "msg_id", "kafka_partition", "kafka_offset", "record_index", "event_time", "window_end",
-            (F.col("watermark_us") / float(MICROS)).alias("watermark"),
+            (F.col("watermark_us") / float(MICROS)).alias("watermark"), *KEY,
         ).write.mode("overwrite").parquet(os.path.join(late_dir, f"batch_id={batch_id}"))
         newest = steps.agg(F.max("step")).first()[0]
         # A later micro-batch may go on with the newest step, so that one is kept apart from all before.
@@ -162,3 +164,16 @@ def read_kept(spark: SparkSession, gate_dir: str, files_per_trigger: int | None
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
+
+
+def kept_in(spark: SparkSession, gate_dir: str, batch_id: int) -> DataFrame:
+    """The kept contributions of one gated micro-batch."""
+    schema = T.StructType([f for f in KEPT_SCHEMA.fields if f.name != "batch_id"])
+    return spark.read.schema(schema).parquet(os.path.join(gate_dir, "kept", f"batch_id={batch_id}"))
+
+
+def watermark_after(spark: SparkSession, gate_dir: str, batch_id: int, lateness: int) -> int:
+    """The watermark, in microseconds, that a gated micro-batch leaves to the next; 0 before the first record."""
+    marks = _latest_marks(spark, os.path.join(gate_dir, "marks"), batch_id + 1)
+    latest = None if marks is None else marks.agg(F.max("max_us")).first()[0]
+    return 0 if latest is None else latest - lateness * MICROS

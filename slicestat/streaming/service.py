@@ -244,9 +244,12 @@ def _complete(spark: SparkSession, folder: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
-def read_late(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Records a service run dropped as late: the window each missed and the watermark that closed it."""
-    return spark.read.parquet(os.path.join(out_dir, "late")).drop("batch_id")
+def read_late(spark: SparkSession, out_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Records a service run dropped as late: the window each missed and the watermark that closed it.
+
+    ``keep`` may name parts of the group key to add.
+    """
+    return spark.read.parquet(os.path.join(out_dir, "late")).select(*late_gate.LATE_COLUMNS, *keep)
 
 
 def read_published(spark: SparkSession, out_dir: str) -> DataFrame:
