@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slicestat.llm.arrays import SubstringHashes, ranges_of_size
-from slicestat.plans.tables import materialise
 
 TERM_BITS = 20
 PREFIX_BYTES = 5
 SAMPLE_ROWS = 20_000
-TERMS = 2_048
+#: A term whose labels are this far from chance (chi-squared) has a quarter of the greatest value.
+TELLING_EXCESS = 10.0
 UNTAUGHT_SCORE = 0.01
 _BATCH_BYTES = 1 << 21
 
@@ -82,49 +82,59 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def fit_machine(
     rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, terms: np.ndarray,
-    factors: int = 4, steps: int = 150, rate: float = 0.05, penalty: float = 1e-5, positive_weight: float = 3.0,
+    factors: int = 4, passes: int = 10, batch: int = 64, rate: float = 0.1, penalty: float = 1e-5, positive_weight: float = 3.0,
 ) -> FactorizationMachine:
-    """Logistic loss with an L2 penalty, minimised by Adam over the whole sample.
+    """Logistic loss with an L2 penalty, minimised by Adagrad over small batches of the sample.
 
-    Where nothing can be learnt, as no text has a term or none is labelled harmless, every text
-    scores UNTAUGHT_SCORE.
+    (``rows``, ``columns``) are sorted pairs of a text and an entry of ``terms``. Every term takes part, with a
+    value between 0 and 1 that grows with how unevenly the labels share it; without it the many rare terms
+    would be learnt by heart. Where nothing can be learnt, as no text has a term or none is labelled
+    harmless, every text scores UNTAUGHT_SCORE.
     """
     if not len(rows) or labels.all():
         bias = float(np.log(UNTAUGHT_SCORE / (1 - UNTAUGHT_SCORE)))
         return FactorizationMachine(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, factors)))
-    n, width = len(labels), len(terms)
+    n, width, rng = len(labels), len(terms), np.random.default_rng(7)
     share = (labels.sum() + 0.5) / (n + 1)
+    expected = np.bincount(columns, minlength=width) * labels.mean()
+    excess = (np.bincount(columns, labels[rows], width) - expected) ** 2 / (expected + 0.5)
+    values = (excess / (excess + TELLING_EXCESS)) ** 2
     weight = np.where(labels > 0, positive_weight, 1.0)
-    parameters = np.zeros((width + 1, factors + 1))
-    parameters[:width, 1:] = np.random.default_rng(7).normal(0, 0.05, (width, factors))
-    parameters[width, 0] = np.log(share / (1 - share))
-    first, second = np.zeros_like(parameters), np.zeros_like(parameters)
-    for step in range(1, steps + 1):
-        machine = FactorizationMachine(terms, parameters[width, 0], parameters[:width, 0], parameters[:width, 1:])
-        error = (_sigmoid(machine._raw(rows, columns, n)) - labels) * weight / n
-        gradient = penalty * parameters
-        gradient[width] = 0
-        gradient[width, 0] = error.sum()
-        at_term = error[rows]
-        total = np.bincount(columns, at_term, width)
-        gradient[:width, 0] += total
-        for f in range(1, factors + 1):
-            v = parameters[:width, f]
-            sums = np.bincount(rows, v[columns], n)
-            gradient[:width, f] += np.bincount(columns, at_term * sums[rows], width) - total * v
-        first = 0.9 * first + 0.1 * gradient
-        second = 0.999 * second + 0.001 * gradient**2
-        parameters = parameters - rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return FactorizationMachine(terms, float(parameters[width, 0]), parameters[:width, 0].copy(), parameters[:width, 1:].copy())
-
-
-def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, terms: int = TERMS) -> FactorizationMachine:
+    # One row a term: its weight, then its vector.
+    parameters = np.column_stack([np.zeros(width), rng.normal(0, 0.01, (width, factors))])
+    squares, bias, bias_squares = np.full_like(parameters, 1e-8), np.log(share / (1 - share)), 1e-8
+    starts = np.searchsorted(rows, np.arange(n + 1))
+    for _ in range(passes):
+        order = rng.permutation(n)
+        for picked in np.split(order, range(batch, n, batch)):
+            counts = starts[picked + 1] - starts[picked]
+            places = np.repeat(starts[picked] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            text = np.repeat(np.arange(len(picked)), counts)
+            found, column = np.unique(columns[places], return_inverse=True)
+            value, own = values[found], parameters[found]
+            machine = FactorizationMachine(found, bias, own[:, 0] * value, own[:, 1:] * value[:, None])
+            error = (_sigmoid(machine._raw(text, column, len(picked))) - labels[picked]) * weight[picked] / len(picked)
+            at_term = error[text]
+            total = np.bincount(column, at_term, len(found))
+            gradient = penalty * own
+            gradient[:, 0] += total * value
+            for f, v in enumerate(machine.vectors.T, 1):
+                sums = np.bincount(text, v[column], len(picked))
+                gradient[:, f] += (np.bincount(column, at_term * sums[text], len(found)) - total * v) * value
+            squares[found] += gradient**2
+            parameters[found] -= rate * gradient / np.sqrt(squares[found])
+            bias_squares += error.sum() ** 2
+            bias -= rate * error.sum() / np.sqrt(bias_squares)
+    return FactorizationMachine(terms, float(bias), parameters[:, 0] * values, parameters[:, 1:] * values[:, None])
+
+
+def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
     """Fit on at most ``sample_rows`` labelled documents, picked by a hash of their id.
 
-    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0, 1 or null: unlabelled).
-    The sample is bounded, so its ids are broadcast and texts are never shuffled. Spark counts
-    terms per label and keeps the ``terms`` most telling ones (chi-squared); only the sample's
-    occurrences of those reach the fit. Without labels every text scores UNTAUGHT_SCORE.
+    ``docs`` has doc_id and text, ``labels`` doc_id and toxic (0, 1 or null: unlabelled). A document that
+    repeats an id counts once for each row. The sample is bounded, so its ids are broadcast and texts are
+    never shuffled; only the hashed terms of its texts reach the fit. Without labels every text scores
+    UNTAUGHT_SCORE.
     """
     picked = (
         labels.where("doc_id is not null and toxic is not null")
@@ -141,27 +151,12 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS, te
             found += np.split(columns.astype(np.int32), np.searchsorted(rows, np.arange(1, b - a)))
         return pd.Series(found)
 
-    sample = materialise(
-        docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id")
-        .select("doc_id", "label", terms_of("text").alias("terms"))
-    )
-    size, positive = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
-    counts = sample.select("label", F.explode("terms").alias("term")).groupBy("term").agg(
-        F.count("*").cast("double").alias("n"), F.sum("label").alias("n1"))
-    expected = F.col("n") * F.lit(positive / max(size, 1))
-    chosen = np.array(sorted(
-        r.term for r in counts.where("n >= 3")
-        .orderBy(F.desc(F.pow(F.col("n1") - expected, 2) / (expected + 0.5)), "term").limit(terms).select("term").collect()
-    ), np.int64)
-
-    @F.pandas_udf("array<int>")
-    def chosen_of(found: pd.Series) -> pd.Series:
-        return found.map(lambda t: np.flatnonzero(np.isin(chosen, t)).astype(np.int32))
-
-    data = sample.select("doc_id", "label", chosen_of("terms").alias("columns")).orderBy("doc_id").toPandas()
-    rows = np.repeat(np.arange(len(data)), [len(c) for c in data["columns"]])
-    columns = np.concatenate([*data["columns"], np.zeros(0, np.int32)]).astype(np.int64)
-    return fit_machine(rows, columns, data["label"].to_numpy(float), chosen)
+    data = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
+        "doc_id", "label", terms_of("text").alias("terms")).toPandas()
+    data = data.sort_values(["doc_id", "label"], kind="stable", ignore_index=True)
+    rows = np.repeat(np.arange(len(data)), [len(t) for t in data["terms"]])
+    terms, columns = np.unique(np.concatenate([*data["terms"], np.zeros(0, np.int32)]).astype(np.int64), return_inverse=True)
+    return fit_machine(rows, columns, data["label"].to_numpy(float), terms)
 
 
 def toxicity(text: Column | str, machine: FactorizationMachine) -> Column:
