@@ -4,13 +4,20 @@ Each record is a gzip member of its own, so an archive can be read from any byte
 its range for the gzip magic, accepts a candidate when it inflates to a WARC header, and owns
 every record that starts inside its range, even if it ends beyond.
 
+Archives of other writers can be read too. Responses and revisits give rows; all other records
+(warcinfo, request, metadata, resource, conversion, continuation) hold no fetched page and are
+passed over.
+
 Archives lie in a folder that all executors share; paths are URIs that pyarrow can open.
 """
 
 from __future__ import annotations
 
 import base64
+import datetime as dt
+import hashlib
 import io
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -28,7 +35,10 @@ MAGIC = b"\x1f\x8b\x08"
 RANGE_BYTES = 32 << 20
 _STEP = 1 << 14
 _ID = "urn:page:"
-RECORD_SCHEMA = "page_id long, record_type string, url string, payload_digest string, refers_to long, payload_bytes long, payload binary"
+PAGE_TYPES = ("response", "revisit")
+RECORD_SCHEMA = (
+    "page_id long, record_type string, url string, payload_digest string, refers_to long, payload_bytes long, payload binary, "
+    "record_id string, refers_to_id string")
 
 
 def with_originals(pages: DataFrame) -> DataFrame:
@@ -46,11 +56,12 @@ def with_originals(pages: DataFrame) -> DataFrame:
     return digested.join(recurring, "digest", "left").withColumn("original_id", original)
 
 
-def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None) -> bytes:
+def _record(page_id: int | None, url: str | None, payload: bytes, digest: str, original: int | None, date: str) -> bytes:
     kind = "response" if original is None else "revisit"
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(payload)
     body = http + (payload if original is None else b"")
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <{_ID}{'' if page_id is None else page_id}>",
+            f"WARC-Date: {date}",
             f"WARC-Payload-Digest: sha1:{base64.b32encode(bytes.fromhex(digest)).decode()}",
             "Content-Type: application/http;msgtype=response", f"Content-Length: {len(body)}"]
     if url is not None:
@@ -64,13 +75,16 @@ def _whole(value: object) -> int | None:
     return None if pd.isna(value) else int(value)
 
 
-def write_archives(pages: DataFrame, folder: str) -> DataFrame:
+def write_archives(pages: DataFrame, folder: str, fetched: dt.datetime | None = None) -> DataFrame:
     """Write one archive per partition of ``pages`` into ``folder``: (path, bytes), one row each.
 
     ``pages`` has page_id, url, html (null: empty), digest and original_id, as from
     ``with_originals``. A task writes under a name of its own and renames at the end, so a
-    repeated task replaces its archive by the same records.
+    repeated task replaces its archive by the same records. Their date is ``fetched``, in UTC, by
+    default the time of this call. Every row gives a record: one that repeats a page_id too, and one
+    without a page_id, which is read back without it.
     """
+    date = f"{fetched or dt.datetime.now(dt.timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         store, root = stores.FileSystem.from_uri(folder)
@@ -81,7 +95,7 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
             for batch in batches:
                 for page_id, url, html, digest, original in zip(*(batch[c] for c in ("page_id", "url", "html", "digest", "original_id"))):
                     pack = zlib.compressobj(wbits=31)
-                    record = _record(_whole(page_id), url, html.encode("utf-8", "replace"), digest, _whole(original))
+                    record = _record(_whole(page_id), url, html.encode("utf-8", "replace"), digest, _whole(original), date)
                     member = pack.compress(record) + pack.flush()
                     out.write(member)
                     size += len(member)
@@ -132,16 +146,44 @@ def members(file: io.BufferedReader, start: int, end: int) -> Iterator[bytes]:
             at = record[1]
 
 
-def parse_record(record: bytes) -> tuple:
-    """One row of RECORD_SCHEMA. A revisit has the length and digest of the payload it stands for."""
+def _fields(head: bytes) -> dict[str, str]:
+    """Header fields after the first line, by lower-case name. Lines that begin with a blank go on with the last."""
+    lines = re.sub("\r\n[ \t]+", " ", head.decode("utf-8", "replace")).split("\r\n")[1:]
+    return {name.strip().lower(): value.strip() for name, colon, value in (line.partition(":") for line in lines) if colon}
+
+
+def _page_number(record_id: str | None) -> int | None:
+    """The page_id in an id that ``write_archives`` made; none in ids of other writers."""
+    number = (record_id or "").removeprefix(_ID)
+    return int(number) if record_id != number and number.removeprefix("-").isdecimal() else None
+
+
+def parse_record(record: bytes) -> tuple | None:
+    """One row of RECORD_SCHEMA, or nothing for a record of another type.
+
+    A revisit has the length and digest of the payload it stands for, as far as its headers give them. The
+    payload of an HTTP response is what follows its header; any other response is payload as a whole. A
+    response without a stated digest gets that of its payload.
+    """
     head, _, body = record.partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    http, _, payload = body[: int(fields["Content-Length"])].partition(b"\r\n\r\n")
-    length = int(dict(line.split(b": ", 1) for line in http.split(b"\r\n")[1:])[b"Content-Length"])
-    number = lambda name: int(text) if (text := fields.get(name, "").removeprefix(f"<{_ID}").removesuffix(">")) else None
-    kind = fields["WARC-Type"]
-    return (number("WARC-Record-ID"), kind, fields.get("WARC-Target-URI"), fields["WARC-Payload-Digest"].removeprefix("sha1:"),
-            number("WARC-Refers-To"), length, payload if kind == "response" else None)
+    fields = _fields(head)
+    kind = fields.get("warc-type", "").lower()
+    if kind not in PAGE_TYPES:
+        return None
+    length = fields.get("content-length", "")
+    payload = body[: int(length)] if length.isdecimal() else body
+    http = {}
+    if payload.startswith(b"HTTP/"):
+        header, _, payload = payload.partition(b"\r\n\r\n")
+        http = _fields(header)
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    if kind == "response":
+        size, digest = len(payload), digest or base64.b32encode(hashlib.sha1(payload).digest()).decode()
+    else:
+        stated = http.get("content-length", "")
+        size, payload = int(stated) if stated.isdecimal() else None, None
+    own, other = (fields[name].strip("<>") if name in fields else None for name in ("warc-record-id", "warc-refers-to"))
+    return _page_number(own), kind, fields.get("warc-target-uri"), digest, _page_number(other), size, payload, own, other
 
 
 def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
@@ -157,7 +199,10 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYT
                 with store.open_input_file(f"{root}/{path}") as raw:
                     rows, size = [], 0
                     for record in members(io.BufferedReader(raw, 1 << 20), start, start + range_bytes):
-                        rows.append(parse_record(record))
+                        row = parse_record(record)
+                        if row is None:
+                            continue
+                        rows.append(row)
                         size += len(record)
                         if size > 8 << 20:
                             yield _frame(rows, names)
@@ -169,4 +214,4 @@ def read_archives(archives: DataFrame, folder: str, range_bytes: int = RANGE_BYT
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
     frame = pd.DataFrame(rows, columns=names, dtype=object)
-    return frame.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "int64"})
+    return frame.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
