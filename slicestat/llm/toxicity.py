@@ -81,38 +81,45 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def fit_machine(
-    rows: np.ndarray, columns: np.ndarray, labels: np.ndarray, terms: np.ndarray,
-    factors: int = 4, passes: int = 10, batch: int = 64, rate: float = 0.1, penalty: float = 1e-5, positive_weight: float = 3.0,
+    columns: np.ndarray, starts: np.ndarray, labels: np.ndarray, terms: np.ndarray,
+    factors: int = 4, passes: int = 8, batch: int = 128, rate: float = 0.1, penalty: float = 1e-5, positive_weight: float = 3.0,
 ) -> FactorizationMachine:
     """Logistic loss with an L2 penalty, minimised by Adagrad over small batches of the sample.
 
-    (``rows``, ``columns``) are sorted pairs of a text and an entry of ``terms``. Every term takes part, with a
-    value between 0 and 1 that grows with how unevenly the labels share it; without it the many rare terms
-    would be learnt by heart. Where nothing can be learnt, as no text has a term or none is labelled
+    Text i has the entries ``columns[starts[i]:starts[i + 1]]`` of ``terms``. Every term takes part, with a value
+    between 0 and 1 that grows with how unevenly the labels share it; without it the many rare terms would be
+    learnt by heart. Where nothing can be learnt, as no text has a term or none is labelled
     harmless, every text scores UNTAUGHT_SCORE.
     """
-    if not len(rows) or labels.all():
+    if not len(columns) or labels.all():
         bias = float(np.log(UNTAUGHT_SCORE / (1 - UNTAUGHT_SCORE)))
-        return FactorizationMachine(np.zeros(0, np.int64), bias, np.zeros(0), np.zeros((0, factors)))
+        return FactorizationMachine(np.zeros(0, np.int32), bias, np.zeros(0), np.zeros((0, factors)))
     n, width, rng = len(labels), len(terms), np.random.default_rng(7)
     share = (labels.sum() + 0.5) / (n + 1)
-    expected = np.bincount(columns, minlength=width) * labels.mean()
-    excess = (np.bincount(columns, labels[rows], width) - expected) ** 2 / (expected + 0.5)
+    count = lambda found: sum(np.bincount(part, minlength=width) for part in np.array_split(found, 32))
+    expected = count(columns) * labels.mean()
+    excess = (count(columns[np.repeat(labels > 0, np.diff(starts))]) - expected) ** 2 / (expected + 0.5)
     values = (excess / (excess + TELLING_EXCESS)) ** 2
     weight = np.where(labels > 0, positive_weight, 1.0)
     # One row a term: its weight, then its vector.
-    parameters = np.column_stack([np.zeros(width), rng.normal(0, 0.01, (width, factors))])
+    parameters = np.zeros((width, factors + 1), np.float32)
+    for f in range(1, factors + 1):
+        parameters[:, f] = rng.normal(0, 0.01, width)
     squares, bias, bias_squares = np.full_like(parameters, 1e-8), np.log(share / (1 - share)), 1e-8
-    starts = np.searchsorted(rows, np.arange(n + 1))
+    place = np.zeros(width, np.int32)
     for _ in range(passes):
         order = rng.permutation(n)
         for picked in np.split(order, range(batch, n, batch)):
             counts = starts[picked + 1] - starts[picked]
             places = np.repeat(starts[picked] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
             text = np.repeat(np.arange(len(picked)), counts)
-            found, column = np.unique(columns[places], return_inverse=True)
+            column = columns[places]
+            place[column] = np.arange(len(column))
+            found = column[place[column] == np.arange(len(column))]
+            place[found] = np.arange(len(found))
+            column = place[column]
             value, own = values[found], parameters[found]
-            machine = FactorizationMachine(found, bias, own[:, 0] * value, own[:, 1:] * value[:, None])
+            machine = FactorizationMachine(found, bias, own[:, 0] * value, np.asfortranarray(own[:, 1:] * value[:, None]))
             error = (_sigmoid(machine._raw(text, column, len(picked))) - labels[picked]) * weight[picked] / len(picked)
             at_term = error[text]
             total = np.bincount(column, at_term, len(found))
@@ -125,7 +132,9 @@ def fit_machine(
             parameters[found] -= rate * gradient / np.sqrt(squares[found])
             bias_squares += error.sum() ** 2
             bias -= rate * error.sum() / np.sqrt(bias_squares)
-    return FactorizationMachine(terms, float(bias), parameters[:, 0] * values, parameters[:, 1:] * values[:, None])
+    del squares
+    parameters *= values[:, None].astype(np.float32)
+    return FactorizationMachine(terms, float(bias), parameters[:, 0], parameters[:, 1:])
 
 
 def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> FactorizationMachine:
@@ -152,11 +161,14 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
         return pd.Series(found)
 
     data = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select(
-        "doc_id", "label", terms_of("text").alias("terms")).toPandas()
-    data = data.sort_values(["doc_id", "label"], kind="stable", ignore_index=True)
-    rows = np.repeat(np.arange(len(data)), [len(t) for t in data["terms"]])
-    terms, columns = np.unique(np.concatenate([*data["terms"], np.zeros(0, np.int32)]).astype(np.int64), return_inverse=True)
-    return fit_machine(rows, columns, data["label"].to_numpy(float), terms)
+        "doc_id", "label", terms_of("text").alias("terms")).toArrow().sort_by([("doc_id", "ascending"), ("label", "ascending")])
+    found = data["terms"].combine_chunks()
+    truth, starts, columns = data["label"].to_numpy(), found.offsets.to_numpy(), found.values.to_numpy()
+    del data, found
+    present = np.zeros(1 << TERM_BITS, bool)
+    present[columns] = True
+    columns = (np.cumsum(present, dtype=np.int32) - 1)[columns]
+    return fit_machine(columns, starts, truth, np.flatnonzero(present).astype(np.int32))
 
 
 def toxicity(text: Column | str, machine: FactorizationMachine) -> Column:
