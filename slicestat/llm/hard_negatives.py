@@ -171,11 +171,14 @@ def _blocks(rows: DataFrame, in_block: int, turn: np.ndarray, number: str, extra
 
 
 def _meet(anchors: DataFrame, rows: DataFrame, size: int, schema: str, compare) -> DataFrame:
-    """Every block of anchors with every block of rows, as equal keys of a grid."""
-    numbers = lambda blocks, name: blocks.agg(F.collect_list(name)).scalar()
+    """Every block of anchors with every block of rows.
+
+    Blocks of anchors are copied to each block of rows, which are larger and stay single. The copies are
+    sorted and shuffled: Spark judges them by the size of one and would broadcast them all through the driver.
+    """
     columns = [c.split()[0] for c in _BLOCK.split(", ")]
-    left = anchors.select("*", F.explode(numbers(rows, "r")).alias("r"))
-    right = rows.select("r", F.explode(numbers(anchors, "a")).alias("a"), *[F.col(c).alias(f"row_{c}") for c in columns])
+    left = anchors.select("*", F.explode(rows.agg(F.collect_list("r")).scalar()).alias("r"))
+    right = rows.select("r", *[F.col(c).alias(f"row_{c}") for c in columns])
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -184,7 +187,7 @@ def _meet(anchors: DataFrame, rows: DataFrame, size: int, schema: str, compare)
                 b = Block.unpack(size, *[cell[f"row_{c}"] for c in columns])
                 yield pd.DataFrame(compare(a, b, cell), columns=[c.split()[0] for c in schema.split(", ")])
 
-    return left.join(right, ["a", "r"]).mapInPandas(run, schema)
+    return left.join(right.hint("merge"), "r").mapInPandas(run, schema)
 
 
 def _first(found: DataFrame, key: list[str], score: str, name: str, most: int) -> DataFrame:

@@ -53,6 +53,14 @@ def test_matches_all_pairs(spark, monkeypatch, size):
     assert sorted(map(tuple, found.collect())) == plain_negatives(rows, 10)
 
 
+def test_blocks_are_not_broadcast(spark):
+    rows = spark.createDataFrame([(i, i % 2, [float(i), 1.0], 0) for i in range(40)], SCHEMA)
+    blocks = lambda name: mining._blocks(mining.usable(rows, 1), 10, rotation(2), name)
+    met = mining._meet(blocks("a"), blocks("r"), 2, "rows long", lambda a, b, _: [(len(a.ids) * len(b.ids),)])
+    assert "Broadcast" not in met._jdf.queryExecution().executedPlan().toString()
+    assert met.agg(F.sum("rows")).first()[0] == 40 * 40
+
+
 def test_large_components(spark):
     rows = [(i, i % 2, [20_000.0 * (i + 1)] * 3 + [7.0 * i]) for i in range(12)]
     found = hard_negatives(spark.createDataFrame([(*r, 0) for r in rows], SCHEMA), F.col("id") % 5 == 0)
