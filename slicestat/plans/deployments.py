@@ -52,9 +52,10 @@ def deployment_windows(records: DataFrame, settings: DataFrame, rules: DataFrame
     ends = windows.groupBy("grid").agg(F.max("window_end").alias("as_of"))
     repeat = F.row_number().over(Window.partitionBy("setting_id").orderBy("grid", "strategy", "ttl", "source"))
     setting = F.struct("setting_id", "repeat", *GRID, "strategy", "ttl", "source", "as_of")
-    named = valid.withColumn("repeat", repeat).join(ends, "grid").select("grid", setting.alias("setting"))
+    named = valid.withColumn("repeat", repeat).join(F.broadcast(ends), "grid").select("grid", setting.alias("setting"))
     key = [*KEY, "setting"]
-    own = windows.join(named, "grid").select(*key, *BOUNDS, "sample_count", "last_seen", "metrics")
+    # There are few grids, so a shuffle by grid would put most windows into a few tasks.
+    own = windows.join(F.broadcast(named), "grid").select(*key, *BOUNDS, "sample_count", "last_seen", "metrics")
     spec = WindowColumns(*[F.col(f"setting.{c}") for c in GRID])
     empty = gaps.gap_windows(
         own.where("setting.strategy = 'ZERO_FILL'"), spec, F.col("setting.as_of"), ttl=F.col("setting.ttl"), key=key)

@@ -3,6 +3,8 @@
 import datetime as dt
 import hashlib
 
+from pyspark.sql import functions as F
+
 from slicestat.operators import policy, stats
 from slicestat.operators.windows import WindowSpec
 from slicestat.plans import deployments, settings
@@ -77,3 +79,24 @@ def test_windows_of_thousands_of_settings_and_rules(spark):
     one = policy.load_policy(rules, source="c0")
     alone = policy.policy_apply(stats.window_table(records, WindowSpec(20)), one).select(plain.columns)
     assert sorted(map(str, plain.collect())) == sorted(map(str, alone.collect()))
+
+
+def test_windows_are_not_shuffled_by_grid(spark):
+    records = spark.createDataFrame(
+        [("1", "", "a", "E", 5, {"up": 1.0})], "snssai_sst string, snssai_sd string, dnn string, event string, t long, metrics map<string,double>"
+    ).withColumn("event_time", F.timestamp_seconds("t"))
+    settings = spark.createDataFrame(
+        [(i, 60 * i, 60, None, "SKIP", None, None, None) for i in (1, 2)],
+        "setting_id long, size long, slide long, start_time long, strategy string, ttl long, source string, reason string")
+    rules = spark.createDataFrame(
+        [], "rule_id bigint, source_id string, sink_id string, action string, effect string, scope string, field string, "
+        "match_value string, salt string, priority int, enabled boolean")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = deployments.deployment_windows(records, settings, rules)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin [grid" not in plan
+        assert out.count() == 3
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
