@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from slicestat.operators.stats import BOUNDS, KEY, METRICS_TYPE, flatten, stats_struct
 from slicestat.operators.windows import WindowSpec, window_start
+from slicestat.plans.tables import stored
 
 # Most gap windows expanded from one array; longer gaps are split into chunks.
 CHUNK = 1024
@@ -215,10 +216,11 @@ def expired_groups(records: DataFrame, ttl: int, key: list[str] = KEY) -> DataFr
     one row per bucket.
     """
     t = F.unix_seconds("event_time")
-    buckets = records.groupBy(*key, F.floor(t / F.lit(ttl)).alias("bucket")).agg(
+    # Stored, since they are read twice and records may be costly to decode.
+    buckets = stored(records.groupBy(*key, F.floor(t / F.lit(ttl)).alias("bucket")).agg(
         F.min(t).alias("first"), F.max(t).alias("last")
-    )
-    as_of = records.agg(F.max(t)).scalar()
+    ))
+    as_of = buckets.agg(F.max("last")).scalar()
     nxt = F.lead("first").over(Window.partitionBy(*key).orderBy("bucket"))
     spans = buckets.select(*key, "last", nxt.alias("revived_at"))
     silent = F.when(F.col("revived_at").isNotNull(), F.col("revived_at") - F.col("last") > F.lit(ttl)).otherwise(

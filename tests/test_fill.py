@@ -83,6 +83,14 @@ def test_expired_groups(spark):
     assert rows == [("NETWORK_PERFORMANCE", 10, 3610, 5000), ("NETWORK_PERFORMANCE", 5000, 8600, None), ("X", 5001, 8601, 9000)]
 
 
+def test_expired_groups_reads_records_once(spark):
+    read = spark.sparkContext.accumulator(0)
+    count = F.udf(lambda event: read.add(1) or event)
+    recs = valid_records(make_messages(spark, [record(0), record(5000)])).where(count("event").isNotNull())
+    assert gaps.expired_groups(recs, 3600).count() == 1
+    assert read.value == 2
+
+
 def _filled(rows):
     out = {}
     for r in rows:
