@@ -7,6 +7,7 @@ import pytest
 from helpers import make_messages, record
 from pyspark.sql import functions as F
 
+from slicestat.functions.time import ISO_BASIC
 from slicestat.plans import jobs
 from slicestat.sources import messages as msgs
 from slicestat.sources import records as recs
@@ -162,3 +163,9 @@ def test_one_json_value_with_space_around_it(spark):
 def test_basic_time_with_a_space(spark):
     rows = [record("20260302 001500"), record("2026-03-02T00:15:00\n")]
     assert [r.msg_id for r in recs.valid_records(make_messages(spark, rows)).collect()] == [0]
+
+
+def test_event_times_are_parsed_once(spark):
+    """Dropping records with unusable times must not parse every time again."""
+    plan = recs.valid_records(make_messages(spark, [record(5)]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(ISO_BASIC) == 1
