@@ -58,7 +58,11 @@ def start_handover_impact(
 
     def add(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        late_gate.gate_batch(batch, batch_id, gate_dir, os.path.join(out_dir, "late"), spec, lateness, by_minute)
+        batch = batch.persist()
+        try:
+            late_gate.gate_batch(batch, batch_id, gate_dir, os.path.join(out_dir, "late"), spec, lateness, by_minute)
+        finally:
+            batch.unpersist()
         kept = late_gate.kept_in(spark, gate_dir, batch_id)
         watermark = late_gate.watermark_after(spark, gate_dir, batch_id, lateness)
         reports = versions.read_before(spark, waiting_dir, batch_id, REPORT_SCHEMA).unionByName(handover_reports(kept))

@@ -121,15 +121,16 @@ def gate_batch(
 ) -> None:
     """Split one micro-batch of valid records into kept contributions and late rows (``late_dir``).
 
+    The caller keeps ``batch`` cached, since it is read for the watermarks, the kept rows and the late ones.
     With ``once``, only the first of all messages with the same payload counts; ``digest`` is the payload's hash.
     """
     spark = batch.sparkSession
     marks_dir, seen_dir = os.path.join(gate_dir, "marks"), os.path.join(gate_dir, "seen")
     if once:
         known = read_before(spark, seen_dir, batch_id, SEEN_SCHEMA)
-        batch = _first_copies(batch, known)
+        batch = first = _first_copies(batch, known).persist()
     step = F.floor(F.unix_seconds("kafka_ts") / 60) if by_minute else F.lit(batch_id).cast("long")
-    records = batch.select(*RECORD_COLUMNS, step.alias("step"), *(["digest"] if once else [])).persist()
+    records = batch.select(*RECORD_COLUMNS, step.alias("step"), *(["digest"] if once else []))
     try:
         seen = records.select("step", F.unix_micros("event_time").alias("max_us"))
         earlier_marks = _latest_marks(spark, marks_dir, batch_id)
@@ -153,7 +154,8 @@ def gate_batch(
         marks.coalesce(1).write.mode("overwrite").parquet(os.path.join(marks_dir, f"batch_id={batch_id}"))
         steps.unpersist()
     finally:
-        records.unpersist()
+        if once:
+            first.unpersist()
 
 
 def read_kept(spark: SparkSession, gate_dir: str, files_per_trigger: int | None = None) -> DataFrame:

@@ -33,7 +33,7 @@ from slicestat.operators import policy as pol
 from slicestat.operators.stats import BOUNDS, KEY, encode_windows, nest_stats, window_records
 from slicestat.operators.windows import WindowSpec
 from slicestat.sources.messages import RAW_SCHEMA, write_kafka
-from slicestat.sources.records import REASONS, rejected_records, valid_records
+from slicestat.sources.records import REASONS, RECORD_ID, checked_records, rejected_records, valid_records
 from slicestat.streaming import fill_state, late_gate
 
 
@@ -146,55 +146,63 @@ def start_service(
     trigger: dict | None = None,
     kafka: tuple[str, str] | None = None,
 ) -> list[StreamingQuery]:
-    """Start the rejects sink and the window sink; returns both queries.
+    """Start the query that sorts out rejects and late records, and the window sink; returns both.
 
     ``messages`` is a streaming DataFrame with the raw schema. Windows are
     written as JSON messages to ``out_dir/windows/batch_id=<n>`` and rejects
     to ``out_dir/rejected`` (per micro-batch counts by reason appear in the
-    rejects query's progress as observed metrics ``rejects``); late records go
+    first query's progress as observed metrics ``rejects``); late records go
     to ``out_dir/late``. With ``kafka=(servers, topic)`` the messages are also
     produced to that topic (at least once). ``handler(window_records,
     batch_id)`` receives each micro-batch's windows; by default they are
     printed, and ``handler=None`` turns that off.
     """
     trigger = trigger or {"processingTime": "0 seconds"}
-    counts = [F.count(F.lit(1)).alias("rejected")] + [
+    counts = [F.count("reason").alias("rejected")] + [
         F.count(F.when(F.col("reason") == F.lit(r), F.lit(1))).alias(r) for r in REASONS
     ]
-    rejects = (
-        rejected_records(messages, keep=("kafka_ts",))
-        .observe("rejects", *counts)
-        .writeStream.format("parquet")
-        .option("path", os.path.join(out_dir, "rejected"))
-        .option("checkpointLocation", os.path.join(checkpoint_dir, "rejected"))
-        .outputMode("append")
-        .trigger(**trigger)
-        .start()
-    )
-    started = [rejects]
+    reject_dir = os.path.join(out_dir, "rejected")
     if config.late_rule != "spark":
         gate_dir = os.path.join(checkpoint_dir, "gate")
         late_dir = os.path.join(out_dir, "late")
 
         def gate(batch: DataFrame, batch_id: int) -> None:
-            late_gate.gate_batch(
-                batch, batch_id, gate_dir, late_dir, config.spec, config.lateness, by_minute=config.late_rule == "minute",
-                once=config.deduplicate)
-
-        gate_query = (
-            valid_records(messages.withColumn("digest", F.sha2("value", 256)), keep=("kafka_ts", "digest") if config.deduplicate else ("kafka_ts",))
+            # Rejects and records come from one decoding of the messages.
+            batch = batch.persist()
+            try:
+                rejected = batch.where("reason is not null").select(*RECORD_ID, "reason", "kafka_ts")
+                rejected.write.mode("overwrite").parquet(os.path.join(reject_dir, f"batch_id={batch_id}"))
+                late_gate.gate_batch(
+                    batch.where("reason is null"), batch_id, gate_dir, late_dir, config.spec, config.lateness,
+                    by_minute=config.late_rule == "minute", once=config.deduplicate)
+            finally:
+                batch.unpersist()
+
+        keep = ("kafka_ts", "digest") if config.deduplicate else ("kafka_ts",)
+        first = (
+            checked_records(messages.withColumn("digest", F.sha2("value", 256)), keep)
+            .observe("rejects", *counts)
             .writeStream.foreachBatch(gate)
             .option("checkpointLocation", os.path.join(checkpoint_dir, "gate_query"))
             .trigger(**trigger)
             .start()
         )
-        started.append(gate_query)
         if "availableNow" in trigger or "once" in trigger:
             # A bounded run aggregates what the gate wrote, so the gate finishes first.
-            gate_query.awaitTermination()
+            first.awaitTermination()
         kept = late_gate.read_kept(messages.sparkSession, gate_dir)
         windows = window_stream(kept, config.spec, config.lateness, assigned=True)
     else:
+        first = (
+            rejected_records(messages, keep=("kafka_ts",))
+            .observe("rejects", *counts)
+            .writeStream.format("parquet")
+            .option("path", reject_dir)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "rejected"))
+            .outputMode("append")
+            .trigger(**trigger)
+            .start()
+        )
         windows = window_stream(valid_records(messages), config.spec, config.lateness)
     state_dir = os.path.join(checkpoint_dir, "fill_state")
     window_dir = os.path.join(out_dir, "windows")
@@ -235,7 +243,7 @@ def start_service(
         .trigger(**trigger)
         .start()
     )
-    return started + [sink]
+    return [first, sink]
 
 
 def _complete(spark: SparkSession, folder: str) -> bool:

@@ -107,6 +107,8 @@ def test_rejects_are_written_and_counted(spark, tmp_path):
     observed = [p["observedMetrics"]["rejects"] for p in queries[0].recentProgress if p.get("observedMetrics")]
     assert sum(o["rejected"] for o in observed) == 4
     assert sum(o["malformed"] for o in observed) == 1
+    # Rejects and windows come from one reading of the topic.
+    assert sum(landing.folder in q.lastProgress["sources"][0]["description"] for q in queries) == 1
 
 
 def test_record_for_window_closing_in_its_own_batch(spark, tmp_path):
