@@ -7,14 +7,15 @@ aggregation filters late rows with the previous micro-batch's watermark, which
 keeps records whose window closes in their own micro-batch, so the service gates
 records itself before they reach the aggregation.
 
-Each micro-batch of valid records is expanded into (record, window)
-contributions and split into ``kept/batch_id=<n>`` under the gate folder and
-``batch_id=<n>`` under the late-records folder. With ``by_minute`` the rule holds
+Each micro-batch of valid records is split into ``kept/batch_id=<n>`` under the gate
+folder and ``batch_id=<n>`` under the late-records folder. A record that is late for some
+of its windows still counts in all later ones, so it is kept once, with the end of the first
+window that takes it; the late folder has a row for every window missed. With ``by_minute`` the rule holds
 per minute of broker time instead of per micro-batch, so the result doesn't depend
 on how many messages a trigger takes. The greatest event times so far are stored as
 ``marks/batch_id=<n>``; a micro-batch reads the newest marks before its own id, so a
 retried micro-batch rewrites the same output. The aggregation then streams ``kept``:
-a kept contribution ends after the watermark of all earlier micro-batches, so the
+the windows of a kept record end after the watermark of all earlier micro-batches, so the
 aggregation's own late filter never drops one, and its watermark reaches the same
 final value.
 """
@@ -119,7 +120,7 @@ def gate_batch(
     batch: DataFrame, batch_id: int, gate_dir: str, late_dir: str, spec: WindowSpec, lateness: int, by_minute: bool = False,
     once: bool = False,
 ) -> None:
-    """Split one micro-batch of valid records into kept contributions and late rows (``late_dir``).
+    """Split one micro-batch of valid records into kept records and late rows (``late_dir``).
 
     The caller keeps ``batch`` cached, since it is read for the watermarks, the kept rows and the late ones.
     With ``once``, only the first of all messages with the same payload counts; ``digest`` is the payload's hash.
@@ -141,10 +142,13 @@ def gate_batch(
         watermarks = steps.select("step", (F.max("max_us").over(before) - lateness * MICROS).alias("watermark_us"))
         if once:
             write_version(_remember(records, known, spec, watermarks), seen_dir, batch_id)
-        late = F.coalesce(F.col("window_end") * MICROS <= F.col("watermark_us"), F.lit(False))
-        tagged = assign_windows(records, spec).join(watermarks, "step", "left").withColumn("late", late)
-        _keep_once(tagged.where(~F.col("late")).select(*RECORD_COLUMNS, "window_end"), gate_dir, batch_id)
-        tagged.where("late").select(
+        # One row a minute or micro-batch, so records needn't be shuffled to meet their watermark.
+        timed = records.join(F.broadcast(watermarks), "step", "left")
+        at = F.unix_micros("event_time")
+        first_open = F.greatest(spec.first_end(at), spec.first_end(F.col("watermark_us")), F.lit(spec.first_possible_end))
+        kept = timed.withColumn("window_end", first_open).where(F.col("window_end") <= spec.last_end(at))
+        _keep_once(kept.select(*RECORD_COLUMNS, "window_end"), gate_dir, batch_id)
+        assign_windows(timed, spec).where(F.col("window_end") * MICROS <= F.col("watermark_us")).select(
             "msg_id", "kafka_partition", "kafka_offset", "record_index", "event_time", "window_end",
             (F.col("watermark_us") / float(MICROS)).alias("watermark"), *KEY,
         ).write.mode("overwrite").parquet(os.path.join(late_dir, f"batch_id={batch_id}"))
@@ -159,7 +163,7 @@ def gate_batch(
 
 
 def read_kept(spark: SparkSession, gate_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the kept contributions written by the gate."""
+    """Stream the kept records written by the gate."""
     folder = os.path.join(gate_dir, "kept")
     ensure_folder(spark, folder)
     reader = spark.readStream.schema(KEPT_SCHEMA)
@@ -169,7 +173,7 @@ def read_kept(spark: SparkSession, gate_dir: str, files_per_trigger: int | None
 
 
 def kept_in(spark: SparkSession, gate_dir: str, batch_id: int) -> DataFrame:
-    """The kept contributions of one gated micro-batch."""
+    """The kept records of one gated micro-batch."""
     schema = T.StructType([f for f in KEPT_SCHEMA.fields if f.name != "batch_id"])
     return spark.read.schema(schema).parquet(os.path.join(gate_dir, "kept", f"batch_id={batch_id}"))
 

@@ -97,8 +97,8 @@ def window_stream(records: DataFrame, spec: WindowSpec, lateness: int, assigned:
     in the same micro-batch, so the nesting into one row per window
     (``operators.stats.nest_stats``) runs per micro-batch without state; the
     only state kept is one partial aggregate per open (group, window, metric).
-    With ``assigned`` the rows are (record, window) contributions carrying
-    ``window_end``; each keeps only its own window.
+    With ``assigned`` the records carry ``window_end``, the end of the first
+    window that takes them.
     """
     marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value")))
     entries = F.concat(marker, F.map_entries("metrics"))
@@ -106,7 +106,7 @@ def window_stream(records: DataFrame, spec: WindowSpec, lateness: int, assigned:
     win = F.window("event_time", f"{spec.size} seconds", f"{spec.slide} seconds", _grid_start(spec))
     windowed = timed.select("*", win.alias("window"))
     if assigned:
-        windowed = windowed.where(F.unix_seconds(F.col("window.end")) == F.col("window_end"))
+        windowed = windowed.where(F.unix_seconds(F.col("window.end")) >= F.col("window_end"))
     exploded = windowed.select(*KEY, "window", F.unix_seconds("event_time").alias("t"), F.inline(entries))
     per_metric = exploded.groupBy(*KEY, "window", F.col("key").alias("metric")).agg(
         F.count(F.lit(1)).alias("rows"),
@@ -207,11 +207,15 @@ def start_service(
     state_dir = os.path.join(checkpoint_dir, "fill_state")
     window_dir = os.path.join(out_dir, "windows")
 
+    # Windows that are only written are read once, so keeping them in memory would be in vain.
+    reused = config.empty == "ZERO_FILL" or any(x is not None for x in (config.policy, config.rules, handler, kafka))
+
     def publish_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         target = os.path.join(window_dir, f"batch_id={batch_id}")
-        nested = nest_stats(batch, config.spec).persist()
-        table = nested
+        table = nested = nest_stats(batch, config.spec)
+        if reused:
+            nested.persist()
         try:
             if publish and handler is None and kafka is None and _complete(spark, target):
                 # Published before a restart; the micro-batch is being replayed from the checkpoint.
@@ -224,7 +228,8 @@ def start_service(
                 table = pol.policy_apply(table, config.policy)
             if config.rules is not None:
                 table = pol.apply_in_force(table, config.rules())
-            table = table.persist()
+            if reused:
+                table = table.persist()
             if publish:
                 encoded = encode_windows(table)
                 encoded.write.mode("overwrite").parquet(target)
