@@ -14,10 +14,9 @@ window that takes it; the late folder has a row for every window missed. With ``
 per minute of broker time instead of per micro-batch, so the result doesn't depend
 on how many messages a trigger takes. The greatest event times so far are stored as
 ``marks/batch_id=<n>``; a micro-batch reads the newest marks before its own id, so a
-retried micro-batch rewrites the same output. The aggregation then streams ``kept``:
-the windows of a kept record end after the watermark of all earlier micro-batches, so the
-aggregation's own late filter never drops one, and its watermark reaches the same
-final value.
+retried micro-batch rewrites the same output. The statistics are then computed from ``kept``:
+the windows of a kept record end after the watermark of all earlier micro-batches, so none
+of them has been published yet.
 """
 
 from __future__ import annotations
@@ -47,13 +46,12 @@ KEPT_SCHEMA = T.StructType(
         T.StructField("event_time", T.TimestampType()),
         T.StructField("metrics", T.MapType(T.StringType(), T.DoubleType())),
         T.StructField("window_end", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
     ]
 )
 MARKS_SCHEMA = "step bigint, max_us bigint"
 SEEN_SCHEMA = "digest string, last_end bigint"
 LATE_COLUMNS = ["msg_id", "kafka_partition", "kafka_offset", "record_index", "event_time", "window_end", "watermark"]
-RECORD_COLUMNS = [f.name for f in KEPT_SCHEMA.fields if f.name not in ("window_end", "batch_id")]
+RECORD_COLUMNS = [f.name for f in KEPT_SCHEMA.fields if f.name != "window_end"]
 
 
 def _fs(spark: SparkSession, path: str):
@@ -84,7 +82,7 @@ def _latest_marks(spark: SparkSession, marks_dir: str, before: int) -> DataFrame
 
 
 def _keep_once(kept: DataFrame, gate_dir: str, batch_id: int) -> None:
-    """Hand a micro-batch to the aggregating query as a whole and never twice.
+    """Store the kept records of a micro-batch as a whole and never twice.
 
     The files are written aside and appear in ``kept`` by one rename, so a reader sees all of
     them or none; a repeated micro-batch finds its folder there and writes nothing.
@@ -162,20 +160,17 @@ def gate_batch(
             first.unpersist()
 
 
-def read_kept(spark: SparkSession, gate_dir: str, files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the kept records written by the gate."""
-    folder = os.path.join(gate_dir, "kept")
-    ensure_folder(spark, folder)
-    reader = spark.readStream.schema(KEPT_SCHEMA)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(folder)
-
-
 def kept_in(spark: SparkSession, gate_dir: str, batch_id: int) -> DataFrame:
     """The kept records of one gated micro-batch."""
-    schema = T.StructType([f for f in KEPT_SCHEMA.fields if f.name != "batch_id"])
-    return spark.read.schema(schema).parquet(os.path.join(gate_dir, "kept", f"batch_id={batch_id}"))
+    return spark.read.schema(KEPT_SCHEMA).parquet(os.path.join(gate_dir, "kept", f"batch_id={batch_id}"))
+
+
+def in_all_windows(kept: DataFrame, spec: WindowSpec) -> DataFrame:
+    """One row per kept record and window that takes it."""
+    if spec.tumbling:
+        return kept
+    ends = F.sequence("window_end", spec.last_end(F.unix_micros("event_time")), F.lit(spec.slide).cast("long"))
+    return kept.withColumn("window_end", F.explode(ends))
 
 
 def watermark_after(spark: SparkSession, gate_dir: str, batch_id: int, lateness: int) -> int:

@@ -2,7 +2,7 @@
 
 raw messages (Kafka or a folder of landed files)
   -> decode and validate (rejects go to their own sink)
-  -> event-time watermark, per-slice window statistics (append mode)
+  -> late records sorted out, per-slice window statistics of all others
   -> optional zero-fill with a group TTL (state kept in the checkpoint folder)
   -> optional field policy
   -> one JSON message per window (a folder or a Kafka topic), and an optional callback
@@ -15,7 +15,8 @@ neither loses nor repeats a window.
 A record is late once its window ended at or before the watermark in force for
 its micro-batch (the greatest earlier event time minus the lateness). Spark's own
 filter uses the previous micro-batch's watermark, so by default the service gates
-records itself first (``late_gate``), writing the late ones to a side table.
+records itself (``late_gate``), writing the late ones to a side table, and publishes
+each window in the micro-batch that closes it (``open_windows``).
 """
 
 from __future__ import annotations
@@ -30,11 +31,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from slicestat.config import configure
 from slicestat.operators import policy as pol
-from slicestat.operators.stats import BOUNDS, KEY, encode_windows, nest_stats, window_records
+from slicestat.operators.stats import BOUNDS, KEY, METRICS_TYPE, encode_windows, nest_stats, window_records
 from slicestat.operators.windows import WindowSpec
 from slicestat.sources.messages import RAW_SCHEMA, write_kafka
 from slicestat.sources.records import REASONS, RECORD_ID, checked_records, rejected_records, valid_records
-from slicestat.streaming import fill_state, late_gate
+from slicestat.streaming import fill_state, late_gate, open_windows
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ def _grid_start(spec: WindowSpec) -> str:
     return f"{((spec.origin or 0) - spec.size) % spec.slide} seconds"
 
 
-def window_stream(records: DataFrame, spec: WindowSpec, lateness: int, assigned: bool = False) -> DataFrame:
+def window_stream(records: DataFrame, spec: WindowSpec, lateness: int) -> DataFrame:
     """Streaming per-metric window statistics: one row per group, closed window and metric.
 
     Records explode into one marker entry (metric null, counting the records)
@@ -97,17 +98,12 @@ def window_stream(records: DataFrame, spec: WindowSpec, lateness: int, assigned:
     in the same micro-batch, so the nesting into one row per window
     (``operators.stats.nest_stats``) runs per micro-batch without state; the
     only state kept is one partial aggregate per open (group, window, metric).
-    With ``assigned`` the records carry ``window_end``, the end of the first
-    window that takes them.
     """
     marker = F.array(F.struct(F.lit(None).cast("string").alias("key"), F.lit(None).cast("double").alias("value")))
     entries = F.concat(marker, F.map_entries("metrics"))
     timed = records.withWatermark("event_time", f"{lateness} seconds")
     win = F.window("event_time", f"{spec.size} seconds", f"{spec.slide} seconds", _grid_start(spec))
-    windowed = timed.select("*", win.alias("window"))
-    if assigned:
-        windowed = windowed.where(F.unix_seconds(F.col("window.end")) >= F.col("window_end"))
-    exploded = windowed.select(*KEY, "window", F.unix_seconds("event_time").alias("t"), F.inline(entries))
+    exploded = timed.select("*", win.alias("window")).select(*KEY, "window", F.unix_seconds("event_time").alias("t"), F.inline(entries))
     per_metric = exploded.groupBy(*KEY, "window", F.col("key").alias("metric")).agg(
         F.count(F.lit(1)).alias("rows"),
         F.count("value").alias("count"),
@@ -146,7 +142,7 @@ def start_service(
     trigger: dict | None = None,
     kafka: tuple[str, str] | None = None,
 ) -> list[StreamingQuery]:
-    """Start the query that sorts out rejects and late records, and the window sink; returns both.
+    """Start the service and return its queries: one, or two with ``late_rule="spark"``, where rejects have their own.
 
     ``messages`` is a streaming DataFrame with the raw schema. Windows are
     written as JSON messages to ``out_dir/windows/batch_id=<n>`` and rejects
@@ -162,48 +158,6 @@ def start_service(
         F.count(F.when(F.col("reason") == F.lit(r), F.lit(1))).alias(r) for r in REASONS
     ]
     reject_dir = os.path.join(out_dir, "rejected")
-    if config.late_rule != "spark":
-        gate_dir = os.path.join(checkpoint_dir, "gate")
-        late_dir = os.path.join(out_dir, "late")
-
-        def gate(batch: DataFrame, batch_id: int) -> None:
-            # Rejects and records come from one decoding of the messages.
-            batch = batch.persist()
-            try:
-                rejected = batch.where("reason is not null").select(*RECORD_ID, "reason", "kafka_ts")
-                rejected.write.mode("overwrite").parquet(os.path.join(reject_dir, f"batch_id={batch_id}"))
-                late_gate.gate_batch(
-                    batch.where("reason is null"), batch_id, gate_dir, late_dir, config.spec, config.lateness,
-                    by_minute=config.late_rule == "minute", once=config.deduplicate)
-            finally:
-                batch.unpersist()
-
-        keep = ("kafka_ts", "digest") if config.deduplicate else ("kafka_ts",)
-        first = (
-            checked_records(messages.withColumn("digest", F.sha2("value", 256)), keep)
-            .observe("rejects", *counts)
-            .writeStream.foreachBatch(gate)
-            .option("checkpointLocation", os.path.join(checkpoint_dir, "gate_query"))
-            .trigger(**trigger)
-            .start()
-        )
-        if "availableNow" in trigger or "once" in trigger:
-            # A bounded run aggregates what the gate wrote, so the gate finishes first.
-            first.awaitTermination()
-        kept = late_gate.read_kept(messages.sparkSession, gate_dir)
-        windows = window_stream(kept, config.spec, config.lateness, assigned=True)
-    else:
-        first = (
-            rejected_records(messages, keep=("kafka_ts",))
-            .observe("rejects", *counts)
-            .writeStream.format("parquet")
-            .option("path", reject_dir)
-            .option("checkpointLocation", os.path.join(checkpoint_dir, "rejected"))
-            .outputMode("append")
-            .trigger(**trigger)
-            .start()
-        )
-        windows = window_stream(valid_records(messages), config.spec, config.lateness)
     state_dir = os.path.join(checkpoint_dir, "fill_state")
     window_dir = os.path.join(out_dir, "windows")
 
@@ -228,7 +182,7 @@ def start_service(
                 table = pol.policy_apply(table, config.policy)
             if config.rules is not None:
                 table = pol.apply_in_force(table, config.rules())
-            if reused:
+            if publish and (handler is not None or kafka is not None):
                 table = table.persist()
             if publish:
                 encoded = encode_windows(table)
@@ -241,14 +195,55 @@ def start_service(
             table.unpersist()
             nested.unpersist()
 
+    if config.late_rule != "spark":
+        gate_dir = os.path.join(checkpoint_dir, "gate")
+        late_dir = os.path.join(out_dir, "late")
+
+        def advance(batch: DataFrame, batch_id: int) -> None:
+            spark = batch.sparkSession
+            # Rejects and records come from one decoding of the messages.
+            batch = batch.persist()
+            try:
+                rejected = batch.where("reason is not null").select(*RECORD_ID, "reason", "kafka_ts")
+                rejected.write.mode("overwrite").parquet(os.path.join(reject_dir, f"batch_id={batch_id}"))
+                late_gate.gate_batch(
+                    batch.where("reason is null"), batch_id, gate_dir, late_dir, config.spec, config.lateness,
+                    by_minute=config.late_rule == "minute", once=config.deduplicate)
+            finally:
+                batch.unpersist()
+            kept = late_gate.in_all_windows(late_gate.kept_in(spark, gate_dir, batch_id), config.spec)
+            watermark = late_gate.watermark_after(spark, gate_dir, batch_id, config.lateness) // late_gate.MICROS
+            publish_batch(
+                open_windows.close_windows(kept, batch_id, os.path.join(checkpoint_dir, "open"), config.spec, watermark), batch_id)
+
+        keep = ("kafka_ts", "digest") if config.deduplicate else ("kafka_ts",)
+        return [
+            checked_records(messages.withColumn("digest", F.sha2("value", 256)), keep)
+            .observe("rejects", *counts)
+            .writeStream.foreachBatch(advance)
+            .option("checkpointLocation", os.path.join(checkpoint_dir, "query"))
+            .trigger(**trigger)
+            .start()
+        ]
+    rejects = (
+        rejected_records(messages, keep=("kafka_ts",))
+        .observe("rejects", *counts)
+        .writeStream.format("parquet")
+        .option("path", reject_dir)
+        .option("checkpointLocation", os.path.join(checkpoint_dir, "rejected"))
+        .outputMode("append")
+        .trigger(**trigger)
+        .start()
+    )
     sink = (
-        windows.writeStream.foreachBatch(publish_batch)
+        window_stream(valid_records(messages), config.spec, config.lateness)
+        .writeStream.foreachBatch(publish_batch)
         .option("checkpointLocation", os.path.join(checkpoint_dir, "windows"))
         .outputMode("append")
         .trigger(**trigger)
         .start()
     )
-    return [first, sink]
+    return [rejects, sink]
 
 
 def _complete(spark: SparkSession, folder: str) -> bool:
@@ -277,12 +272,7 @@ def published_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def parse_windows(encoded: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The window table behind JSON messages that ``encode_windows`` wrote, after the columns in ``keep``."""
-    doc = F.parse_json(F.col("value"))
-    metrics = F.variant_get(doc, "$.metrics", "map<string,struct<mean:double,min:double,max:double,std:double,count:bigint>>")
-    return encoded.select(
-        *keep,
-        *KEY,
-        *[F.variant_get(doc, f"$.{b}", "bigint").alias(b) for b in BOUNDS],
-        F.variant_get(doc, "$.sample_count", "bigint").alias("sample_count"),
-        metrics.alias("metrics"),
-    )
+    fields = ", ".join(f"{b} bigint" for b in (*BOUNDS, "sample_count"))
+    doc = F.from_json("value", f"{fields}, metrics {METRICS_TYPE.simpleString()}")
+    return encoded.select(*keep, *KEY, doc.alias("doc")).select(
+        *keep, *KEY, *[F.col("doc")[f].alias(f) for f in (*BOUNDS, "sample_count", "metrics")])

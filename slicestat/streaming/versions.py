@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def read_before(spark: SparkSession, folder: str, batch_id: int, schema) -> DataFrame:
@@ -17,7 +18,8 @@ def read_before(spark: SparkSession, folder: str, batch_id: int, schema) -> Data
         version = os.path.join(folder, f"batch_id={n}")
         if fs.exists(spark._jvm.org.apache.hadoop.fs.Path(version, "_SUCCESS")):
             return spark.read.schema(schema).parquet(version)
-    return spark.createDataFrame([], schema)
+    # No rows, which Spark knows when it plans, so steps that read them cost nothing.
+    return spark.range(1).where("false").select(F.from_json(F.lit(None).cast("string"), schema).alias("row")).select("row.*")
 
 
 def read_newest(spark: SparkSession, folder: str, schema) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import statistics
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -148,6 +149,34 @@ def test_restart_neither_loses_nor_repeats(spark, tmp_path):
     assert len({r[4] for r in b}) == len(b)
 
 
+def test_only_open_windows_wait(spark, tmp_path):
+    """A window is published by the micro-batch that closes it; statistics are kept for later ones only."""
+    landing = Landing(str(tmp_path / "in"))
+    out, chk = str(tmp_path / "out"), str(tmp_path / "chk")
+    for batch in ([5, 7, 15, 31], [32, 38], [55]):
+        landing.add([record(t, {"x": float(t * t)}) for t in batch])
+    run(spark, landing, out, chk, service.ServiceConfig(spec=WindowSpec(10), lateness=1))
+    waiting = lambda n: {r.window_end for r in spark.read.parquet(f"{chk}/open/batch_id={n}").collect()}
+    assert [waiting(n) for n in range(3)] == [{40}, {40}, {60}]
+    windows = spark.read.parquet(f"{out}/windows")
+    assert {(r.batch_id, r.window_end) for r in windows.collect()} == {(0, 10), (0, 20), (2, 40)}
+    (merged,) = [r for r in flat_published(spark, out) if r.window_end == 40]
+    values = [31.0**2, 32.0**2, 38.0**2]
+    assert (merged.sample_count, merged["count"], merged.min, merged.max) == (3, 3, values[0], values[2])
+    assert abs(merged.mean - statistics.mean(values)) < 1e-9 and abs(merged.std - statistics.stdev(values)) < 1e-9
+
+
+def test_filled_windows_come_in_even_files(spark, tmp_path):
+    """Fills and the windows around them share files, so that no reader gets all of the fills."""
+    landing = Landing(str(tmp_path / "in"))
+    landing.add([record(t, event=e) for t in (5, 3000) for e in "ABCDEFGH"])
+    run(spark, landing, str(tmp_path / "out"), str(tmp_path / "chk"),
+        service.ServiceConfig(spec=WindowSpec(10), lateness=0, empty="ZERO_FILL"))
+    files = [f for f in os.listdir(tmp_path / "out" / "windows" / "batch_id=0") if f.endswith(".parquet")]
+    assert len(files) == 1
+    assert spark.read.parquet(str(tmp_path / "out" / "windows")).count() == 8
+
+
 def test_zero_fill_across_batches_matches_batch_fill(spark, tmp_path):
     spec = WindowSpec(10)
     landing = Landing(str(tmp_path / "in"))
