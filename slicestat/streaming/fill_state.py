@@ -97,4 +97,5 @@ def fill_batch(
     out = windows.drop("last_seen").select(*KEY, *BOUNDS, "sample_count", "metrics").unionByName(
         fills.select(*KEY, *BOUNDS, "sample_count", "metrics")
     )
-    return out
+    # Fills are many rows in few bytes and come in other parts than the windows; even parts give even files.
+    return out.hint("rebalance")
