@@ -5,10 +5,9 @@ groups go on being filled, while no message arrives. The watermark is the clock
 lateness. A record's clock is the minute of broker time in which its message arrived; its contribution
 to a window is late if the window had closed by then.
 
-Statistics of open windows wait in a table under the checkpoint folder, in mergeable form: one row per
-group, window and metric, however many records there were. Every micro-batch adds its own, publishes
-the windows that have closed and writes the next version of the table. A repeated micro-batch starts from the same
-version and replaces its own output, so a restart neither loses nor repeats a window.
+Statistics of open windows wait in a table under the checkpoint folder (``open_windows``). A repeated
+micro-batch starts from the same version and replaces its own output, so a restart neither loses nor
+repeats a window.
 """
 
 from __future__ import annotations
@@ -19,15 +18,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from slicestat.operators.stats import KEY, encode_windows, merge_stats, metric_stats, nest_stats
+from slicestat.operators.stats import KEY, encode_windows, nest_stats
 from slicestat.operators.windows import WindowSpec, assign_windows
 from slicestat.sources.records import valid_records
 from slicestat.streaming import fill_state
+from slicestat.streaming.open_windows import close_windows
 from slicestat.streaming.versions import read_before, write_version
 
 CLOCK_STEP = 60
-OPEN_SCHEMA = ", ".join(f"{k} string" for k in KEY) + (
-    ", window_end bigint, metric string, rows bigint, count bigint, mean double, min double, max double, std double, last_seen bigint")
 _TICK = "now timestamp"
 
 
@@ -69,18 +67,14 @@ def start_clocked(
 
         records = valid_records(batch.where("now is null"), keep=("kafka_ts",))
         on_time = F.col("window_end") > F.greatest(arrived - lateness, F.lit(closed_before))
-        kept = assign_windows(records, spec).where(on_time)
-        fresh = metric_stats(kept, spec, assigned=True)
-        waiting = read_before(spark, state("open"), batch_id, OPEN_SCHEMA)
-        merged = merge_stats(waiting.unionByName(fresh.select(waiting.columns)), [*KEY, "window_end"]).persist()
+        kept = assign_windows(records, spec).where(on_time).select(*KEY, "event_time", "metrics", "window_end").persist()
         try:
-            write_version(merged.where(F.col("window_end") > watermark), state("open"), batch_id)
-            closed = nest_stats(merged.where(F.col("window_end") <= watermark), spec).persist()
+            closed = nest_stats(close_windows(kept, batch_id, state("open"), spec, watermark), spec).persist()
             windows = fill_state.fill_batch(spark, closed, batch_id, state("fill"), spec, ttl, until=watermark)
             encode_windows(windows).write.mode("overwrite").parquet(os.path.join(out_dir, "windows", f"batch_id={batch_id}"))
             closed.unpersist()
         finally:
-            merged.unpersist()
+            kept.unpersist()
         write_version(spark.range(1).select(F.lit(watermark).cast("long").alias("watermark")), state("clock"), batch_id)
 
     both = messages.withColumn("now", F.lit(None).cast("timestamp")).unionByName(ticks.select("now"), allowMissingColumns=True)
