@@ -169,3 +169,12 @@ def test_event_times_are_parsed_once(spark):
     """Dropping records with unusable times must not parse every time again."""
     plan = recs.valid_records(make_messages(spark, [record(5)]))._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count(ISO_BASIC) == 1
+
+
+def test_record_fields_come_straight_from_the_parsed_text(spark):
+    m = make_messages(spark, [record(5)])
+    for made in (recs.valid_records(m), recs.checked_records(m)):
+        plan = made._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("parseJson") == 1
+        # Records cut out as variants would be copied whole before their fields are read.
+        assert "ArrayType(VariantType" not in plan
