@@ -178,3 +178,11 @@ def test_record_fields_come_straight_from_the_parsed_text(spark):
         assert plan.count("parseJson") == 1
         # Records cut out as variants would be copied whole before their fields are read.
         assert "ArrayType(VariantType" not in plan
+
+
+def test_numbers_as_timestamps(spark):
+    times = {"5": 5.0, "5.25": 5.25, "5e0": 5.0, "4102444799": 4102444799.0, "4102444800": None, "-1": None,
+             "9223372036854775807": None, "1e30": None, "true": None, '"5"': None, "null": None, "[5]": None}
+    m = make_messages(spark, [f'{{"tags": {{"snssai_sst": "1", "dnn": "x"}}, "timestamp": {t}}}' for t in times])
+    got = recs.event_times(m).orderBy("msg_id").select(F.unix_micros("event_time") / 1e6).collect()
+    assert [r[0] for r in got] == list(times.values())
